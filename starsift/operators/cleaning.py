@@ -91,6 +91,17 @@ def clean_reviews(raw: DataFrame) -> DataFrame:
     return complete_reviews(drop_exact_duplicates(keep_valid_reviews(raw)))
 
 
+def clean_view(raw: DataFrame) -> DataFrame:
+    """The rows of ``clean_reviews(raw)``, with copies told by a fingerprint of the raw row.
+
+    A query on this view shuffles only the columns that it uses. On a stream, where a copy may
+    come any time later, the state holds 24 bytes per review and not the review.
+    """
+    fingerprint = row_fingerprint(raw.schema)
+    marked = complete_reviews(keep_valid_reviews(raw).withColumns(fingerprint))
+    return marked.dropDuplicates(["timestamp", *fingerprint]).drop(*fingerprint)
+
+
 def clean_columns(raw: DataFrame, *names: str, **computed: Column) -> DataFrame:
     """Some columns of the clean reviews, for an analysis that starts from raw data.
 

@@ -12,7 +12,7 @@ from starsift.operators.columns import require_columns, union_by_name
 from starsift.plans.layout import OutputLayout
 from starsift.schema import REVIEW_COLUMNS
 from starsift.sinks.reports import write_report
-from starsift.sinks.tables import write_reviews, write_table
+from starsift.sinks.tables import replace_years, write_reviews, write_table
 from starsift.sources import json_lines
 from starsift.storage import filesystem
 from starsift.storage.scratch import Scratch
@@ -38,8 +38,8 @@ def _null_counters(raw: DataFrame) -> list[Column]:
     ]
 
 
-def clean_and_store(raw: DataFrame, layout: OutputLayout) -> CleaningReport:
-    """Clean the reviews and replace the stored clean table.
+def clean_and_store(raw: DataFrame, layout: OutputLayout, by_year: bool = False) -> CleaningReport:
+    """Clean the reviews and replace the stored clean table, optionally with a folder per year.
 
     The input is read once: the profile and the rule counts are observed during the write.
     """
@@ -49,7 +49,7 @@ def clean_and_store(raw: DataFrame, layout: OutputLayout) -> CleaningReport:
     observation = Observation()
     kept = cleaning.keep_valid_reviews(groups.observe(observation, *counters))
     clean = cleaning.complete_reviews(kept.select(*map(quoted, raw.columns)))
-    stored = write_reviews(clean, layout.clean_reviews)
+    stored = write_reviews(clean, layout.clean_reviews, by_year)
 
     rows_written = stored.count()
     counts = observation.get if rows_written else {}
@@ -77,7 +77,9 @@ def clean_and_store(raw: DataFrame, layout: OutputLayout) -> CleaningReport:
     return report
 
 
-def ingest_json_lines(spark: SparkSession, landing: str, layout: OutputLayout) -> CleaningReport:
+def ingest_json_lines(
+    spark: SparkSession, landing: str, layout: OutputLayout, by_year: bool = False
+) -> CleaningReport:
     """Clean the JSON-lines files at ``landing`` and set their bad lines aside.
 
     Parsing is the dearest step, so it is done once, into a table that both outputs read.
@@ -86,7 +88,7 @@ def ingest_json_lines(spark: SparkSession, landing: str, layout: OutputLayout) -
     with Scratch(spark) as scratch:
         parsed = scratch.store(json_lines.forget_good_lines(parsed))
         quarantine_lines(parsed, layout)
-        return clean_and_store(json_lines.good_reviews(parsed), layout)
+        return clean_and_store(json_lines.good_reviews(parsed), layout, by_year)
 
 
 def quarantine_lines(parsed: DataFrame, layout: OutputLayout) -> DataFrame:
@@ -100,11 +102,12 @@ def quarantine_rejects(raw: DataFrame, layout: OutputLayout) -> DataFrame:
 
 
 def backfill_year(table: str, year: int, *sources: DataFrame) -> DataFrame:
-    """Rebuild one year of the clean table from the pooled ``sources``, and return the table.
+    """Rebuild one year of a table stored by year from the pooled ``sources``; return the table.
 
-    Only that year is read from the sources, and the files of other years are not touched.
+    Only that year is read from the sources, and the files of other years are not touched. If the
+    sources have no clean review of that year, nothing changes.
     """
     written = F.col("timestamp")
     in_year = (written >= first_millis_of_year(year)) & (written < first_millis_of_year(year + 1))
     pooled = union_by_name(source.where(in_year).select(*REVIEW_COLUMNS) for source in sources)
-    return write_reviews(cleaning.clean_reviews(pooled), table, keep_other_years=True)
+    return replace_years(cleaning.clean_reviews(pooled), table)

@@ -34,6 +34,7 @@ class _Run:
     reviews_path: str
     metadata_path: str | None
     layout: OutputLayout
+    by_year: bool
 
     def record_path(self, stage: int) -> str:
         return self.layout.report(f"stage_{stage}")
@@ -60,9 +61,9 @@ def _export_markers(folder: str, report: ExportReport) -> list[str]:
 
 def _clean(run: _Run) -> list[str]:
     if find_json_lines(run.spark, run.reviews_path):
-        ingest_json_lines(run.spark, run.reviews_path, run.layout)
+        ingest_json_lines(run.spark, run.reviews_path, run.layout, run.by_year)
     else:
-        clean_and_store(read_parquet(run.spark, run.reviews_path), run.layout)
+        clean_and_store(read_parquet(run.spark, run.reviews_path), run.layout, run.by_year)
     return [_marker(run.layout.clean_reviews)]
 
 
@@ -90,11 +91,11 @@ class _Stage:
     """A job that returns the files that prove it finished, and what it is built from."""
 
     job: Callable[[_Run], list[str]]
-    sources: Callable[[_Run], list[str | None]]
+    sources: Callable[[_Run], list[str | bool | None]]
 
 
 STAGES = {
-    1: _Stage(_clean, lambda run: [run.reviews_path]),
+    1: _Stage(_clean, lambda run: [run.reviews_path, run.by_year]),
     2: _Stage(_describe, lambda run: [run.record(1).get("id")]),
     3: _Stage(_analyze, lambda run: [run.record(1).get("id"), run.metadata_path]),
     4: _Stage(_conclude, lambda run: [run.record(3).get("id")]),
@@ -115,17 +116,18 @@ def run_stages(
     stages: Iterable[int] = tuple(STAGES),
     metadata_path: str | None = None,
     rerun: bool = False,
+    by_year: bool = False,
 ) -> list[int]:
     """Run cleaning (1), statistics (2), analysis (3) and findings (4); return those that ran.
 
     ``reviews_path`` is a Parquet table, a JSON-lines file or a folder of such files. A stage
     that is finished and up to date is kept unless ``rerun`` is set, which is also the way to
-    take in new data at the same path.
+    take in new data at the same path. ``by_year`` gives the clean table a folder per year.
     """
     wanted = sorted(set(stages))
     if not set(wanted) <= set(STAGES):
         raise ValueError(f"The stages are {list(STAGES)}, not {wanted}")
-    run = _Run(spark, reviews_path, metadata_path, OutputLayout(output))
+    run = _Run(spark, reviews_path, metadata_path, OutputLayout(output), by_year)
     ran = []
     for stage in wanted:
         if not rerun and _is_current(run, stage):

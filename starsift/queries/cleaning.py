@@ -243,5 +243,5 @@ def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean reviews by year, and measure rows and bytes over the written files."""
     reviews = cleaning.clean_reviews(read_raw_reviews(spark, data_dir))
-    stored = write_reviews(reviews, fresh_output(spark, "layout").clean_reviews)
+    stored = write_reviews(reviews, fresh_output(spark, "layout").clean_reviews, by_year=True)
     return audits.file_layout(stored, "review_year")

@@ -20,7 +20,7 @@ _RUNS = 2
 def backfill_review_year(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """Store the clean reviews, rebuild one year with late deliveries, and total every year."""
     raw, table = read_raw_reviews(spark, data_dir), scratch_folder(spark, "backfill")
-    write_reviews(clean_reviews(raw), table)
+    write_reviews(clean_reviews(raw), table, by_year=True)
     return (
         backfill_year(table, year, raw, read_feed(spark, data_dir))
         .groupBy("review_year")

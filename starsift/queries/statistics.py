@@ -244,8 +244,7 @@ FROM ({PRODUCT_POPULARITY_VARIANT_SQL}) QUALIFY position <= 100
 
 def top_product_families_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most reviewed families with their rating range, through the SQL entry point."""
-    reviews = cleaning.clean_reviews(read_raw_reviews(spark, data_dir))
-    return run_sql(reviews, TOP_FAMILIES_STATEMENT)
+    return run_sql(cleaning.clean_view(read_raw_reviews(spark, data_dir)), TOP_FAMILIES_STATEMENT)
 
 
 TOP_PRODUCT_FAMILIES_SQL = f"""

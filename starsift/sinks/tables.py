@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from starsift.errors import StarsiftError
 from starsift.storage import filesystem
 
+YEAR_COLUMN = "review_year"
+
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").options(**filesystem.MARK_SUCCESS)
@@ -19,15 +22,24 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return _read_back(rows, path)
 
 
-def write_reviews(reviews: DataFrame, path: str, keep_other_years: bool = False) -> DataFrame:
-    """Write clean reviews with one folder per year, and return the table as read back.
+def write_reviews(reviews: DataFrame, path: str, by_year: bool = False) -> DataFrame:
+    """Write clean reviews, and return the table as read back.
 
-    Rebalancing splits a large year over many tasks and gathers a small one in a single file.
-    With ``keep_other_years``, only the years that occur in ``reviews`` are replaced.
+    With ``by_year`` each year gets a folder, so that it can be read or rebuilt alone. That costs
+    a shuffle, which splits a large year over many tasks and gathers a small one in a single file.
     """
-    balanced = reviews.hint("rebalance", "review_year")
-    overwrite = "dynamic" if keep_other_years else "static"
-    _writer(balanced).option("partitionOverwriteMode", overwrite).parquet(
-        path, partitionBy="review_year"
-    )
+    if not by_year:
+        return write_table(reviews, path)
+    writer = _writer(reviews.hint("rebalance", YEAR_COLUMN))
+    writer.option("partitionOverwriteMode", "static").parquet(path, partitionBy=YEAR_COLUMN)
+    return _read_back(reviews, path)
+
+
+def replace_years(reviews: DataFrame, path: str) -> DataFrame:
+    """In a table stored by year, replace only the years that occur in ``reviews``."""
+    entries = filesystem.list_folder(reviews.sparkSession, path)
+    if not all(entry.name.startswith(f"{YEAR_COLUMN}=") for entry in entries):
+        raise StarsiftError(f"The table at {path} is not stored by year")
+    writer = _writer(reviews).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, partitionBy=YEAR_COLUMN)
     return _read_back(reviews, path)

@@ -3,26 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starsift.functions.fingerprints import row_fingerprint
-from starsift.operators.cleaning import complete_reviews, keep_valid_reviews
-from starsift.schema import CLEAN_REVIEW_SCHEMA, REVIEW_SCHEMA
+from starsift.operators.cleaning import clean_view
+from starsift.schema import CLEAN_REVIEW_SCHEMA
 from starsift.sources import json_lines
 from starsift.sources.tables import read_parquet
 from starsift.storage import filesystem
 from starsift.streaming.feed import triggered
 
 
-def clean_stream(raw: DataFrame) -> DataFrame:
-    """The clean reviews of a stream of raw ones.
-
-    A copy may come any time later, so nothing can be forgotten. The state holds a fingerprint and
-    a timestamp per review, 24 bytes, and not the review.
-    """
-    fingerprint = row_fingerprint(REVIEW_SCHEMA)
-    marked = keep_valid_reviews(raw).withColumns(fingerprint)
-    return complete_reviews(marked.dropDuplicates(["timestamp", *fingerprint]).drop(*fingerprint))
-
-
 class LandingIngest:
     """Adds the reviews of landed files to a clean table, and their bad lines to a quarantine.
 
@@ -39,17 +27,16 @@ class LandingIngest:
         """Start both queries on the folder ``landing``."""
         lines = json_lines.stream_lines(self.spark, landing, files_per_trigger)
         parsed = json_lines.parse_review_lines(lines)
-        outputs = {
-            "clean_reviews": clean_stream(json_lines.good_reviews(parsed)),
-            "quarantine": json_lines.bad_lines(parsed),
-        }
         return [
-            triggered(rows.writeStream, filesystem.join(self.folder, "checkpoints", name), interval).start(
-                filesystem.join(self.folder, name), format="parquet"
-            )
-            for name, rows in outputs.items()
+            self._append(clean_view(json_lines.good_reviews(parsed)), "clean_reviews", interval),
+            self._append(json_lines.bad_lines(parsed), "quarantine", interval),
         ]
 
+    def _append(self, rows: DataFrame, table: str, interval: str | None) -> StreamingQuery:
+        checkpoint = filesystem.join(self.folder, "checkpoints", table)
+        writer = triggered(rows.writeStream, checkpoint, interval)
+        return writer.start(filesystem.join(self.folder, table), format="parquet")
+
     def catch_up(self, landing: str, files_per_trigger: int | None = None) -> None:
         """Process the files that have landed since the last run, then stop."""
         queries = self.start(landing, files_per_trigger=files_per_trigger)
