@@ -16,6 +16,6 @@ def plain_text(text: Column) -> Column:
     return F.replace(F.lower(text), F.lit(LINE_BREAK_TAG), F.lit(" "))
 
 
-def words(text: Column) -> Column:
-    """All runs of Unicode letters in :func:`plain_text`, in order, repeats included."""
-    return F.regexp_extract_all(plain_text(text), F.lit(r"\p{L}+"), 0)
+def distinct_words(text: Column) -> Column:
+    """The runs of Unicode letters in :func:`plain_text`, each once."""
+    return F.array_distinct(F.regexp_extract_all(plain_text(text), F.lit(r"\p{L}+"), 0))

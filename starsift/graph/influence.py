@@ -60,7 +60,7 @@ def pagerank(
             F.col("source").alias("node"), F.col("weight").alias("incoming_weight"), F.lit(1.0).alias("score")
         )
         if size == 0:
-            return scores
+            return scores.limit(0)
 
         # A relative change can echo for this many steps before damping leaves less than the
         # smallest score. Half the tolerance is kept for scaling the scores to a sum of 1.

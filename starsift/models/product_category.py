@@ -8,7 +8,7 @@ makes a disagreement with the catalog worth a look.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.text import words
+from starsift.functions.text import distinct_words
 from starsift.operators.catalog import with_category
 from starsift.operators.joins import lookup, salted_lookup
 from starsift.operators.windows import first_per_group
@@ -26,7 +26,7 @@ _UNITS = 1_000_000
 
 def _product_words(reviews: DataFrame, metadata: DataFrame) -> DataFrame:
     """Per asin and word: the reviews that use the word, and the asin's known category."""
-    used = F.array_append(F.array_distinct(words(F.col("text"))), _ANY_WORD)
+    used = F.array_append(distinct_words(F.col("text")), _ANY_WORD)
     uses = (
         reviews.select("asin", F.explode(used).alias("word"))
         .groupBy("asin", "word")

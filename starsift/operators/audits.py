@@ -13,7 +13,7 @@ from starsift.operators.cleaning import (
 )
 from starsift.operators.columns import require_columns
 from starsift.operators.joins import lookup
-from starsift.schema import REVIEW_KEY
+from starsift.schema import REVIEW_KEY, REVIEW_SORT_KEY
 
 # The cleaning rules in order, each with the counters of the rows before and after it.
 CLEANING_STEPS = {
@@ -110,7 +110,7 @@ def repeated_review_keys(reviews: DataFrame) -> DataFrame:
     """
     repeated = reviews.groupBy(*REVIEW_KEY).count().where(F.col("count") > 1)
     return (
-        lookup(reviews, repeated, REVIEW_KEY, "left_semi")
+        lookup(reviews, repeated, REVIEW_SORT_KEY, "left_semi")
         .groupBy(*REVIEW_KEY)
         .agg(
             F.count("*").alias("version_count"),

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.dates import utc_day
 from starsift.functions.numbers import rounded_mean
-from starsift.operators.catalog import resolve_catalog
-from starsift.operators.joins import salted_lookup
+from starsift.operators.catalog import categorize_reviews
 from starsift.operators.windows import first_per_group
 
 
@@ -28,7 +27,7 @@ def author_profiles(reviews: DataFrame, metadata: DataFrame) -> DataFrame:
         utc_day(F.max("review_date")).alias("last_review_day"),
     )
     categories = (
-        salted_lookup(reviews, resolve_catalog(metadata, "category"), ["asin"])
+        categorize_reviews(reviews, metadata)
         .where(F.col("category").isNotNull())
         .groupBy("user_id", F.col("category").alias("top_category"))
         .count()

@@ -27,9 +27,14 @@ def resolve_catalog(metadata: DataFrame, *columns: str) -> DataFrame:
     return first_per_group(listed, ["asin"], order).select("asin", *columns)
 
 
-def with_category(rows: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Add the ``category`` of each row's asin, null if the catalog has none."""
-    return lookup(rows, resolve_catalog(metadata, "category"), ["asin"])
+def with_category(totals: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Add ``category`` to rows that are already aggregated per asin; null if it has none."""
+    return lookup(totals, resolve_catalog(metadata, "category"), ["asin"])
+
+
+def categorize_reviews(reviews: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Like :func:`with_category`, for single reviews, of which one asin may have any share."""
+    return salted_lookup(reviews, resolve_catalog(metadata, "category"), ["asin"])
 
 
 def enrich_with_products(reviews: DataFrame, metadata: DataFrame) -> DataFrame:

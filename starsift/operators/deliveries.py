@@ -10,7 +10,7 @@ from starsift.operators import cleaning
 from starsift.operators.derive import derive_review_length
 from starsift.operators.joins import lookup
 from starsift.operators.windows import first_per_group
-from starsift.schema import FEED_ORDER, REVIEW_KEY
+from starsift.schema import FEED_ORDER, REVIEW_KEY, REVIEW_SORT_KEY
 
 LATE_AFTER_MILLIS = 7 * MILLIS_PER_DAY
 
@@ -40,13 +40,13 @@ def best_versions(raw: DataFrame) -> DataFrame:
     """
     reviews = cleaning.complete_reviews(cleaning.keep_valid_reviews(raw))
     order = [F.desc("helpful_vote"), F.desc("rating"), F.desc("review_length")]
-    return first_per_group(reviews, REVIEW_KEY, [*order, F.xxhash64(*reviews.columns)])
+    return first_per_group(reviews, REVIEW_SORT_KEY, [*order, F.xxhash64(*reviews.columns)])
 
 
 def winning_deliveries(deliveries: DataFrame, winner: Winner) -> DataFrame:
     """Each review's first or last delivery in feed order."""
     direction = F.asc if winner == "first" else F.desc
-    return first_per_group(deliveries, REVIEW_KEY, [direction(name) for name in FEED_ORDER])
+    return first_per_group(deliveries, REVIEW_SORT_KEY, [direction(name) for name in FEED_ORDER])
 
 
 def version_history(feed: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def version_history(feed: DataFrame) -> DataFrame:
         ),
     ).distinct()
 
-    stretch = [*REVIEW_KEY, "batch_no", "hour"]
+    stretch = [*REVIEW_SORT_KEY, "batch_no", "hour"]
     inside = Window.partitionBy(*stretch).orderBy(*FEED_ORDER)
     content = F.col("content")
     changes = (
@@ -78,9 +78,9 @@ def version_history(feed: DataFrame) -> DataFrame:
     )
 
     step, continues = F.col("step"), F.col("continues")
-    across = Window.partitionBy(*REVIEW_KEY).orderBy("batch_no", "hour")
+    across = Window.partitionBy(*REVIEW_SORT_KEY).orderBy("batch_no", "hour")
     later = (
-        Window.partitionBy(*REVIEW_KEY)
+        Window.partitionBy(*REVIEW_SORT_KEY)
         .orderBy(F.desc("batch_no"), F.desc("hour"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, TimestampType
+from pyspark.sql.types import BooleanType, NumericType, TimestampNTZType, TimestampType
 
 from starsift.functions import labels
 from starsift.functions.dates import time_from_millis, time_from_text, utc_day
@@ -23,7 +23,8 @@ def derive_review_length(reviews: DataFrame, null_as_zero: bool = False) -> Data
 def derive_review_time(reviews: DataFrame) -> DataFrame:
     """Add ``review_date``, ``review_year`` and ``review_month``, all in UTC.
 
-    ``timestamp`` may hold epoch milliseconds of any numeric type, timestamps, or text.
+    ``timestamp`` may hold epoch milliseconds of any numeric type, timestamps, or text. A time
+    without a zone is taken as UTC.
     """
     require_columns(reviews, ["timestamp"], "The review time")
     source, source_type = F.col("timestamp"), reviews.schema["timestamp"].dataType
@@ -31,6 +32,8 @@ def derive_review_time(reviews: DataFrame) -> DataFrame:
         time = time_from_millis(source.try_cast("bigint"))
     elif isinstance(source_type, TimestampType):
         time = time_from_millis(F.unix_millis(source))
+    elif isinstance(source_type, TimestampNTZType):
+        time = time_from_text(F.substring_index(source.cast("string"), ".", 1))
     else:
         time = time_from_text(source.cast("string"))
     day = utc_day("review_date")

@@ -5,8 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.names import quoted
+from starsift.storage.scratch import materialize
+
+# The largest table, by its measured size in memory, that is copied to every executor.
+BROADCAST_BYTES = 64 * 2**20
+
+# A key with more rows than this is spread over several tasks.
 ROWS_PER_TASK = 2_000_000
-MOST_SALTED_KEYS = 10_000
+
+# Bounds the broadcast list of hot keys. Any key beyond it has under 1/10,000 of the rows.
+_MOST_SALTED_KEYS = 10_000
+
+# What a hash table spends on each row and on each cell, besides the bytes of strings.
+_ROW_OVERHEAD, _CELL_OVERHEAD = 32, 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -22,22 +34,29 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within the session's broadcast threshold."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+def measured_bytes(table: DataFrame) -> int:
+    """About the memory that a flat table takes as the hashed side of a join. Runs a job."""
+    strings = [quoted(name) for name, kind in table.dtypes if kind == "string"]
+    fixed = _ROW_OVERHEAD + _CELL_OVERHEAD * len(table.columns)
+    return table.agg(F.sum(F.octet_length(F.concat_ws("", *strings)) + fixed)).first()[0] or 0
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    broadcast_bytes: int = BROADCAST_BYTES,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Left-join ``table`` to a very large ``rows``, without counting on run-time re-planning.
 
-    A small table is broadcast. Beyond that size, each key with more than ``rows_per_task`` rows
-    is spread over as many tasks as it needs, and only its own row of ``table`` is repeated for
-    them. All other keys join as usual.
+    ``table`` is stored and measured first, and broadcast if it has at most ``broadcast_bytes``.
+    Beyond that size, each key with more than ``rows_per_task`` rows is spread over as many tasks
+    as it needs, and only its own rows of ``table`` are repeated for them. All other keys join as
+    usual.
     """
-    if fits_broadcast(table):
+    table = materialize(table)
+    if measured_bytes(table) <= broadcast_bytes:
         return lookup(rows, F.broadcast(table), keys)
 
     hot_keys = F.broadcast(
@@ -45,7 +64,7 @@ def salted_lookup(
         .agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("_tasks"))
         .where(F.col("_tasks") > 1)
         .orderBy(F.desc("_tasks"), *keys)
-        .limit(MOST_SALTED_KEYS)
+        .limit(_MOST_SALTED_KEYS)
     )
     tasks = F.coalesce("_tasks", F.lit(1))
     # Unlike a random number, the input partition is the same when a lost task is redone.

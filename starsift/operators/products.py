@@ -42,7 +42,6 @@ def _median_lengths(reviews: DataFrame) -> DataFrame:
 def scorecard(reviews: DataFrame) -> DataFrame:
     """Per family: reviews, variants, authors, sentiment mix, median length and time span."""
     counted = {
-        "review_count": F.lit(True),
         "positive_count": F.col("sentiment") == POSITIVE,
         "neutral_count": F.col("sentiment") == NEUTRAL,
         "negative_count": F.col("sentiment") == NEGATIVE,
@@ -60,7 +59,9 @@ def scorecard(reviews: DataFrame) -> DataFrame:
         )
     )
     # A second distinct count in the same aggregate would triple its input rows.
-    authors = reviews.groupBy(FAMILY).agg(F.count_distinct("user_id").alias("reviewer_count"))
+    authors = reviews.groupBy(FAMILY).agg(
+        F.count("*").alias("review_count"), F.count_distinct("user_id").alias("reviewer_count")
+    )
     return (
         totals.join(authors, FAMILY)
         .join(_median_lengths(reviews), FAMILY)
@@ -69,7 +70,7 @@ def scorecard(reviews: DataFrame) -> DataFrame:
             "review_count",
             "variant_count",
             "reviewer_count",
-            *list(counted)[1:],
+            *counted,
             "median_review_length",
             "first_review_day",
             "last_review_day",
@@ -224,6 +225,7 @@ def review_concentration(reviews: DataFrame) -> DataFrame:
         runs.withColumn(
             "product_percentile", F.explode(F.sequence(percentile_of(before + 1), percentile_of(last)))
         )
+        .where(inside > 0)
         .groupBy(percentile)
         .agg(
             F.sum(inside).alias("product_count"),

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import rollup_level
-from starsift.operators.catalog import resolve_catalog
+from starsift.operators.catalog import categorize_reviews
 from starsift.operators.derive import with_sentiment
-from starsift.operators.joins import salted_lookup
 
 # 2^14 registers: at most 16 KiB per sketch, and a standard error of about 0.8%.
 _REGISTER_BITS = 14
@@ -27,7 +26,7 @@ def author_sketches(reviews: DataFrame, metadata: DataFrame) -> DataFrame:
         "asin", "review_year", F.xxhash64("user_id").alias("author")
     )
     return (
-        salted_lookup(authors, resolve_catalog(metadata, "category"), ["asin"])
+        categorize_reviews(authors, metadata)
         .groupBy("category", "review_year")
         .agg(
             F.count("*").alias("review_count"),

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.labels import NEGATIVE, NEUTRAL, POSITIVE
 from starsift.functions.numbers import AVERAGE_DECIMALS, rounded_mean
-from starsift.functions.text import plain_text, words
-from starsift.operators.catalog import with_category
+from starsift.functions.text import distinct_words, plain_text
+from starsift.operators.catalog import categorize_reviews
 from starsift.operators.derive import with_sentiment
 from starsift.operators.joins import lookup
 from starsift.operators.windows import top_per_group
@@ -48,7 +48,7 @@ def sentiment_terms(reviews: DataFrame, minimum_reviews: int = 5) -> DataFrame:
     positive, negative = F.col("positive_reviews"), F.col("negative_reviews")
     imbalance = opinionated.agg((F.count_if(is_positive) + 2) / (F.count_if(is_negative) + 2))
     return (
-        opinionated.select("sentiment", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
+        opinionated.select("sentiment", F.explode(distinct_words(F.col("text"))).alias("word"))
         .groupBy("word")
         .agg(
             F.count_if(is_positive).alias("positive_reviews"),
@@ -60,26 +60,24 @@ def sentiment_terms(reviews: DataFrame, minimum_reviews: int = 5) -> DataFrame:
 
 
 def _word_totals(reviews: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Per category and word: its reviews, their ratings, and how often it is a subject."""
+    """Per category and word: its reviews, their ratings, and how often it is a subject.
+
+    The category is joined before a text is split, so each task sums its words to a vocabulary.
+    """
     text = F.col("text")
-    mentions = with_sentiment(reviews).select(
-        "asin",
-        "rating",
-        "sentiment",
-        "text",
-        F.regexp_extract_all(plain_text(text), F.lit(_SUBJECT), 1).alias("subjects"),
-    )
-    mentions = mentions.withColumn(
-        "word", F.explode(F.array_append(F.array_distinct(words(text)), _WHOLE_REVIEW))
-    )
-    per_product = mentions.groupBy("asin", "word").agg(
-        F.count("*").alias("review_count"),
-        F.sum("rating").alias("rating_sum"),
-        F.count_if(F.col("sentiment") == NEGATIVE).alias("negative_count"),
-        F.count_if(F.array_contains("subjects", F.col("word"))).alias("subject_count"),
+    subjects = F.regexp_extract_all(plain_text(text), F.lit(_SUBJECT), 1)
+    return (
+        with_sentiment(categorize_reviews(reviews, metadata))
+        .withColumn("subjects", subjects)
+        .withColumn("word", F.explode(F.array_append(distinct_words(text), _WHOLE_REVIEW)))
+        .groupBy("category", "word")
+        .agg(
+            F.count("*").alias("review_count"),
+            F.sum("rating").alias("rating_sum"),
+            F.count_if(F.col("sentiment") == NEGATIVE).alias("negative_count"),
+            F.count_if(F.array_contains("subjects", F.col("word"))).alias("subject_count"),
+        )
     )
-    totals = [F.sum(name).alias(name) for name in per_product.columns[2:]]
-    return with_category(per_product, metadata).groupBy("category", "word").agg(*totals)
 
 
 def review_topics(

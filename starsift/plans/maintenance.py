@@ -10,42 +10,31 @@ from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from starsift.functions.numbers import rounded_mean
 from starsift.operators.cleaning import complete_reviews, keep_valid_reviews
 from starsift.operators.deliveries import Winner, best_versions, winning_deliveries
 from starsift.operators.joins import lookup
-from starsift.schema import CLEAN_REVIEW_SCHEMA, FEED_ORDER, FEED_SCHEMA, REVIEW_KEY
+from starsift.schema import CLEAN_REVIEW_SCHEMA, FEED_ORDER, FEED_SCHEMA, REVIEW_SORT_KEY
 from starsift.storage import filesystem
-from starsift.storage.keyed_table import KeyedTable
+from starsift.storage.keyed_table import KeyedTable, TotalsTable
 
 # Totals are decimals, so that taking a rating out again leaves no floating-point residue.
 RATING_SUM = "decimal(30,12)"
 
-_FIELDS = {field.name: field for field in [*FEED_SCHEMA, *CLEAN_REVIEW_SCHEMA]}
+_FIELDS = {field.name: field for field in [*CLEAN_REVIEW_SCHEMA, *FEED_SCHEMA]}
 _MEASURES = ("rating", "helpful_vote")
 
 
 class ReviewTable(KeyedTable):
-    """One row per review: that of its first or last valid delivery in feed order.
+    """One row per review, with all its columns: that of its last valid delivery in feed order."""
 
-    Besides ``columns``, rows keep their key, measures and place in the feed, and in ``replaced``
-    the measures of the row that they took over from.
-    """
+    winner: Winner = "last"
+    _fields: Sequence[StructField] = tuple(_FIELDS.values())
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        winner: Winner = "last",
-        columns: Sequence[str] = tuple(CLEAN_REVIEW_SCHEMA.names),
-    ):
-        self.winner = winner
-        self._columns = list(dict.fromkeys([*columns, *REVIEW_KEY, *_MEASURES, *FEED_ORDER]))
-        schema = StructType([_FIELDS[name] for name in self._columns])
-        schema.add("replaced", StructType([_FIELDS[name] for name in _MEASURES]))
-        super().__init__(spark, path, schema, REVIEW_KEY)
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, StructType(list(self._fields)), REVIEW_SORT_KEY)
 
     def start_from(self, raw: DataFrame) -> None:
         """Fill a new table with the best version of each collected review.
@@ -56,29 +45,57 @@ class ReviewTable(KeyedTable):
 
     def merge(self, deliveries: DataFrame) -> None:
         """Take in deliveries. They may come in any order and any number of times."""
-        valid = complete_reviews(keep_valid_reviews(deliveries)).select(*self._columns)
-        place = F.struct(*FEED_ORDER)
-        # The bound reaches the scans, which then skip the files of all older reviews.
-        oldest = valid.agg(F.min("timestamp")).scalar()
-        stored = (
-            self.read_matching(valid.select(*REVIEW_KEY))
-            .where(F.col("timestamp") >= oldest)
-            .select(*REVIEW_KEY, place.alias("_held"), F.struct(*_MEASURES).alias("replaced"))
-        )
-        held = F.col("_held")
+        # Any delivery wins against a collected review, so the scans skip the files of those.
+        self.commit(self._winners(deliveries, rivals=F.col("delivery_id").isNotNull()))
+
+    def _winners(self, deliveries: DataFrame, rivals: Column) -> DataFrame:
+        """The deliveries that win against stored ``rivals``, with the measures ``replaced``."""
+        place, held = F.struct(*FEED_ORDER), F.col("_held")
+        # This bound reaches the scans too, which then skip the files of all older reviews.
+        oldest = deliveries.agg(F.min("timestamp")).scalar()
+        stored = self.read_matching(
+            deliveries.select(*self.key), rivals & (F.col("timestamp") >= oldest)
+        ).select(*self.key, place.alias("_held"), F.struct(*_MEASURES).alias("replaced"))
+        best = winning_deliveries(complete_reviews(keep_valid_reviews(deliveries)), self.winner)
         wins = held.isNull() | (place > held if self.winner == "last" else place < held)
-        self.commit(lookup(winning_deliveries(valid, self.winner), stored, REVIEW_KEY).where(wins))
+        return lookup(best, stored, self.key).where(wins)
+
+
+class ReviewMeasures(ReviewTable):
+    """Only the rating and votes of each review's first or last valid delivery.
+
+    Each change carries the measures that it ``replaced``, so other tables can follow this one.
+    """
+
+    _fields = (
+        *[_FIELDS[name] for name in (*REVIEW_SORT_KEY, *_MEASURES, *FEED_ORDER)],
+        StructField("replaced", StructType([_FIELDS[name] for name in _MEASURES])),
+    )
+
+    def __init__(self, spark: SparkSession, path: str, winner: Winner = "last"):
+        super().__init__(spark, path)
+        self.winner = winner
+
+    def merge(self, deliveries: DataFrame) -> None:
+        self.commit(self._winners(deliveries, rivals=F.lit(True)))
 
     def changes_unseen_by(self, follower: KeyedTable) -> Iterator[DataFrame]:
         """The changes that ``follower``, which commits once for each, has yet to take in."""
         return map(self.changes, range(follower.version() + 1, self.version() + 1))
 
+    def update_totals(
+        self, totals: TotalsTable, increments: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Let ``totals`` catch up with this table.
 
-def signed_measures(changes: DataFrame) -> DataFrame:
-    """Each changed review's new measures with ``sign`` 1, and those it replaced with -1."""
-    new = F.struct(F.lit(1).alias("sign"), *_MEASURES)
-    old = F.struct(F.lit(-1).alias("sign"), *[F.col("replaced")[name].alias(name) for name in _MEASURES])
-    return changes.select(*REVIEW_KEY, F.inline(F.array(new, old))).dropna(subset=["rating"])
+        ``increments`` is given each changed review's new measures with ``sign`` 1 and those that
+        it replaced with ``sign`` -1, and turns them into rows of ``totals``.
+        """
+        new = F.struct(F.lit(1).alias("sign"), *_MEASURES)
+        old = F.struct(F.lit(-1).alias("sign"), *[f"replaced.{name}" for name in _MEASURES])
+        for changes in self.changes_unseen_by(totals):
+            signed = changes.select(*self.key, F.inline(F.array(new, old)))
+            totals.add(increments(signed.dropna(subset=["rating"])))
 
 
 def exact_rating(rating: Column) -> Column:
@@ -91,22 +108,6 @@ def mean_rating(count: str) -> Column:
     return rounded_mean(F.col("rating_sum").cast("double"), count).alias("average_rating")
 
 
-class TotalsTable(KeyedTable):
-    """A keyed table whose other columns are sums."""
-
-    def add(self, increments: DataFrame) -> None:
-        """Add ``increments`` as the next version; only the keys among them are written."""
-        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.key]
-        added = increments.groupBy(*self.key).agg(*sums)
-        stored = self.read_matching(added.select(*self.key))
-        self.commit(added.unionByName(stored).groupBy(*self.key).agg(*sums))
-
-    def follow(self, reviews: ReviewTable, increments: Callable[[DataFrame], DataFrame]) -> None:
-        """Catch up with ``reviews``; ``increments`` maps :func:`signed_measures` to this table."""
-        for changes in reviews.changes_unseen_by(self):
-            self.add(increments(signed_measures(changes)))
-
-
 def _product_increments(measures: DataFrame) -> DataFrame:
     sign = F.col("sign")
     return measures.groupBy("asin").agg(
@@ -120,7 +121,7 @@ class ProductPerformance:
     """Reviews, mean rating and mean votes per variant, kept current below ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.reviews = ReviewTable(spark, filesystem.join(folder, "reviews"), columns=())
+        self.reviews = ReviewMeasures(spark, filesystem.join(folder, "reviews"))
         self.totals = TotalsTable(
             spark,
             filesystem.join(folder, "products"),
@@ -131,12 +132,13 @@ class ProductPerformance:
     def start_from(self, raw: DataFrame) -> None:
         """Store the totals of the collected reviews, unless that has been done."""
         self.reviews.start_from(raw)
-        self.totals.initialize(_product_increments(self.reviews.read().withColumn("sign", F.lit(1))))
+        collected = self.reviews.read().withColumn("sign", F.lit(1))
+        self.totals.initialize(_product_increments(collected))
 
-    def update(self, deliveries: DataFrame) -> None:
+    def merge(self, deliveries: DataFrame) -> None:
         """Take in deliveries, changing only the products whose reviews they add or change."""
         self.reviews.merge(deliveries)
-        self.totals.follow(self.reviews, _product_increments)
+        self.reviews.update_totals(self.totals, _product_increments)
 
     def read(self) -> DataFrame:
         """The current performance of every variant."""

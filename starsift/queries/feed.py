@@ -68,7 +68,7 @@ def incremental_product_performance(spark: SparkSession, data_dir: str) -> DataF
     performance = ProductPerformance(spark, scratch_folder(spark, "product_performance"))
     performance.start_from(read_raw_reviews(spark, data_dir))
     for deliveries in split_in_runs(read_feed(spark, data_dir), _RUNS):
-        performance.update(deliveries)
+        performance.merge(deliveries)
     return performance.read()
 
 

@@ -65,6 +65,9 @@ REVIEW_COLUMNS = tuple(REVIEW_SCHEMA.names)
 # What identifies one review across its versions. Null user ids equal each other.
 REVIEW_KEY = ("asin", "user_id", "timestamp")
 
+# The same key for joins and windows. Spark sorts fastest when the first column rarely ties.
+REVIEW_SORT_KEY = ("timestamp", "user_id", "asin")
+
 # The order in which deliveries of the feed take effect.
 FEED_ORDER = ("batch_no", "arrived_at", "delivery_id")
 

@@ -7,6 +7,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+_STREAM_LOG = "_spark_metadata"
 
 # A writer option that keeps the marker even where a cluster has turned it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -44,8 +45,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether the Spark job that wrote ``folder`` ran to its end."""
-    return exists(spark, join(folder, SUCCESS_MARKER))
+    """Whether ``folder`` reads as a whole: its job ran to the end, or a stream commits to it."""
+    return any(exists(spark, join(folder, marker)) for marker in (SUCCESS_MARKER, _STREAM_LOG))
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:

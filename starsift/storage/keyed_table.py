@@ -1,30 +1,32 @@
 """A Parquet table with one current row per key, changed without rewriting it.
 
-A change is one more numbered folder with just the changed rows, and it counts once Spark has
-marked it complete. So a stopped writer leaves the previous version readable, and the cost of a
-write follows the size of the change. A table has one writer at a time.
+A change is one more folder, ``changes/version=<n>``, with just the changed rows, and it counts
+once Spark has marked it complete. So a stopped writer leaves the previous version readable, and
+the size of a write follows the size of the change. A table has one writer at a time.
 """
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from starsift.operators.columns import select_or_null, union_by_name
 from starsift.operators.joins import lookup
 from starsift.operators.windows import first_per_group
+from starsift.sources.tables import from_rows
 from starsift.storage import filesystem
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_SNAPSHOTS, _CHANGES = "snapshots", "changes"
+_VERSION = "version"
 
 
 class KeyedTable:
     """The table at ``path``. Version 0 is empty unless :meth:`initialize` fills it.
 
     After every ``compact_after`` changes the current rows are written as a snapshot, which keeps
-    the number of folders behind a read bounded.
+    the number of folders behind a read bounded. Older folders are left for readers that still
+    use them.
     """
 
     def __init__(
@@ -45,69 +47,79 @@ class KeyedTable:
         """The number of the last complete change."""
         return self._latest(_CHANGES) or 0
 
-    def is_initialized(self) -> bool:
-        """Whether the table has starting rows or a change."""
-        return self._latest(_SNAPSHOT) is not None or self.version() > 0
-
     def initialize(self, rows: DataFrame) -> None:
         """Store the starting rows, one per key, unless the table is already in use."""
-        if not self.is_initialized():
-            self._write(rows, _SNAPSHOT, 0)
+        if self._latest(_SNAPSHOTS) is None and self.version() == 0:
+            self._write(rows, _SNAPSHOTS, 0)
 
     def commit(self, rows: DataFrame) -> None:
         """Store the next version, in which ``rows``, one per key, replace or join the others."""
         version = self.version() + 1
         self._write(rows, _CHANGES, version)
-        if version - (self._latest(_SNAPSHOT) or 0) >= self.compact_after:
-            self._write(self.read(), _SNAPSHOT, version)
+        if version - (self._latest(_SNAPSHOTS) or 0) >= self.compact_after:
+            self._write(self.read(), _SNAPSHOTS, version)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that were committed as ``version``."""
-        return self._read(_CHANGES, version)
+        return self._read(_CHANGES, [version]).drop(_VERSION)
 
     def read(self) -> DataFrame:
         """The current rows. Only the changes are ranked; the snapshot is filtered by their keys."""
         snapshot, changes = self._layers()
-        if not changes:
-            return snapshot
-        newest = self._newest(self._stack(changes))
-        return lookup(snapshot, newest, self.key, "left_anti").unionByName(newest)
+        unchanged = lookup(snapshot, changes.select(*self.key), self.key, "left_anti")
+        return unchanged.drop(_VERSION).unionByName(self._newest(changes))
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``wanted``, which has some key columns."""
-        snapshot, changes = self._layers()
-        stacked = self._stack([snapshot, *changes])
-        return self._newest(lookup(stacked, wanted, wanted.columns, "left_semi"))
+    def read_matching(self, wanted: DataFrame, condition: Column | str = "true") -> DataFrame:
+        """The current rows that agree with a row of ``wanted``, which has some key columns.
 
-    def _layers(self) -> tuple[DataFrame, list[DataFrame]]:
-        base = self._latest(_SNAPSHOT)
-        if base is None:
-            snapshot = select_or_null(self.spark.range(1).limit(0), self.schema)
-        else:
-            snapshot = self._read(_SNAPSHOT, base)
-        return snapshot, [self.changes(n) for n in range((base or 0) + 1, self.version() + 1)]
+        ``condition`` reaches the scans, so it must hold for a key's current row if it holds for
+        an earlier one.
+        """
+        stored = union_by_name(self._layers()).where(condition)
+        return self._newest(lookup(stored, wanted, wanted.columns, "left_semi"))
 
-    @staticmethod
-    def _stack(layers: Sequence[DataFrame]) -> DataFrame:
-        return union_by_name(rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers))
+    def _layers(self) -> tuple[DataFrame, DataFrame]:
+        """The last snapshot and the changes since, each row with its version."""
+        base = self._latest(_SNAPSHOTS)
+        snapshot = self._read(_SNAPSHOTS, [] if base is None else [base])
+        return snapshot, self._read(_CHANGES, range((base or 0) + 1, self.version() + 1))
 
-    def _newest(self, stacked: DataFrame) -> DataFrame:
-        return first_per_group(stacked, self.key, [F.desc("_layer")]).drop("_layer")
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_per_group(rows, self.key, [F.desc(_VERSION)]).drop(_VERSION)
 
     def _latest(self, kind: str) -> int | None:
-        for entry in reversed(filesystem.list_folder(self.spark, self.path)):
-            match = re.fullmatch(rf"{kind}-(\d+)", entry.name)
-            if match and filesystem.is_complete(self.spark, entry.path):
-                return int(match[1])
+        for entry in reversed(filesystem.list_folder(self.spark, filesystem.join(self.path, kind))):
+            if filesystem.is_complete(self.spark, entry.path):
+                return int(entry.name.removeprefix(f"{_VERSION}="))
         return None
 
     def _folder(self, kind: str, version: int) -> str:
-        return filesystem.join(self.path, f"{kind}-{version:09d}")
+        return filesystem.join(self.path, kind, f"{_VERSION}={version:09d}")
 
-    def _read(self, kind: str, version: int) -> DataFrame:
-        folder = filesystem.literal(self._folder(kind, version))
-        return self.spark.read.schema(self.schema).parquet(folder)
+    def _read(self, kind: str, versions: Iterable[int]) -> DataFrame:
+        schema = StructType([*self.schema, StructField(_VERSION, IntegerType())])
+        folders = [filesystem.literal(self._folder(kind, version)) for version in versions]
+        if not folders:
+            return from_rows(self.spark, [], schema)
+        reader = self.spark.read.option("basePath", filesystem.join(self.path, kind))
+        return reader.schema(schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         writer = select_or_null(rows, self.schema).write.options(**filesystem.MARK_SUCCESS)
         writer.parquet(self._folder(kind, version), mode="overwrite")
+
+
+class TotalsTable(KeyedTable):
+    """A keyed table whose other columns are sums."""
+
+    def add(self, increments: DataFrame) -> None:
+        """Add ``increments`` as the next version; only the keys among them are written."""
+        sums = [name for name in self.schema.names if name not in self.key]
+        is_increment = F.col(_VERSION).isNull()
+
+        def total(name: str) -> Column:
+            stored = F.coalesce(F.max_by(name, _VERSION), F.lit(0))
+            return (stored + F.sum(F.when(is_increment, F.col(name)))).alias(name)
+
+        rows = union_by_name([*self._layers(), increments])
+        self.commit(rows.groupBy(*self.key).agg(*map(total, sums)).dropna(subset=sums))

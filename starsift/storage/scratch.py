@@ -14,6 +14,9 @@ from starsift.storage import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders that this process has named and not yet removed.
+_own_folders: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -31,8 +34,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return filesystem.join(shared_folder(spark), "starsift", f"{label}-{uuid.uuid4().hex}")
+    """A new path in the shared folder that no other run uses."""
+    folder = filesystem.join(shared_folder(spark), "starsift", f"{label}-{uuid.uuid4().hex}")
+    _own_folders.add(folder)
+    return folder
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    if folder in _own_folders:
+        files, location = filesystem.locate(spark, folder)
+        files.delete(location, True)
+        _own_folders.discard(folder)
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove every scratch folder that this process made, and nothing else.
+
+    Results are lazy and may read from those folders, so call it after they have been written.
+    """
+    for folder in list(_own_folders):
+        _remove_own(spark, folder)
 
 
 class Scratch:
@@ -57,7 +78,7 @@ class Scratch:
         folder = scratch_folder(self._spark, "table")
         rows.write.parquet(folder)
         self._written.append(folder)
-        return self._spark.read.schema(rows.schema).parquet(folder)
+        return self._spark.read.schema(rows.schema).parquet(filesystem.literal(folder))
 
     def supersede(self, rows: DataFrame) -> DataFrame:
         """Store the next state of an iteration, then remove the states before it."""
@@ -67,8 +88,7 @@ class Scratch:
 
     def _remove_oldest(self, count: int) -> None:
         for _ in range(count):
-            files, folder = filesystem.locate(self._spark, self._written.pop(0))
-            files.delete(folder, True)
+            _remove_own(self._spark, self._written.pop(0))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

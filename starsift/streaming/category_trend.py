@@ -7,7 +7,8 @@ from starsift.functions.dates import utc_day
 from starsift.functions.labels import LOW_RATING
 from starsift.operators.catalog import with_category
 from starsift.operators.cleaning import keep_valid_reviews
-from starsift.plans.maintenance import RATING_SUM, TotalsTable, exact_rating, mean_rating
+from starsift.plans.maintenance import RATING_SUM, exact_rating, mean_rating
+from starsift.storage.keyed_table import TotalsTable
 from starsift.streaming.feed import FeedJob, distinct_deliveries
 
 WINDOW_DAYS = 7

@@ -5,10 +5,11 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from starsift.schema import FEED_SCHEMA
 from starsift.storage import filesystem
+from starsift.streaming.starting import start_query
 
 log = logging.getLogger(__name__)
 
@@ -45,12 +46,6 @@ def distinct_deliveries(deliveries: DataFrame, open_batches: int | None) -> Data
     )
 
 
-def triggered(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> DataStreamWriter:
-    """Run every ``interval`` or, without one, until all input so far has been processed."""
-    writer = writer.option("checkpointLocation", checkpoint)
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-
-
 class FeedJob(ABC):
     """A streaming job that keeps its tables and its checkpoint below one folder.
 
@@ -78,9 +73,9 @@ class FeedJob(ABC):
         """The job's current result."""
 
     def start(self, deliveries: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start on a stream of deliveries; see :func:`triggered` for ``interval``."""
+        """Start on a stream of deliveries; see :func:`start_query` for ``interval``."""
         writer = self.prepare(deliveries).writeStream.foreachBatch(self.store)
-        return triggered(writer, self.path("checkpoint"), interval).start()
+        return start_query(self.spark, writer, self.path("checkpoint"), interval)
 
     def catch_up(self, inbox: str, files_per_trigger: int | None = None) -> None:
         """Process what has arrived in ``inbox`` since the last run, then stop."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.ranking import MOST_HELPFUL_COUNT
 from starsift.operators.windows import top_rows
-from starsift.plans.maintenance import ReviewTable
+from starsift.plans.maintenance import ReviewMeasures
 from starsift.schema import REVIEW_KEY
 from starsift.storage.keyed_table import KeyedTable
 from starsift.streaming.feed import FeedJob
@@ -26,7 +26,7 @@ class MostHelpfulList(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, count: int = MOST_HELPFUL_COUNT):
         super().__init__(spark, folder)
         self.count = count
-        self.reviews = ReviewTable(spark, self.path("reviews"), columns=())
+        self.reviews = ReviewMeasures(spark, self.path("reviews"))
         self.published = KeyedTable(spark, self.path("list"), _LIST_COLUMNS, ["position"])
 
     def store(self, rows: DataFrame, trigger: int) -> None:

@@ -8,7 +8,7 @@ from starsift.schema import CLEAN_REVIEW_SCHEMA
 from starsift.sources import json_lines
 from starsift.sources.tables import read_parquet
 from starsift.storage import filesystem
-from starsift.streaming.feed import triggered
+from starsift.streaming.starting import start_query
 
 
 class LandingIngest:
@@ -34,8 +34,8 @@ class LandingIngest:
 
     def _append(self, rows: DataFrame, table: str, interval: str | None) -> StreamingQuery:
         checkpoint = filesystem.join(self.folder, "checkpoints", table)
-        writer = triggered(rows.writeStream, checkpoint, interval)
-        return writer.start(filesystem.join(self.folder, table), format="parquet")
+        writer = rows.writeStream.option("path", filesystem.join(self.folder, table))
+        return start_query(self.spark, writer.format("parquet"), checkpoint, interval)
 
     def catch_up(self, landing: str, files_per_trigger: int | None = None) -> None:
         """Process the files that have landed since the last run, then stop."""

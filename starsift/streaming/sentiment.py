@@ -6,13 +6,8 @@ from pyspark.sql import functions as F
 from starsift.functions.dates import time_from_millis, utc_day
 from starsift.functions.labels import sentiment
 from starsift.operators.deliveries import route
-from starsift.plans.maintenance import (
-    RATING_SUM,
-    ReviewTable,
-    TotalsTable,
-    exact_rating,
-    mean_rating,
-)
+from starsift.plans.maintenance import RATING_SUM, ReviewMeasures, exact_rating, mean_rating
+from starsift.storage.keyed_table import TotalsTable
 from starsift.streaming.feed import FeedJob
 
 
@@ -35,7 +30,7 @@ class DailySentiment(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.reviews = ReviewTable(spark, self.path("reviews"), winner="first", columns=())
+        self.reviews = ReviewMeasures(spark, self.path("reviews"), winner="first")
         self.days = TotalsTable(
             spark,
             self.path("days"),
@@ -48,7 +43,7 @@ class DailySentiment(FeedJob):
 
     def store(self, rows: DataFrame, trigger: int) -> None:
         self.reviews.merge(rows)
-        self.days.follow(self.reviews, _increments)
+        self.reviews.update_totals(self.days, _increments)
 
     def read(self) -> DataFrame:
         days = self.days.read().where(F.col("review_count") > 0)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starsift.operators.authors import signed
 from starsift.operators.deliveries import route
 from starsift.operators.sittings import SITTING_COLUMNS, extend_sittings
-from starsift.plans.maintenance import ReviewTable
+from starsift.plans.maintenance import ReviewMeasures
 from starsift.storage.keyed_table import KeyedTable
 from starsift.streaming.feed import FeedJob
 
@@ -25,7 +25,7 @@ class AuthorSittings(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.reviews = ReviewTable(spark, self.path("reviews"), winner="first", columns=())
+        self.reviews = ReviewMeasures(spark, self.path("reviews"), winner="first")
         self.sittings = KeyedTable(
             spark, self.path("sittings"), SITTING_COLUMNS, ["user_id", "first_timestamp"]
         )

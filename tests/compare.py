@@ -5,8 +5,11 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas
 from pyspark.sql import DataFrame
 
+from starsift.queries.common import CLEAN
+
 
 def _plain(value):
     if isinstance(value, datetime.datetime) and value.tzinfo:
@@ -49,6 +52,20 @@ def assert_rows(table: DataFrame, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def assert_same_rows(table: DataFrame, other: DataFrame) -> None:
+    """Two tables have exactly the same rows, nested values included."""
+    first, second = (
+        sorted(repr(list(row.values())) for row in side.toArrow().to_pylist())
+        for side in (table, other)
+    )
+    assert first == second
+
+
+def frame(table: DataFrame) -> pandas.DataFrame:
+    """A small result in pandas."""
+    return table.toArrow().to_pandas()
+
+
 def run_duckdb(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over the Parquet tables of a folder."""
     with duckdb.connect() as connection:
@@ -58,8 +75,19 @@ def run_duckdb(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return list(answer.columns), answer.fetchall()
 
 
+def clean_frame(data_dir: str) -> pandas.DataFrame:
+    """The clean reviews of a folder in pandas, cleaned by DuckDB."""
+    columns, records = run_duckdb(f"WITH {CLEAN} FROM clean", data_dir)
+    return pandas.DataFrame(records, columns=columns)
+
+
 def assert_matches_sql(table: DataFrame, statement: str, data_dir: str) -> None:
     """The table has the columns and rows that DuckDB gives for the statement."""
     columns, expected = run_duckdb(statement, data_dir)
     assert table.columns == columns
     assert_rows(table, expected)
+
+
+def executed_plan(table: DataFrame) -> str:
+    """The physical plan as text: after an action on ``table``, the one that finally ran."""
+    return table._jdf.queryExecution().executedPlan().toString()
