@@ -7,25 +7,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, StructField, StructType
 
-from starsift.functions.names import quoted
+from starsift.functions.names import sql_name
 
 _SEEDS = (1, 2)
 
 
-def _hash_inputs(field: StructField) -> list[Column]:
+def fingerprint(value: Column | str) -> Column:
+    """A small struct that is equal for equal values."""
+    return F.struct(*[F.xxhash64(F.lit(seed), value).alias(f"half_{seed}") for seed in _SEEDS])
+
+
+def _hash_inputs(field: StructField) -> str:
     """Spark's hash skips nulls and empty lists, so their positions are hashed explicitly."""
-    value = quoted(field.name)
+    value = sql_name(field.name)
     if isinstance(field.dataType, AtomicType):
-        return [value.isNull(), value]
+        return f"{value} IS NULL, {value}"
     if isinstance(field.dataType, ArrayType):
-        return [value.isNull(), F.when(F.array_size(value) > 0, F.to_json(value))]
-    return [F.to_json(F.struct(value))]
+        return f"{value} IS NULL, if(array_size({value}) > 0, to_json({value}), NULL)"
+    return f"to_json(struct({value}))"
 
 
 def row_fingerprint(schema: StructType) -> dict[str, Column]:
     """Two named bigint columns that are equal for rows that agree in every field of ``schema``."""
-    inputs = [column for field in schema for column in _hash_inputs(field)]
-    return {f"_fingerprint_{seed}": F.xxhash64(F.lit(seed), *inputs) for seed in _SEEDS}
+    inputs = ", ".join(map(_hash_inputs, schema))
+    return {f"_fingerprint_{seed}": F.expr(f"xxhash64({seed}, {inputs})") for seed in _SEEDS}
 
 
 def set_fingerprint(element: Column | str) -> Column:

@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 BYTE_ORDER_MARK = "\ufeff"
 
 
+def sql_name(name: str) -> str:
+    """A column name as it is written in SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def quoted(name: str) -> Column:
     """The top-level column with exactly this name."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(sql_name(name))
 
 
 def normalized(name: str) -> str:

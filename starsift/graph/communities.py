@@ -12,37 +12,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.graph.journeys import author_journeys, family_moves
+from starsift.operators.columns import union_by_name
 from starsift.operators.joins import lookup
-from starsift.operators.windows import first_per_group
 from starsift.storage.scratch import Scratch, materialize
 
-# The share of nodes that may move in one sweep. If all moved at once, neighbours would swap places.
+# The share of nodes that may move in one sweep. If all did, neighbours would only swap places.
 _MOVING_PERCENT = 70
 
+# Between equal gains a node stays, or else takes the community with the highest hash.
+_STAYING_BONUS = 1e-6
+
 
 def _sweep(edges: DataFrame, nodes: DataFrame, total_weight: int, number: int) -> DataFrame:
     """Move a share of the nodes, chosen by hash, to their best community."""
-    memberships = nodes.select(F.col("node").alias("neighbour"), "community")
-    offers = lookup(edges.where("node <> neighbour"), memberships, ["neighbour"], "inner").select(
-        "node", "community", "weight"
-    )
-    staying = nodes.select("node", "community", F.lit(0).alias("weight"))
+    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
+    members = lookup(nodes, volumes, ["community"], "inner")
     moves = F.pmod(F.xxhash64("node", F.lit(number)), F.lit(100)) < _MOVING_PERCENT
+    neighbours = members.select(F.col("node").alias("neighbour"), "community", "volume")
+    offers = lookup(edges.where(moves).where("node <> neighbour"), neighbours, ["neighbour"])
     options = (
-        offers.where(moves)
-        .unionByName(staying)
-        .groupBy("node", "community")
-        .agg(F.sum("weight").alias("weight"))
+        union_by_name([offers, members.withColumns({"weight": F.lit(0), "stays": F.lit(True)})])
+        .groupBy("node", "degree", "community", "volume")
+        .agg(F.sum("weight").alias("weight"), F.count("stays").alias("stays"))
     )
-    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    options = lookup(options, volumes, ["community"], "inner")
-    options = lookup(options, nodes.withColumnRenamed("community", "current"), ["node"], "inner")
 
-    degree, is_current = F.col("degree"), F.col("community") == F.col("current")
-    others = F.col("volume") - F.when(is_current, degree).otherwise(0)
-    gain = F.col("weight") - degree * (others / total_weight)
-    best = first_per_group(options, ["node"], [gain.desc(), is_current.desc(), "community"])
-    return best.select("node", "degree", "community")
+    degree, stays = F.col("degree"), F.col("stays")
+    gain = F.col("weight") - degree * ((F.col("volume") - stays * degree) / total_weight)
+    tie_break = _STAYING_BONUS * (stays + F.hash("community") / 2.0**32)
+    return options.groupBy("node", "degree").agg(
+        F.max_by("community", gain + tie_break).alias("community")
+    )
+
+
+def _settle(edges: DataFrame, sweeps: int, scratch: Scratch) -> DataFrame:
+    """Each node's ``community`` after ``sweeps`` sweeps that start from one community per node."""
+    degrees = scratch.store(edges.groupBy("node").agg(F.sum("weight").alias("degree")))
+    total_weight = degrees.agg(F.sum("degree")).first()[0] or 1
+    edges = scratch.store(lookup(edges, degrees, ["node"]))
+    nodes = degrees.withColumn("community", F.col("node"))
+    for number in range(sweeps):
+        nodes = scratch.store(_sweep(edges, nodes, total_weight, number))
+    return nodes.select("node", "community")
 
 
 def _relabel(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -56,28 +66,18 @@ def _relabel(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 def modularity_communities(links: DataFrame, sweeps: Sequence[int] = (8, 3)) -> DataFrame:
     """A ``community`` for every ``node`` on the ``source``, ``target``, ``weight`` links.
 
-    Direction is ignored. ``sweeps`` gives the number of sweeps on each level of merging. The
-    result depends on the links alone, not on their order or partitioning.
+    Direction is ignored. ``sweeps`` gives the number of sweeps on each level of merging.
     """
-    spark = links.sparkSession
-    both_ways = links.select("source", "target", "weight").union(links.select("target", "source", "weight"))
-    edges = both_ways.toDF("node", "neighbour", "weight")
-    with Scratch(spark) as levels, Scratch(spark) as states:
-        edges = levels.store(edges)
-        total_weight = edges.agg(F.sum("weight")).first()[0] or 1
-        assignment = None
-        for level, count in enumerate(sweeps, start=1):
-            degrees = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
-            nodes = degrees.withColumn("community", F.col("node"))
-            for number in range(count):
-                nodes = states.supersede(_sweep(edges, nodes, total_weight, number))
-            if assignment is None:
-                assignment = nodes.select("node", "community")
-            else:
-                merged = lookup(assignment.toDF("member", "node"), nodes, ["node"], "inner")
-                assignment = merged.select(F.col("member").alias("node"), "community")
-            if level < len(sweeps):
-                assignment, edges = levels.store(assignment), levels.store(_relabel(edges, nodes))
+    forward = links.select("source", "target", "weight").toDF("node", "neighbour", "weight")
+    with Scratch(links.sparkSession) as scratch:
+        forward = scratch.store(forward)
+        edges = forward.union(forward.select("neighbour", "node", "weight"))
+        assignment = level = _settle(edges, sweeps[0], scratch)
+        for count in sweeps[1:]:
+            edges = scratch.store(_relabel(edges, level))
+            level = _settle(edges, count, scratch)
+            merged = lookup(assignment.toDF("member", "node"), level, ["node"])
+            assignment = merged.select(F.col("member").alias("node"), "community")
         return materialize(assignment)
 
 
@@ -88,17 +88,23 @@ def family_communities(reviews: DataFrame) -> DataFrame:
     prolific author adds links in proportion to their reviews and not to the square of them. A
     family without links is a community of its own.
     """
-    communities = modularity_communities(family_moves(author_journeys(reviews)))
-    audiences = reviews.groupBy(F.col("parent_asin").alias("node")).agg(
-        F.count_distinct("user_id").alias("reviewer_count")
+    links = family_moves(author_journeys(reviews))
+    # The search runs on hashes, which aggregate far faster than names. Should two families share
+    # one, they merely share a community.
+    hashed = links.withColumns({end: F.xxhash64(end) for end in ("source", "target")})
+    audiences = (
+        reviews.groupBy("parent_asin")
+        .agg(F.count_distinct("user_id").alias("reviewer_count"))
+        .withColumn("node", F.xxhash64("parent_asin"))
     )
-    families = lookup(audiences, communities, ["node"]).withColumn(
+    families = lookup(audiences, modularity_communities(hashed), ["node"]).withColumn(
         "community", F.coalesce("community", "node")
     )
+    most_authors_first = F.struct(-F.col("reviewer_count"), "parent_asin")
     summaries = families.groupBy("community").agg(
-        F.min_by("node", F.struct(-F.col("reviewer_count"), "node")).alias("community_id"),
+        F.min_by("parent_asin", most_authors_first).alias("community_id"),
         F.count("*").alias("community_size"),
     )
     return lookup(families, summaries, ["community"]).select(
-        F.col("node").alias("parent_asin"), "community_id", "community_size", "reviewer_count"
+        "parent_asin", "community_id", "community_size", "reviewer_count"
     )

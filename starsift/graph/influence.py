@@ -7,41 +7,98 @@ from pyspark.sql import functions as F
 
 from starsift.errors import NotConvergedError
 from starsift.graph.journeys import author_journeys, family_moves
+from starsift.operators.columns import union_by_name
 from starsift.operators.joins import lookup
-from starsift.storage.scratch import Scratch
+from starsift.storage.scratch import Scratch, materialize
 
 # Steps within one job share a single shuffle of the links and need no stored state between them.
 _STEPS_PER_JOB = 4
 _MOST_JOBS = 100
 
+# A node with more links than this has them in several rows.
+_LINKS_PER_ROW = 4096
 
-def _shares(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """The share of its score that each source hands to each target.
+
+def _numbered_nodes(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each node with an ``id``, which is cheaper to join on than its name, and its link totals."""
+    ends = [
+        nodes.select("node"),
+        links.select(F.col("source").alias("node"), F.col("weight").alias("outgoing")),
+        links.select(F.col("target").alias("node"), F.col("weight").alias("incoming")),
+    ]
+    return (
+        union_by_name(ends)
+        .groupBy("node")
+        .agg(
+            F.coalesce(F.sum("incoming"), F.lit(0)).alias("incoming_weight"),
+            F.sum("outgoing").alias("outgoing_weight"),
+            F.ceil(F.count("outgoing") / _LINKS_PER_ROW).alias("parts"),
+        )
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+
+
+def _handovers(numbered: DataFrame, links: DataFrame) -> DataFrame:
+    """Per ``id``, lists of the ``share`` of its score that it hands to each ``receiver``.
 
     Every node also hands nothing to itself. That keeps it in the result of each step, with its
     earlier score, without a second join.
     """
-    outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    own = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0).alias("weight"))
-    return lookup(links.unionByName(own), outgoing, ["source"]).select(
-        "source",
-        "target",
-        "weight",
-        F.coalesce(F.col("weight") / F.col("outgoing"), F.lit(0.0)).alias("share"),
-        F.col("outgoing").isNull().alias("is_dead_end"),
+    receivers = numbered.select(F.col("node").alias("target"), F.col("id").alias("receiver"))
+    senders = numbered.withColumnRenamed("node", "source")
+    shares = lookup(lookup(links, receivers, ["target"]), senders, ["source"]).select(
+        "id",
+        F.pmod(F.xxhash64("receiver"), "parts").alias("part"),
+        "receiver",
+        (F.col("weight") / F.col("outgoing_weight")).alias("share"),
+    )
+    return (
+        shares.union(numbered.select("id", F.lit(0), "id", F.lit(0.0)))
+        .groupBy("id", "part")
+        .agg(F.collect_list(F.struct("receiver", "share")).alias("shares"))
+        .drop("part")
     )
 
 
-def _step(shares: DataFrame, scores: DataFrame, base: float, damping: float) -> DataFrame:
-    handed = lookup(shares, scores.select(F.col("node").alias("source"), "score"), ["source"], "inner")
-    return handed.groupBy(F.col("target").alias("node")).agg(
+def _step(handovers: DataFrame, scores: DataFrame, base: float, damping: float) -> DataFrame:
+    handed = lookup(handovers, scores.select("id", "score"), ["id"], "inner").select(
+        F.col("id").alias("sender"), "score", F.inline("shares")
+    )
+    return handed.groupBy(F.col("receiver").alias("id")).agg(
         (base + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
-        F.max(F.when(F.col("source") == F.col("target"), F.col("score"))).alias("earlier"),
-        F.max("is_dead_end").alias("is_dead_end"),
-        F.sum("weight").alias("incoming_weight"),
+        F.max(F.when(F.col("sender") == F.col("receiver"), F.col("score"))).alias("earlier"),
     )
 
 
+def _fixed_point(
+    handovers: DataFrame, ids: DataFrame, size: int, damping: float, tolerance: float
+) -> DataFrame:
+    """The ``score`` of each of the ``size`` ids."""
+    score, earlier = F.col("score"), F.col("earlier")
+    # A relative change can echo for this many steps before damping leaves less than the
+    # smallest score. Half the tolerance is kept for scaling the scores to a sum of 1.
+    echoes = math.log(size / (1 - damping)) / -math.log(damping) + 1 / (1 - damping)
+    states = Scratch(ids.sparkSession)
+    scores, base = ids.withColumn("score", F.lit(1.0)), 1 - damping
+    for _ in range(_MOST_JOBS):
+        for _ in range(_STEPS_PER_JOB):
+            scores = _step(handovers, scores, base, damping)
+        progress = Observation()
+        scores = states.supersede(
+            scores.observe(
+                progress,
+                F.sum(score).alias("total"),
+                F.avg(earlier - score).alias("lost"),
+                F.max(F.abs(score / earlier - 1)).alias("change"),
+            )
+        )
+        if progress.get["change"] * echoes <= tolerance / 2:
+            return scores.select("id", (score / progress.get["total"]).alias("score"))
+        # What nodes without links could not hand on is shared evenly from here on.
+        base += progress.get["lost"]
+    raise NotConvergedError(f"PageRank did not settle in {_MOST_JOBS * _STEPS_PER_JOB} steps")
+
+
 def pagerank(
     nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 0.001
 ) -> DataFrame:
@@ -50,43 +107,19 @@ def pagerank(
     Scores add up to 1, and a node without links hands its score to all nodes evenly. Iteration
     goes on until every single score is within the relative ``tolerance`` of the fixed point.
     """
-    spark, score = nodes.sparkSession, F.col("score")
-    states = Scratch(spark)
-    with Scratch(spark) as scratch:
-        shares = scratch.store(_shares(nodes, links))
-        own_rows = shares.where(F.col("weight") == 0)
-        size, dead_ends = own_rows.agg(F.count("*"), F.count_if("is_dead_end")).first()
-        scores = own_rows.select(
-            F.col("source").alias("node"), F.col("weight").alias("incoming_weight"), F.lit(1.0).alias("score")
-        )
+    with Scratch(nodes.sparkSession) as scratch:
+        links = scratch.store(links)
+        numbered = materialize(_numbered_nodes(nodes, links))
+        size = numbered.count()
         if size == 0:
-            return scores.limit(0)
-
-        # A relative change can echo for this many steps before damping leaves less than the
-        # smallest score. Half the tolerance is kept for scaling the scores to a sum of 1.
-        echoes = math.log(size / (1 - damping)) / -math.log(damping) + 1 / (1 - damping)
-        total, stranded = float(size), float(dead_ends)
-        for _ in range(_MOST_JOBS):
-            base = ((1 - damping) * total + damping * stranded) / size
-            for _ in range(_STEPS_PER_JOB):
-                scores = _step(shares, scores, base, damping)
-            progress = Observation()
-            scores = states.supersede(
-                scores.observe(
-                    progress,
-                    F.sum(score).alias("total"),
-                    F.sum(F.when(F.col("is_dead_end"), score).otherwise(0.0)).alias("stranded"),
-                    F.max(F.abs(score / F.col("earlier") - 1)).alias("change"),
-                )
-            )
-            total, stranded = progress.get["total"], progress.get["stranded"]
-            if progress.get["change"] * echoes <= tolerance / 2:
-                return scores.select("node", "incoming_weight", (score / total).alias("score"))
-    raise NotConvergedError(f"PageRank did not settle in {_MOST_JOBS * _STEPS_PER_JOB} steps")
+            return numbered.select("node", "incoming_weight", F.lit(0.0).alias("score"))
+        handovers = scratch.store(_handovers(numbered, links))
+        scores = _fixed_point(handovers, numbered.select("id"), size, damping, tolerance)
+    return numbered.join(scores, "id").select("node", "incoming_weight", "score")
 
 
 def family_influence(reviews: DataFrame) -> DataFrame:
     """Rank every family by how strongly authors move on to it from other families."""
-    families = reviews.select(F.col("parent_asin").alias("node")).distinct()
+    families = reviews.select(F.col("parent_asin").alias("node"))
     ranked = pagerank(families, family_moves(author_journeys(reviews)))
     return ranked.withColumnRenamed("node", "parent_asin")

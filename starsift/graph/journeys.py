@@ -1,10 +1,10 @@
-"""The order in which authors meet product families. It links families at a cost linear in rows."""
+"""The order in which authors meet product families, which links families at a linear cost."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.authors import signed
-from starsift.operators.windows import with_previous
+from starsift.operators.sliced_window import SLICE, SlicedWindow
 
 
 def author_journeys(reviews: DataFrame) -> DataFrame:
@@ -14,7 +14,8 @@ def author_journeys(reviews: DataFrame) -> DataFrame:
         .groupBy("user_id", "parent_asin")
         .agg(F.min("timestamp").alias("first_reviewed"))
     )
-    return with_previous(visits, ["user_id"], ["first_reviewed", "parent_asin"], "parent_asin")
+    in_time = SlicedWindow(["user_id"], ["first_reviewed", "parent_asin"])
+    return in_time.lag(in_time.slice(visits), "parent_asin", "previous").drop(SLICE)
 
 
 def family_moves(journeys: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from starsift.graph.journeys import author_journeys, family_moves
 from starsift.operators.joins import lookup
-from starsift.operators.windows import top_per_group, totals_before
+from starsift.operators.sliced_window import SlicedWindow
+from starsift.operators.windows import top_per_group
 
 # The popularity prior weighs as much as this many observed moves.
 _PRIOR_MOVES = 100
@@ -30,10 +31,10 @@ def _rankings(journeys: DataFrame) -> DataFrame:
     following = lookup(family_moves(journeys), popular, ["target"]).select(
         "source", "target", (F.col("score") + F.col("weight") - _MOVE_DISCOUNT).alias("score")
     )
-    lists = following.unionByName(popular, allowMissingColumns=True).withColumn(
-        "order", F.struct((-F.col("score")).alias("best_first"), "target")
-    )
-    return totals_before(lists, ["source"], "order", {"rank": F.lit(1)}).drop("order")
+    lists = following.unionByName(popular, allowMissingColumns=True)
+    best_first = SlicedWindow(["source"], ["negated_score", "target"])
+    sliced = best_first.slice(lists.withColumn("negated_score", -F.col("score")))
+    return best_first.totals_before(sliced, {"rank": F.lit(1)}).select(*lists.columns, "rank")
 
 
 def recommend_families(history: DataFrame, count: int = 10) -> DataFrame:

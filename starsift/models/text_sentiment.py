@@ -14,7 +14,7 @@ from starsift.operators.derive import with_sentiment
 _FEATURES = 2**17
 
 # A word, or a negation with the word that it turns around, so that "not bad" is one term.
-_TERM = r"(?:(?:not|never|no|\p{L}+n't) )?\p{L}++"
+_TERM = r"(?:not |never |no )?\p{L}++(?:'t \p{L}++)?"
 
 
 def _with_terms(reviews: DataFrame) -> DataFrame:

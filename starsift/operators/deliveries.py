@@ -2,20 +2,20 @@
 
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import MILLIS_PER_DAY
+from starsift.functions.fingerprints import fingerprint
 from starsift.operators import cleaning
 from starsift.operators.derive import derive_review_length
-from starsift.operators.joins import lookup
+from starsift.operators.joins import ROWS_PER_TASK
+from starsift.operators.sliced_window import SlicedWindow
 from starsift.operators.windows import first_per_group
 from starsift.schema import FEED_ORDER, REVIEW_KEY, REVIEW_SORT_KEY
 
 LATE_AFTER_MILLIS = 7 * MILLIS_PER_DAY
 
-ROUTES = ("on_time", "late", "invalid")
-
 Winner = Literal["first", "last"]
 
 
@@ -49,71 +49,25 @@ def winning_deliveries(deliveries: DataFrame, winner: Winner) -> DataFrame:
     return first_per_group(deliveries, REVIEW_SORT_KEY, [direction(name) for name in FEED_ORDER])
 
 
-def version_history(feed: DataFrame) -> DataFrame:
+def version_history(feed: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """One row per review and version of its rating, text and votes, with its validity period.
 
-    A review may be redelivered without limit, so its deliveries are compared within each batch
-    and hour of arrival, and only one row per such stretch is compared across them. Texts cross
-    the shuffle as digests.
+    A copy of a delivery changes nothing, so it needs no step of its own. Texts cross the shuffle
+    as fingerprints, and a review with more than ``rows_per_task`` deliveries is spread over tasks.
     """
     valid = derive_review_length(cleaning.fill_helpful_votes(cleaning.keep_valid_reviews(feed)))
-    deliveries = valid.select(
+    shown = ["rating", "helpful_vote", "review_length"]
+    content = F.struct(*shown, fingerprint("text").alias("text")).alias("content")
+
+    in_feed = SlicedWindow(REVIEW_SORT_KEY, FEED_ORDER, rows_per_task)
+    deliveries = in_feed.slice(valid.select(*REVIEW_KEY, *FEED_ORDER, content))
+    changes = in_feed.lag(deliveries, "content", "before").where("content IS DISTINCT FROM before")
+    numbered = in_feed.totals_before(changes, {"earlier_versions": F.lit(1)})
+    return in_feed.lead(numbered, "arrived_at", "valid_to").select(
         *REVIEW_KEY,
-        *FEED_ORDER,
-        F.floor(F.unix_seconds("arrived_at") / 3600).alias("hour"),
-        F.struct("rating", "helpful_vote", "review_length", F.sha2("text", 256).alias("digest")).alias(
-            "content"
-        ),
-    ).distinct()
-
-    stretch = [*REVIEW_SORT_KEY, "batch_no", "hour"]
-    inside = Window.partitionBy(*stretch).orderBy(*FEED_ORDER)
-    content = F.col("content")
-    changes = (
-        deliveries.withColumn("is_change", ~content.eqNullSafe(F.lag(content).over(inside)))
-        .where("is_change")
-        .withColumns(
-            {"step": F.row_number().over(inside), "next_change": F.lead("arrived_at").over(inside)}
-        )
-    )
-
-    step, continues = F.col("step"), F.col("continues")
-    across = Window.partitionBy(*REVIEW_SORT_KEY).orderBy("batch_no", "hour")
-    later = (
-        Window.partitionBy(*REVIEW_SORT_KEY)
-        .orderBy(F.desc("batch_no"), F.desc("hour"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    versions_so_far = F.sum(F.col("steps") - continues.cast("int")).over(across)
-    first_new_version = F.when(continues, F.col("second_change")).otherwise(F.col("first_change"))
-    stretches = (
-        changes.groupBy(*stretch)
-        .agg(
-            F.max(step).alias("steps"),
-            F.min_by(content, step).alias("opening"),
-            F.max_by(content, step).alias("closing"),
-            F.min("arrived_at").alias("first_change"),
-            F.min("next_change").alias("second_change"),
-        )
-        .withColumn("continues", F.col("opening").eqNullSafe(F.lag("closing").over(across)))
-        .select(
-            *stretch,
-            continues,
-            (versions_so_far - F.col("steps")).alias("offset"),
-            F.last(first_new_version, ignorenulls=True).over(later).alias("later_change"),
-        )
-    )
-    return (
-        lookup(changes, stretches, stretch)
-        .where((step > 1) | ~continues)
-        .select(
-            *REVIEW_KEY,
-            (F.col("offset") + step).cast("int").alias("version_no"),
-            "delivery_id",
-            "content.rating",
-            "content.helpful_vote",
-            "content.review_length",
-            F.col("arrived_at").alias("valid_from"),
-            F.coalesce("next_change", "later_change").alias("valid_to"),
-        )
+        (F.col("earlier_versions") + 1).cast("int").alias("version_no"),
+        "delivery_id",
+        *[f"content.{name}" for name in shown],
+        F.col("arrived_at").alias("valid_from"),
+        "valid_to",
     )

@@ -9,13 +9,13 @@ from starsift.functions.names import quoted
 from starsift.storage.scratch import materialize
 
 # The largest table, by its measured size in memory, that is copied to every executor.
-BROADCAST_BYTES = 64 * 2**20
+BROADCAST_BYTES = 128 * 2**20
 
 # A key with more rows than this is spread over several tasks.
-ROWS_PER_TASK = 2_000_000
+ROWS_PER_TASK = 500_000
 
-# Bounds the broadcast list of hot keys. Any key beyond it has under 1/10,000 of the rows.
-_MOST_SALTED_KEYS = 10_000
+# Bounds the list of hot keys. A key beyond it has under 1/10,000 of the rows and is not spread.
+_MOST_HOT_KEYS = 10_000
 
 # What a hash table spends on each row and on each cell, besides the bytes of strings.
 _ROW_OVERHEAD, _CELL_OVERHEAD = 32, 16
@@ -41,6 +41,17 @@ def measured_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(F.octet_length(F.concat_ws("", *strings)) + fixed)).first()[0] or 0
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: float) -> DataFrame:
+    """The largest of the keys that need several tasks, with their number of ``_tasks``."""
+    return (
+        rows.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("_tasks"))
+        .where(F.col("_tasks") > 1)
+        .orderBy(F.desc("_tasks"), *keys)
+        .limit(_MOST_HOT_KEYS)
+    )
+
+
 def salted_lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -59,21 +70,13 @@ def salted_lookup(
     if measured_bytes(table) <= broadcast_bytes:
         return lookup(rows, F.broadcast(table), keys)
 
-    hot_keys = F.broadcast(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("_tasks"))
-        .where(F.col("_tasks") > 1)
-        .orderBy(F.desc("_tasks"), *keys)
-        .limit(_MOST_SALTED_KEYS)
-    )
+    hot = F.broadcast(hot_keys(rows, keys, rows_per_task))
     tasks = F.coalesce("_tasks", F.lit(1))
     # Unlike a random number, the input partition is the same when a lost task is redone.
-    spread = lookup(rows.withColumn("_salt", F.spark_partition_id()), hot_keys, keys).withColumn(
-        "_salt", F.col("_salt") % tasks
-    )
-    repeated = lookup(table, hot_keys, keys).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), tasks - 1))
-    )
+    placed = rows.withColumn("_salt", F.spark_partition_id())
+    spread = lookup(placed, hot, keys).withColumn("_salt", F.col("_salt") % tasks)
+    every_salt = F.explode(F.sequence(F.lit(0), tasks - 1))
+    repeated = lookup(table, hot, keys).withColumn("_salt", every_salt)
     return lookup(spread.drop("_tasks"), repeated.drop("_tasks"), [*keys, "_salt"]).drop("_salt")
 
 

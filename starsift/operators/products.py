@@ -12,7 +12,8 @@ from starsift.functions.labels import NEGATIVE, NEUTRAL, POSITIVE
 from starsift.functions.numbers import rounded_mean, sample_variance, whole_quotient
 from starsift.operators.derive import with_image_count, with_sentiment
 from starsift.operators.joins import lookup
-from starsift.operators.windows import cumulative_counts, top_per_group, totals_before
+from starsift.operators.sliced_window import SLICE, SlicedWindow
+from starsift.operators.windows import cumulative_counts, top_per_group
 
 FAMILY = "parent_asin"
 
@@ -107,9 +108,12 @@ def rating_history(reviews: DataFrame) -> DataFrame:
 
 def with_prior_rating(reviews: DataFrame) -> DataFrame:
     """Add ``prior_count`` and ``prior_rating``: the family's strictly earlier reviews."""
-    amounts = {"prior_count": F.lit(1), "prior_rating": F.col("rating")}
-    return totals_before(reviews, [FAMILY], "timestamp", amounts).withColumn(
-        "prior_rating", F.try_divide("prior_rating", "prior_count")
+    in_time = SlicedWindow([FAMILY], ["timestamp"])
+    amounts = {"prior_count": F.lit(1), "prior_sum": F.col("rating")}
+    return (
+        in_time.totals_before(in_time.slice(reviews), amounts)
+        .withColumn("prior_rating", F.try_divide("prior_sum", "prior_count"))
+        .drop("prior_sum", SLICE)
     )
 
 
@@ -187,7 +191,7 @@ def confident_ranking(reviews: DataFrame, prior_reviews: int = 10) -> DataFrame:
     Ties share a rank. Ranks come from a histogram of ratings, so families are never sorted.
     """
     totals = reviews.groupBy(FAMILY).agg(*rating_totals())
-    overall = totals.agg(F.sum("rating_sum") / F.sum("review_count")).scalar()
+    overall = reviews.agg(F.avg("rating")).scalar()
     weighted = (F.col("rating_sum") + prior_reviews * overall) / (F.col("review_count") + prior_reviews)
     families = totals.select(FAMILY, "review_count", F.round(weighted, 6).alias("weighted_rating"))
     histogram = families.groupBy("weighted_rating").count()

@@ -1,16 +1,11 @@
-"""Ranks, running totals and neighbours, without ever sorting a whole group in one task.
+"""Top rows and exact ranks, without ever sorting a whole group in one task."""
 
-A plain window sends every row of a key to the same task. These operators cut each key's rows
-into ordered pieces, work inside the pieces, and pass only a total or an end row between them.
-"""
-
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import lookup
-from starsift.storage.scratch import materialize
 
 Ordering = Sequence[Column | str]
 
@@ -69,100 +64,3 @@ def cumulative_counts(
         .withColumn("count_below", F.col("count_below") + in_block - F.col(count))
         .drop("_block")
     )
-
-
-def _ordered_slices(rows: DataFrame, order: Sequence[str], slices: int | None) -> DataFrame:
-    """Number evenly filled ranges of ``order`` in ``_slice``; a long tie spans several.
-
-    The ranges come from a sample, so the rows are stored to fix them for every later reader.
-    """
-    ranges = [*order, "_origin"] if slices is None else [slices, *order, "_origin"]
-    spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*ranges)
-    return materialize(spread.withColumn("_slice", F.spark_partition_id()).drop("_origin"))
-
-
-def _carried_totals(
-    sliced: DataFrame, keys: Sequence[str], order: str, amounts: Sequence[str]
-) -> DataFrame:
-    """What a key brings into a slice from earlier ones; at most one key crosses each border.
-
-    ``_carried_*`` sums all its earlier rows, ``_tied_*`` those that equal the ``_border`` value.
-    """
-    piece = [*keys, "_slice"]
-    along_key = Window.partitionBy(*keys).orderBy("_slice")
-    along_tie = Window.partitionBy(*keys, "_border").orderBy("_slice")
-    crossings = (
-        sliced.groupBy(*piece)
-        .agg(F.max(order).alias("_border"))
-        .withColumn("_next", F.lead("_slice").over(along_key))
-        .where(F.col("_next").isNotNull())
-    )
-    at_border = F.col(order) == F.col("_border")
-    return (
-        lookup(sliced, F.broadcast(crossings), piece, "inner")
-        .groupBy(*piece, "_border", "_next")
-        .agg(
-            *[F.sum(name).alias(name) for name in amounts],
-            *[F.sum(F.when(at_border, F.col(name))).alias(f"_at_{name}") for name in amounts],
-        )
-        .select(
-            *keys,
-            "_border",
-            "_next",
-            *[F.sum(name).over(along_key).alias(f"_carried_{name}") for name in amounts],
-            *[F.sum(f"_at_{name}").over(along_tie).alias(f"_tied_{name}") for name in amounts],
-        )
-        .withColumnRenamed("_next", "_slice")
-    )
-
-
-def totals_before(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    amounts: Mapping[str, Column],
-    slices: int | None = None,
-) -> DataFrame:
-    """Add, for each amount, its sum over the key's rows with a strictly lower ``order``.
-
-    Work stays even however the rows are spread over keys and values. ``order`` must not be
-    null. ``slices`` defaults to the session's shuffle partitioning.
-    """
-    sliced = _ordered_slices(rows.withColumns(dict(amounts)), [*keys, order], slices)
-    carried = _carried_totals(sliced, keys, order, list(amounts))
-    up_to_row = Window.partitionBy(*keys, "_slice").orderBy(order)
-    ties = up_to_row.rangeBetween(Window.currentRow, Window.currentRow)
-
-    def total(name: str) -> Column:
-        tied = F.when(F.col(order) == F.col("_border"), F.col(f"_tied_{name}")).otherwise(0)
-        earlier_slices = F.coalesce(f"_carried_{name}", F.lit(0)) - tied
-        return (F.sum(name).over(up_to_row) - F.sum(name).over(ties) + earlier_slices).alias(name)
-
-    return lookup(sliced, F.broadcast(carried), [*keys, "_slice"]).select(
-        *rows.columns, *map(total, amounts)
-    )
-
-
-def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    slices: int | None = None,
-) -> DataFrame:
-    """Add ``previous``: the ``value`` of the key's row before this one, null for its first.
-
-    ``order`` must be unique within a key, and ``value`` must not be null.
-    """
-    sliced = _ordered_slices(rows, [*keys, *order], slices)
-    # One row per slice: its last, handed to the next slice.
-    handed_on = first_per_group(sliced, ["_slice"], [F.desc(name) for name in (*keys, *order)])
-    handed_on = handed_on.select(
-        *keys,
-        F.col(value).alias("previous"),
-        F.lead("_slice").over(Window.orderBy("_slice")).alias("_slice"),
-    )
-    in_slice = F.lag(value).over(Window.partitionBy(*keys, "_slice").orderBy(*order))
-    return lookup(sliced, F.broadcast(handed_on), [*keys, "_slice"]).select(
-        *rows.columns, F.coalesce(in_slice, "previous").alias("previous")
-    )

@@ -1,8 +1,8 @@
 """Cleaning the raw reviews, rule by rule and as a whole, and auditing their quality."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from starsift.functions.fingerprints import fingerprint
 from starsift.functions.labels import HIGH_RATING
 from starsift.operators import audits, cleaning, coercion
 from starsift.operators.columns import select_available
@@ -148,9 +148,8 @@ SELECT asin, user_id, "timestamp", rating, text, helpful_vote, reason, rows_remo
 
 def repeated_review_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews that survive cleaning in several versions, and so count more than once."""
-    reviews = read_clean(
-        spark, data_dir, *REVIEW_KEY, "rating", "helpful_vote", text=F.unhex(F.sha2("text", 256))
-    )
+    columns = [*REVIEW_KEY, "rating", "helpful_vote"]
+    reviews = read_clean(spark, data_dir, *columns, text=fingerprint("text"))
     return audits.repeated_review_keys(reviews)
 
 

@@ -76,7 +76,7 @@ class KeyedTable:
         an earlier one.
         """
         stored = union_by_name(self._layers()).where(condition)
-        return self._newest(lookup(stored, wanted, wanted.columns, "left_semi"))
+        return self._newest(lookup(stored, wanted.distinct(), wanted.columns, "left_semi"))
 
     def _layers(self) -> tuple[DataFrame, DataFrame]:
         """The last snapshot and the changes since, each row with its version."""

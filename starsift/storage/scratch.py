@@ -4,6 +4,7 @@ A written table cuts the lineage, survives the loss of any executor, lets later
 the columns they need, and tells the optimizer its true size.
 """
 
+import atexit
 import tempfile
 import uuid
 
@@ -21,7 +22,8 @@ _own_folders: set[str] = set()
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then gets a temporary folder, which lasts
+    as long as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -29,7 +31,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise StarsiftError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starsift-"))
+    temporary = tempfile.TemporaryDirectory(prefix="starsift-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 

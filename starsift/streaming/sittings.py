@@ -37,7 +37,7 @@ class AuthorSittings(FeedJob):
         self.reviews.merge(rows)
         for changes in self.reviews.changes_unseen_by(self.sittings):
             new_reviews = changes.where(F.col("replaced").isNull())
-            earlier = _live(self.sittings.read_matching(new_reviews.select("user_id").distinct()))
+            earlier = _live(self.sittings.read_matching(new_reviews.select("user_id")))
             self.sittings.commit(extend_sittings(earlier, new_reviews))
 
     def read(self) -> DataFrame:

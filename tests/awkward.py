@@ -23,6 +23,7 @@ TITLES = ["Fine", "", None, "null", ' say "hi", \\ ', "#1"]
 TEXTS = [
     *[None, "", "   ", "\t\n", "\u00a0", "😀é", "null", "true", '"', "ends in \\"],
     *[' "Quoted", with\r\nbreaks\nand a \\" ', "The LID is great<br />Große Tasse, 好"],
+    *["lone\rreturn", "\ufeffmarked", "line\u2028separator", "zero\0byte"],
     *["x" * length for length in (49, 50, 199, 200, 499, 500, 999, 1000)],
     *["The lid is great.", "The lid was awful!"] * 6,
 ]

@@ -8,8 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.operators import joins, windows
-from starsift.sources.tables import from_rows
-from tests.compare import assert_rows, executed_plan, rows
+from starsift.operators.deliveries import version_history
+from starsift.operators.sliced_window import SlicedWindow
+from starsift.queries.feed import REVIEW_VERSION_HISTORY_SQL
+from starsift.sources.tables import from_rows, read_feed
+from tests.compare import assert_matches_sql, assert_rows, executed_plan, rows
 
 
 @pytest.fixture
@@ -76,11 +79,12 @@ def test_the_top_of_a_group_is_cut_before_the_shuffle(spark):
     assert "Partial" in executed_plan(top).partition("WindowGroupLimit")[2]
 
 
-@pytest.mark.parametrize("slices", [1, 3, 25])
-def test_totals_before_equal_a_sum_over_all_earlier_rows(spark, slices):
+@pytest.mark.parametrize("rows_per_task", [10, 100, 100_000])
+def test_totals_before_equal_a_sum_over_all_earlier_rows(spark, rows_per_task):
     data = skewed_rows()
     table = from_rows(spark, data, SKEWED_COLUMNS).repartition(7)
-    totals = windows.totals_before(table, ["key"], "time", {"total": F.col("amount")}, slices)
+    window = SlicedWindow(["key"], ["time"], rows_per_task)
+    totals = window.totals_before(window.slice(table), {"total": F.col("amount")})
     expected = [
         (row, sum(amount for _, k, t, amount in data if k == key and t < time))
         for row, key, time, _ in data
@@ -89,20 +93,33 @@ def test_totals_before_equal_a_sum_over_all_earlier_rows(spark, slices):
 
 
 def test_totals_before_spread_rows_that_all_share_one_key_and_time(shuffling):
-    table = shuffling.range(0, 4000, numPartitions=20).withColumns({"key": F.lit(1), "time": F.lit(7)})
-    assert largest_share(windows.totals_before(table, ["key"], "time", {"total": F.lit(1)})) < 0.3
+    table = shuffling.range(0, 4000, numPartitions=20).selectExpr("id", "1 AS key", "7 AS time")
+    window = SlicedWindow(["key"], ["time"], rows_per_task=100)
+    assert largest_share(window.totals_before(window.slice(table), {"total": F.lit(1)})) < 0.3
 
 
-@pytest.mark.parametrize("slices", [1, 3, 25])
-def test_the_previous_value_crosses_slices_but_not_keys(spark, slices):
+@pytest.mark.parametrize("rows_per_task", [10, 100, 100_000])
+def test_neighbours_are_found_across_slices_but_not_across_keys(spark, rows_per_task):
     data = skewed_rows()
-    table = from_rows(spark, data, SKEWED_COLUMNS).repartition(7)
-    result = windows.with_previous(table, ["key"], ["time", "id"], "id", slices)
+    window = SlicedWindow(["key"], ["time", "id"], rows_per_task)
+    # The filter leaves some slices empty.
+    sliced = window.slice(from_rows(spark, data, SKEWED_COLUMNS)).where("time <> 7")
+    result = window.lead(window.lag(sliced, "id", "before"), "id", "after")
     expected = []
     for key in {key for _, key, _, _ in data}:
-        ids = [row for _, row in sorted((time, row) for row, k, time, _ in data if k == key)]
-        expected += zip(ids, [None, *ids], strict=False)
-    assert_rows(result.select("id", "previous"), expected)
+        ids = [row for _, row in sorted((t, row) for row, k, t, _ in data if k == key and t != 7)]
+        expected += zip(ids, [None, *ids], [*ids[1:], None], strict=False)
+    assert_rows(result.select("id", "before", "after"), expected)
+
+
+def test_without_hot_keys_a_chain_of_windows_is_one_shuffle(spark, awkward_data):
+    plan = executed_plan(version_history(read_feed(spark, awkward_data)))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_the_history_of_an_often_delivered_review_is_exact_in_slices(spark, awkward_data):
+    history = version_history(read_feed(spark, awkward_data), rows_per_task=8)
+    assert_matches_sql(history, REVIEW_VERSION_HISTORY_SQL, awkward_data)
 
 
 def test_cumulative_counts_carry_over_blocks(spark):
