@@ -21,6 +21,7 @@ from starsift.storage.scratch import materialize
 ORDINARY_FAMILIES = 1000
 
 _LEAST_SHARED = 2
+_CLASS_PAIR = ("class_a", "class_b")
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
@@ -40,38 +41,58 @@ def _ordinary_overlaps(members: DataFrame) -> DataFrame:
     )
 
 
-def _add_prolific(pairs: DataFrame, members: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
-    """Add the prolific ``members`` to the counts of ``pairs``, and the pairs that only they make."""
-    classes = materialize(members.groupBy("family").agg(set_fingerprint("user_id").alias("owner")))
-    accounts = materialize(
-        lookup(members, classes, ["family"]).select("owner", F.col("user_id").alias("element")).distinct()
-    )
+def _with_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    for side in ("a", "b"):
+        pairs = lookup(pairs, classes.toDF(side, f"class_{side}"), [side])
+    return pairs
 
-    def with_classes(rows: DataFrame) -> DataFrame:
-        for side in ("a", "b"):
-            rows = lookup(rows, classes.toDF(side, f"class_{side}"), [side])
-        return rows
 
-    class_pair = ["class_a", "class_b"]
-    met = with_classes(pairs).dropna().select(F.least(*class_pair), F.greatest(*class_pair))
-    wanted = candidate_pairs(accounts, _LEAST_SHARED).union(met).union(classes.select("owner", "owner"))
-    overlaps = common_elements(wanted.distinct(), accounts).groupBy("a", "b").agg(F.count("*").alias("shared"))
-    overlaps = materialize(_both_ways(overlaps).toDF(*class_pair, "prolific"))
+def _class_overlaps(pairs: DataFrame, members: DataFrame, classes: DataFrame) -> DataFrame:
+    """How many ``prolific`` accounts two classes share, wherever that can matter.
+
+    It can within a class, between classes that may share enough of them, and between classes
+    whose families already meet in ``pairs``.
+    """
+    accounts = lookup(members, classes, ["family"]).select("owner", "user_id").distinct()
+    accounts = materialize(accounts.toDF("owner", "element"))
+    met = _with_classes(pairs, classes).dropna()
+    wanted = (
+        classes.select("owner", "owner")
+        .toDF("a", "b")
+        .union(candidate_pairs(accounts, _LEAST_SHARED))
+        .union(met.select(F.least(*_CLASS_PAIR), F.greatest(*_CLASS_PAIR)))
+        .distinct()
+    )
+    overlaps = common_elements(wanted, accounts).groupBy("a", "b").agg(F.count("*").alias("shared"))
+    return materialize(_both_ways(overlaps).toDF(*_CLASS_PAIR, "prolific"))
+
 
+def _prolific_candidates(
+    classes: DataFrame, overlaps: DataFrame, sizes: DataFrame, count: int
+) -> DataFrame:
+    """The pairs ``a``, ``b`` that could enter a list through prolific accounts alone."""
+    sized = classes.join(sizes, "family")
     # One more than a list holds, because a family is not related to itself.
-    smallest = top_per_group(classes.join(sizes, "family"), ["owner"], ["size", "family"], count + 1)
+    smallest = top_per_group(sized, ["owner"], ["size", "family"], count + 1)
     offered = lookup(
         overlaps.where(F.col("prolific") >= _LEAST_SHARED),
         smallest.select(F.col("owner").alias("class_b"), F.col("family").alias("b")),
         ["class_b"],
         "inner",
     )
-    extra = lookup(classes.toDF("a", "class_a"), offered, ["class_a"], "inner").where("a <> b")
-    candidates = (
-        pairs.union(extra.select("a", "b", F.lit(0))).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
-    )
-    shared = F.col("shared") + F.coalesce("prolific", F.lit(0))
-    return lookup(with_classes(candidates), overlaps, class_pair).select("a", "b", shared.alias("shared"))
+    pairs = lookup(classes.toDF("a", "class_a"), offered, ["class_a"], "inner")
+    return pairs.where("a <> b").select("a", "b")
+
+
+def _add_prolific(pairs: DataFrame, members: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
+    """Add the prolific ``members`` to the counts of ``pairs``, and the pairs only they make."""
+    classes = materialize(members.groupBy("family").agg(set_fingerprint("user_id").alias("owner")))
+    overlaps = _class_overlaps(pairs, members, classes)
+    extra = _prolific_candidates(classes, overlaps, sizes, count).withColumn("shared", F.lit(0))
+    candidates = pairs.union(extra).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+    shared = (F.col("shared") + F.coalesce("prolific", F.lit(0))).alias("shared")
+    counted = lookup(_with_classes(candidates, classes), overlaps, _CLASS_PAIR)
+    return counted.select("a", "b", shared)
 
 
 def co_reviewed_families(

@@ -22,8 +22,8 @@ def _pairs_in_tiles(grouped: DataFrame, crowd: int) -> DataFrame:
     own_tile = F.pmod(F.xxhash64("owner"), tiles)
     every_tile = F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1))
     owner = F.col("owner")
-    left = grouped.select("group", owner.alias("a"), own_tile.alias("row"), every_tile.alias("column"))
-    right = grouped.select("group", owner.alias("b"), own_tile.alias("column"), every_tile.alias("row"))
+    left = grouped.select("group", owner, own_tile, every_tile).toDF("group", "a", "row", "column")
+    right = left.toDF("group", "b", "column", "row")
     return left.join(right, ["group", "row", "column"]).where("a < b").select("a", "b")
 
 
@@ -77,7 +77,8 @@ def candidate_pairs(members: DataFrame, shared: int, crowd: int = CROWD) -> Data
         grouped = (
             lookup(by_load.where(F.col("crowds") <= crowd), further, ["owner"], "inner")
             .where(F.col("further") > F.col("rarity"))
-            .select("owner", F.col("further").alias("rarity"), F.xxhash64("group", "further").alias("group"))
+            .withColumn("group", F.xxhash64("group", "further"))
+            .select("owner", F.col("further").alias("rarity"), "group")
         )
     return union_by_name(found).distinct()
 

@@ -24,7 +24,7 @@ def _suspects(verdicts: DataFrame, families: int) -> DataFrame:
     """The accounts that could have a link.
 
     Accounts with identical verdicts are ``twins``, all linked to each other. The lowest of them,
-    their ``owner``, stands for them in the search, so a farm of copies costs as much as one account.
+    their ``owner``, stands for them in the search, so a farm of copies costs what one account does.
     """
     accounts = (
         verdicts.groupBy("user_id")
@@ -77,4 +77,6 @@ def account_rings(reviews: DataFrame, families: int = 3, crowd: int = CROWD) ->
         .where(F.col("link_count") > 0)
     )
     sizes = accounts.groupBy("ring_id").agg(F.count("*").alias("ring_size"))
-    return lookup(accounts, sizes, ["ring_id"]).select("user_id", "ring_id", "ring_size", "link_count")
+    return lookup(accounts, sizes, ["ring_id"]).select(
+        "user_id", "ring_id", "ring_size", "link_count"
+    )

@@ -84,15 +84,19 @@ def train_helpfulness_model(reviews: DataFrame, path: str) -> None:
     examples = with_image_count(reviews).select(
         is_helpful().cast("double").alias("label"), F.array(*features).alias("values")
     )
-    prior = from_rows(spark, [(label, [0.0] * len(features)) for label in (0.0, 1.0)], examples.schema)
+    blank = [0.0] * len(features)
+    prior = from_rows(spark, [(0.0, blank), (1.0, blank)], examples.schema)
     with Scratch(spark) as scratch:
-        training = scratch.store(examples).union(prior).withColumn("_features", array_to_vector("values"))
+        training = scratch.store(examples).union(prior)
+        training = training.withColumn("_features", array_to_vector("values"))
         model = LogisticRegression(featuresCol="_features", regParam=1e-4, tol=1e-4).fit(training)
     model.write().overwrite().save(path)
 
 
 def predict_helpfulness(reviews: DataFrame, path: str) -> DataFrame:
     """Add ``probability``, the chance of a helpful vote, with the model saved at ``path``."""
-    examples = with_image_count(reviews).withColumn("_features", array_to_vector(F.array(*_features())))
+    features = array_to_vector(F.array(*_features()))
+    examples = with_image_count(reviews).withColumn("_features", features)
     predicted = LogisticRegressionModel.load(path).transform(examples)
-    return predicted.select(*reviews.columns, vector_to_array("probability")[1].alias("probability"))
+    probability = vector_to_array("probability")[1].alias("probability")
+    return predicted.select(*reviews.columns, probability)

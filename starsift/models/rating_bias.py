@@ -62,7 +62,8 @@ def _with_response(families: DataFrame, cells: DataFrame) -> DataFrame:
             F.sum(F.col("pull") * F.col("reviews")).alias("own_share"),
         )
     )
-    from_others = F.coalesce(F.col("returned") - F.col("own_share") * F.col("direction"), F.lit(0.0))
+    own_push = F.col("own_share") * F.col("direction")
+    from_others = F.coalesce(F.col("returned") - own_push, F.lit(0.0))
     response = F.col("diagonal") * F.col("direction") - from_others
     return families.join(returned, "parent_asin", "left").select(
         *families.columns, response.alias("response")
@@ -95,10 +96,13 @@ def bias_adjusted_ratings(
                 rating = (mean + F.col("offset")).alias("adjusted_rating")
                 return families.select("parent_asin", "review_count", rating)
 
-            turned = families.withColumn("direction", correction + energy / earlier_energy * direction)
+            momentum = energy / earlier_energy
+            turned = families.withColumn("direction", correction + momentum * direction)
             curvature = Observation()
             families = states.supersede(
-                _with_response(turned, cells).observe(curvature, F.sum(direction * response).alias("sum"))
+                _with_response(turned, cells).observe(
+                    curvature, F.sum(direction * response).alias("sum")
+                )
             )
             stride, earlier_energy = energy / curvature.get["sum"], energy
             families = families.withColumns(

@@ -27,7 +27,8 @@ def _rankings(journeys: DataFrame) -> DataFrame:
     """Families by ``rank`` from 0: after each ``source`` family, and overall under a null one."""
     audiences = journeys.groupBy(F.col("parent_asin").alias("target")).count()
     all_visits = audiences.agg(F.sum("count")).scalar()
-    popular = audiences.select("target", (_PRIOR_MOVES * F.col("count") / all_visits).alias("score"))
+    prior = _PRIOR_MOVES * F.col("count") / all_visits
+    popular = audiences.select("target", prior.alias("score"))
     following = lookup(family_moves(journeys), popular, ["target"]).select(
         "source", "target", (F.col("score") + F.col("weight") - _MOVE_DISCOUNT).alias("score")
     )

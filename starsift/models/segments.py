@@ -37,7 +37,10 @@ def author_segments(reviews: DataFrame, segments: int = 5) -> DataFrame:
         )
     )
     scales = authors.agg(
-        *[F.when(varies(value), F.array(F.avg(value), F.stddev_pop(value))) for value in _features()]
+        *[
+            F.when(varies(value), F.array(F.avg(value), F.stddev_pop(value)))
+            for value in _features()
+        ]
     ).first()
     if not any(scales):
         return authors.withColumn("segment", F.lit(0))

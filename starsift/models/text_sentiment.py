@@ -34,7 +34,9 @@ def train_sentiment_model(reviews: DataFrame, path: str) -> None:
         place = F.array_position(F.lit(list(sizes)), F.col("sentiment")).cast("int")
         weights = [sum(sizes.values()) / len(sizes) / size for size in sizes.values()]
         examples = _with_terms(labelled).select(
-            "_terms", (place - 1).alias("label"), F.element_at(F.lit(weights), place).alias("weight")
+            "_terms",
+            (place - 1).alias("label"),
+            F.element_at(F.lit(weights), place).alias("weight"),
         )
         stages = [
             HashingTF(inputCol="_terms", outputCol="_features", numFeatures=_FEATURES, binary=True),

@@ -92,7 +92,8 @@ def price_quartile_ratings(reviews: DataFrame, metadata: DataFrame) -> DataFrame
     price = F.col("price")
     priced = resolve_catalog(metadata, "category", "price").where((price > 0) & is_finite(price))
     histogram = priced.groupBy("category", "price").agg(F.count("*").alias("products"))
-    ranked = cumulative_counts(histogram, ["category"], price, "products", F.log(price) / _LOG_PRICE_BLOCK)
+    block = F.log(price) / _LOG_PRICE_BLOCK
+    ranked = cumulative_counts(histogram, ["category"], price, "products", block)
     reviewed = (
         priced.join(reviews.groupBy("asin").agg(*rating_totals()), "asin")
         .groupBy("category", "price")
@@ -116,10 +117,11 @@ def monthly_growth(reviews: DataFrame, metadata: DataFrame) -> DataFrame:
     """A gap-free monthly series per category, with growth on the same month a year before."""
     in_time = Window.partitionBy("category").orderBy("month")
     month, count, prior = F.col("month"), F.col("review_count"), F.col("prior_year_count")
+    with_gap = F.posexplode(F.sequence(month, "gap_end")).alias("offset", "month")
     series = (
         monthly_counts(reviews, metadata)
         .withColumn("gap_end", F.coalesce(F.lead(month).over(in_time) - 1, month))
-        .select("category", count, F.posexplode(F.sequence(month, "gap_end")).alias("offset", "month"))
+        .select("category", count, with_gap)
         .withColumn("review_count", F.when(F.col("offset") == 0, count).otherwise(0))
     )
     return series.withColumn("prior_year_count", F.lag(count, 12).over(in_time)).select(

@@ -92,7 +92,8 @@ def rating_history(reviews: DataFrame) -> DataFrame:
     periods = []
     for name, frame in {"trailing": so_far.rangeBetween(-11, 0), "cumulative": so_far}.items():
         count, total = F.sum("review_count").over(frame), F.sum("rating_sum").over(frame)
-        periods += [count.alias(f"{name}_count"), rounded_mean(total, count).alias(f"{name}_rating")]
+        periods.append(count.alias(f"{name}_count"))
+        periods.append(rounded_mean(total, count).alias(f"{name}_rating"))
     return (
         reviews.groupBy(FAMILY, month.alias("month"))
         .agg(*rating_totals())
@@ -122,7 +123,9 @@ def review_bursts(
 ) -> DataFrame:
     """Days with at least ``minimum`` reviews of a family and ``factor`` times its recent mean."""
     days_before = (
-        Window.partitionBy(FAMILY).orderBy(F.unix_date("review_day")).rangeBetween(-baseline_days, -1)
+        Window.partitionBy(FAMILY)
+        .orderBy(F.unix_date("review_day"))
+        .rangeBetween(-baseline_days, -1)
     )
     today, baseline = F.col("review_count"), F.col("baseline_count")
     return (
@@ -146,7 +149,9 @@ def verified_rating_gap(reviews: DataFrame) -> DataFrame:
     is_verified = F.col("verified_purchase").eqNullSafe(True)
     verified, other = F.when(is_verified, F.col("rating")), F.when(~is_verified, F.col("rating"))
     gap = F.avg(verified) - F.avg(other)
-    squared_error = sum(F.try_divide(sample_variance(kind), F.count(kind)) for kind in (verified, other))
+    squared_error = sum(
+        F.try_divide(sample_variance(kind), F.count(kind)) for kind in (verified, other)
+    )
     return (
         reviews.groupBy(FAMILY)
         .agg(
@@ -192,7 +197,8 @@ def confident_ranking(reviews: DataFrame, prior_reviews: int = 10) -> DataFrame:
     """
     totals = reviews.groupBy(FAMILY).agg(*rating_totals())
     overall = reviews.agg(F.avg("rating")).scalar()
-    weighted = (F.col("rating_sum") + prior_reviews * overall) / (F.col("review_count") + prior_reviews)
+    stars = F.col("rating_sum") + prior_reviews * overall
+    weighted = stars / (F.col("review_count") + prior_reviews)
     families = totals.select(FAMILY, "review_count", F.round(weighted, 6).alias("weighted_rating"))
     histogram = families.groupBy("weighted_rating").count()
     best_first = -F.col("weighted_rating")
@@ -209,7 +215,10 @@ def review_concentration(reviews: DataFrame) -> DataFrame:
     arithmetic. So only the distinct counts are ever put in order.
     """
     histogram = (
-        reviews.groupBy("asin").agg(F.count("*").alias("reviews_each")).groupBy("reviews_each").count()
+        reviews.groupBy("asin")
+        .agg(F.count("*").alias("reviews_each"))
+        .groupBy("reviews_each")
+        .count()
     )
     runs = cumulative_counts(histogram, [], -F.col("reviews_each"), "count")
     before, variants = F.col("count_below"), F.col("count_total")
@@ -222,13 +231,13 @@ def review_concentration(reviews: DataFrame) -> DataFrame:
         return whole_quotient(percentile * variants, F.lit(100))
 
     percentile = F.col("product_percentile")
-    inside = F.least(last, last_place_in(percentile)) - F.greatest(before, last_place_in(percentile - 1))
+    spanned = F.sequence(percentile_of(before + 1), percentile_of(last))
+    start = F.greatest(before, last_place_in(percentile - 1))
+    inside = F.least(last, last_place_in(percentile)) - start
     so_far = Window.orderBy(percentile)
     everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        runs.withColumn(
-            "product_percentile", F.explode(F.sequence(percentile_of(before + 1), percentile_of(last)))
-        )
+        runs.withColumn("product_percentile", F.explode(spanned))
         .where(inside > 0)
         .groupBy(percentile)
         .agg(

@@ -7,7 +7,9 @@ from starsift.functions.dates import MILLIS_PER_MINUTE
 
 GAP_MILLIS = 30 * MILLIS_PER_MINUTE
 
-SITTING_COLUMNS = "user_id string, first_timestamp bigint, last_timestamp bigint, review_count bigint"
+SITTING_COLUMNS = (
+    "user_id string, first_timestamp bigint, last_timestamp bigint, review_count bigint"
+)
 
 
 def extend_sittings(sittings: DataFrame, new_reviews: DataFrame) -> DataFrame:

@@ -54,13 +54,15 @@ def sentiment_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 SENTIMENT_TERMS_SQL = rf"""
 WITH {CLEAN}, used AS (
     SELECT sentiment,
-           unnest(list_distinct(regexp_extract_all(replace(lower(text), '<br />', ' '), '\pL+'))) AS word
+           unnest(list_distinct(regexp_extract_all(replace(lower(text), '<br />', ' '), '\pL+')))
+               AS word
     FROM clean WHERE sentiment <> 'Neutral'
 )
 SELECT word, count(*) FILTER (sentiment = 'Positive') AS positive_reviews,
        count(*) FILTER (sentiment = 'Negative') AS negative_reviews,
        ((negative_reviews + 1) / (SELECT count(*) + 2 FROM clean WHERE sentiment = 'Negative'))
-           / ((positive_reviews + 1) / (SELECT count(*) + 2 FROM clean WHERE sentiment = 'Positive'))
+           / ((positive_reviews + 1)
+              / (SELECT count(*) + 2 FROM clean WHERE sentiment = 'Positive'))
            AS complaint_ratio
 FROM used GROUP BY word HAVING count(*) >= 5
 """

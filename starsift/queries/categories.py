@@ -9,7 +9,8 @@ from starsift.sources.tables import read_clean, read_metadata
 
 def metadata_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which products lack metadata, have conflicting rows, or have no reviews."""
-    return catalog.coverage_audit(read_clean(spark, data_dir, "asin"), read_metadata(spark, data_dir))
+    reviews = read_clean(spark, data_dir, "asin")
+    return catalog.coverage_audit(reviews, read_metadata(spark, data_dir))
 
 
 METADATA_COVERAGE_AUDIT_SQL = f"""
@@ -99,7 +100,8 @@ WITH {ENRICHED}, counts AS (
     SELECT category, month_start, sum(n)::BIGINT AS review_count
     FROM (FROM counts UNION ALL FROM calendar) GROUP BY ALL
 )
-SELECT *, lag(review_count, 12) OVER (PARTITION BY category ORDER BY month_start) AS prior_year_count,
+SELECT *,
+       lag(review_count, 12) OVER (PARTITION BY category ORDER BY month_start) AS prior_year_count,
        (review_count - prior_year_count) / nullif(prior_year_count, 0) AS growth
 FROM series
 """

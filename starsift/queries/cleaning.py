@@ -21,7 +21,8 @@ FLAT_CLEAN_COLUMNS = (*FLAT_COLUMNS, "review_length", *TIME_COLUMNS)
 FLAT_CLEAN_COLUMN_LIST = ", ".join(f'"{name}"' for name in FLAT_CLEAN_COLUMNS)
 
 _FLAT_RAW = ", ".join(
-    "len(images)::INT AS image_count" if name == "images" else f'"{name}"' for name in REVIEW_COLUMNS
+    "len(images)::INT AS image_count" if name == "images" else f'"{name}"'
+    for name in REVIEW_COLUMNS
 )
 
 # The columns of an extract of reviews, as far as the table has them.
@@ -168,7 +169,13 @@ def coerce_untyped_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     unreadable = typed.agg(*coercion.unreadable_counts()).first().asDict()
     write_report(spark, fresh_output(spark, "coerce").report("unreadable_values"), unreadable)
     return typed.select(
-        "row_id", "rating", "helpful_vote", *TIME_COLUMNS, "customer_type", "review_length", "bad_values"
+        "row_id",
+        "rating",
+        "helpful_vote",
+        *TIME_COLUMNS,
+        "customer_type",
+        "review_length",
+        "bad_values",
     )
 
 
@@ -180,7 +187,8 @@ WITH trimmed AS (
 ), typed AS (
     SELECT *,
            CASE WHEN stars SIMILAR TO '-?\d+(\.\d+)?' THEN try_cast(stars AS DOUBLE) END AS rating,
-           CASE WHEN votes SIMILAR TO '-?\d+(\.\d+)?' THEN try_cast(votes AS DOUBLE) END AS helpful_vote,
+           CASE WHEN votes SIMILAR TO '-?\d+(\.\d+)?' THEN try_cast(votes AS DOUBLE) END
+               AS helpful_vote,
            CASE WHEN written SIMILAR TO '-?\d+'
                 THEN try(make_timestamp(try_cast(written AS BIGINT) // 1000 * 1000000))
                 WHEN written SIMILAR TO '\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d|T\d\d:\d\d:\d\dZ)?'
@@ -193,7 +201,8 @@ SELECT row_id, rating, helpful_vote, review_date, year(review_date)::INT AS revi
        if(lower(verified_purchase) = 'true', 'Verified Purchase', 'Non-Verified Purchase')
            AS customer_type,
        coalesce(length(text), 0)::INT AS review_length,
-       (stars IS NOT NULL AND rating IS NULL)::INT + (votes IS NOT NULL AND helpful_vote IS NULL)::INT
+       (stars IS NOT NULL AND rating IS NULL)::INT
+           + (votes IS NOT NULL AND helpful_vote IS NULL)::INT
            + (written IS NOT NULL AND review_date IS NULL)::INT AS bad_values
 FROM typed
 """
@@ -201,7 +210,9 @@ FROM typed
 
 def label_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean review with its sentiment, customer type and length category."""
-    reviews = read_clean(spark, data_dir, *REVIEW_KEY, "rating", "verified_purchase", "review_length")
+    reviews = read_clean(
+        spark, data_dir, *REVIEW_KEY, "rating", "verified_purchase", "review_length"
+    )
     return with_labels(reviews).select(
         *REVIEW_KEY,
         "rating",

@@ -48,7 +48,9 @@ def upsert_review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     table.start_from(read_raw_reviews(spark, data_dir))
     for deliveries in split_in_runs(read_feed(spark, data_dir), _RUNS):
         table.merge(deliveries)
-    return table.read().select(*REVIEW_KEY, "rating", "helpful_vote", "review_length", "delivery_id")
+    return table.read().select(
+        *REVIEW_KEY, "rating", "helpful_vote", "review_length", "delivery_id"
+    )
 
 
 UPSERT_REVIEW_FEED_SQL = f"""
@@ -81,7 +83,8 @@ FROM ({UPSERT_REVIEW_FEED_SQL}) GROUP BY asin
 
 def review_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store how each delivered review's rating, text and votes changed, and return the history."""
-    return write_table(version_history(read_feed(spark, data_dir)), scratch_folder(spark, "history"))
+    history = version_history(read_feed(spark, data_dir))
+    return write_table(history, scratch_folder(spark, "history"))
 
 
 REVIEW_VERSION_HISTORY_SQL = f"""
@@ -95,5 +98,7 @@ SELECT asin, user_id, "timestamp", (row_number() OVER review)::INT AS version_no
        rating, helpful_vote, review_length, make_timestamp(epoch_us(arrived_at)) AS valid_from,
        make_timestamp(lead(epoch_us(arrived_at)) OVER review) AS valid_to
 FROM changes
-WINDOW review AS (PARTITION BY asin, user_id, "timestamp" ORDER BY batch_no, arrived_at, delivery_id)
+WINDOW review AS (
+    PARTITION BY asin, user_id, "timestamp" ORDER BY batch_no, arrived_at, delivery_id
+)
 """

@@ -23,7 +23,9 @@ from starsift.storage.scratch import materialize
 
 _SCALAR_COLUMNS = tuple(name for name in REVIEW_COLUMNS if name != "images")
 
-_JSON_OBJECT = "CASE WHEN json_valid(line) THEN if(json_type(line) = 'OBJECT', line::JSON, NULL) END"
+_JSON_OBJECT = (
+    "CASE WHEN json_valid(line) THEN if(json_type(line) = 'OBJECT', line::JSON, NULL) END"
+)
 
 _JUDGED_LINES = rf"""objects AS (
     SELECT *, {_JSON_OBJECT} AS doc FROM review_lines
@@ -37,7 +39,8 @@ _JUDGED_LINES = rf"""objects AS (
                  || json_type(doc, '$.images[*].url') || json_type(doc, '$.images[*].kind')])
           OR list_bool_or([kind NOT IN ('NULL', 'BIGINT', 'UBIGINT')
                  FOR kind IN json_type(doc, ['$.timestamp', '$.helpful_vote'])])
-          OR list_bool_or([kind NOT IN ('NULL', 'OBJECT') FOR kind IN json_type(doc, '$.images[*]')])
+          OR list_bool_or([kind NOT IN ('NULL', 'OBJECT')
+                           FOR kind IN json_type(doc, '$.images[*]')])
           OR json_type(doc, '$.rating') NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
           OR json_type(doc, '$.images') NOT IN ('NULL', 'ARRAY')
           OR json_type(doc, '$.verified_purchase') NOT IN ('NULL', 'BOOLEAN') THEN 'mistyped'
@@ -46,7 +49,8 @@ _JUDGED_LINES = rf"""objects AS (
         ELSE 'good' END AS status,
         unnest(json_transform(doc, '{{
             "asin": "VARCHAR", "parent_asin": "VARCHAR", "user_id": "VARCHAR", "rating": "DOUBLE",
-            "title": "VARCHAR", "text": "VARCHAR", "images": [{{"url": "VARCHAR", "kind": "VARCHAR"}}],
+            "title": "VARCHAR", "text": "VARCHAR",
+            "images": [{{"url": "VARCHAR", "kind": "VARCHAR"}}],
             "timestamp": "BIGINT", "helpful_vote": "BIGINT", "verified_purchase": "BOOLEAN"
         }}'))
     FROM objects
@@ -104,7 +108,8 @@ def review_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _LINE_COUNTS = ", ".join(
-    f"count(*) FILTER (status = '{status}') AS {status}_lines" for status in json_lines.LINE_STATUSES
+    f"count(*) FILTER (status = '{status}') AS {status}_lines"
+    for status in json_lines.LINE_STATUSES
 )
 
 REVIEW_FILE_AUDIT_SQL = f"""
@@ -176,9 +181,12 @@ def analysis_from_csv_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ANALYSIS_FROM_CSV_FALLBACK_SQL = rf"""
 WITH {_FITTING_RECORDS}, typed AS (
-    SELECT CASE WHEN cell['year'] SIMILAR TO '-?\d+' THEN try_cast(cell['year'] AS INT) END AS "year",
-           CASE WHEN cell['month'] SIMILAR TO '-?\d+' THEN try_cast(cell['month'] AS INT) END AS "month",
-           if(lower(cell['verified_purchase']) = 'true', 'Verified Purchase', 'Non-Verified Purchase')
+    SELECT CASE WHEN cell['year'] SIMILAR TO '-?\d+'
+                THEN try_cast(cell['year'] AS INT) END AS "year",
+           CASE WHEN cell['month'] SIMILAR TO '-?\d+'
+                THEN try_cast(cell['month'] AS INT) END AS "month",
+           if(lower(cell['verified_purchase']) = 'true',
+              'Verified Purchase', 'Non-Verified Purchase')
                AS customer_type,
            {_sql_decimal("stars")} AS rating, {_sql_decimal("cell['helpful_vote']")} AS votes,
            CASE WHEN 'review_length' IN header THEN {_sql_decimal("cell['review_length']")}
@@ -216,7 +224,8 @@ WITH chosen AS (
     SELECT folder, file_name, map(header, list_resize(cells, len(header))) AS cell
     FROM split JOIN headers USING (folder) WHERE line_no > 1 AND len(cells) = len(header)
 )
-SELECT folder, file_name, doc ->> 'asin' AS asin, doc ->> 'title' AS title, doc ->> 'brand' AS brand,
+SELECT folder, file_name, doc ->> 'asin' AS asin, doc ->> 'title' AS title,
+       doc ->> 'brand' AS brand,
        doc ->> 'category' AS category,
        CASE WHEN json_type(doc, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
             THEN try_cast(doc ->> 'price' AS DOUBLE) END AS price
@@ -242,7 +251,8 @@ def export_clean_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXPORT_CLEAN_JSON_LINES_SQL = f"""
 WITH {CLEAN}
-SELECT asin, parent_asin, user_id, rating, title, text, "timestamp", helpful_vote, verified_purchase,
+SELECT asin, parent_asin, user_id, rating, title, text, "timestamp", helpful_vote,
+       verified_purchase,
        review_date,
        if(image_count = 0, '', array_to_string(
            [concat(image.url, ' ', image.kind) FOR image IN images], '|')) AS image_list

@@ -12,7 +12,8 @@ from starsift.sources.tables import read_clean
 
 def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of a product page, for every family."""
-    columns = [FAMILY, "asin", "user_id", "rating", "verified_purchase", "review_length", "review_date"]
+    measures = ["rating", "verified_purchase", "review_length", "review_date"]
+    columns = [FAMILY, "asin", "user_id", *measures]
     reviews = read_clean(spark, data_dir, *columns, image_count=F.array_size("images"))
     return products.scorecard(reviews)
 
@@ -60,8 +61,10 @@ PRODUCT_RATING_HISTORY_SQL = f"""
 WITH {CLEAN}, dated AS (SELECT *, date_trunc('month', review_day)::DATE AS month_start FROM clean)
 SELECT DISTINCT parent_asin, month_start,
        count(*) OVER own AS review_count, {sql_mean("rating", "OVER own")} AS average_rating,
-       count(*) OVER recent AS trailing_count, {sql_mean("rating", "OVER recent")} AS trailing_rating,
-       count(*) OVER ever AS cumulative_count, {sql_mean("rating", "OVER ever")} AS cumulative_rating
+       count(*) OVER recent AS trailing_count,
+       {sql_mean("rating", "OVER recent")} AS trailing_rating,
+       count(*) OVER ever AS cumulative_count,
+       {sql_mean("rating", "OVER ever")} AS cumulative_rating
 FROM dated
 WINDOW own AS (PARTITION BY parent_asin, month_start),
        ever AS (PARTITION BY parent_asin ORDER BY month_start),

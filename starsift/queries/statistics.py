@@ -18,7 +18,8 @@ VOTE_RANGE = f"""{MEAN_VOTES},
 LENGTH_RANGE = f"""{MEAN_LENGTH},
     min(review_length) AS minimum_review_length, max(review_length) AS maximum_review_length"""
 LENGTH_CORRELATION = (
-    f"round({sql_correlation('review_length', 'helpful_vote')}, 4) AS length_helpfulness_correlation"
+    f"round({sql_correlation('review_length', 'helpful_vote')}, 4) "
+    "AS length_helpfulness_correlation"
 )
 
 MOST_HELPFUL = """most_helpful AS (

@@ -28,16 +28,20 @@ def stream_ingest_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "review_lines")
     job = LandingIngest(spark, scratch_folder(spark, "stream_ingest"))
     landing = filesystem.join(job.folder, "landing")
+    wave_of_file = F.pmod(F.xxhash64("file_name"), F.lit(_WAVES))
     for wave in range(_WAVES):
-        land_json_lines(lines.where(F.pmod(F.xxhash64("file_name"), F.lit(_WAVES)) == wave), landing)
+        land_json_lines(lines.where(wave_of_file == wave), landing)
         job.catch_up(landing)
     identity = ["asin", "parent_asin", "user_id", "timestamp"]
-    return job.read().select(*identity, "rating", "helpful_vote", "verified_purchase", "review_length")
+    return job.read().select(
+        *identity, "rating", "helpful_vote", "verified_purchase", "review_length"
+    )
 
 
 STREAM_INGEST_REVIEW_FILES_SQL = f"""
 WITH {LANDED_CLEAN}
-SELECT asin, parent_asin, user_id, "timestamp", rating, helpful_vote, verified_purchase, review_length
+SELECT asin, parent_asin, user_id, "timestamp", rating, helpful_vote, verified_purchase,
+       review_length
 FROM clean
 """
 
@@ -62,7 +66,8 @@ FROM firsts GROUP BY ALL
 
 def stream_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries and low ratings per category in a seven-day window that slides by the day."""
-    job = CategoryTrend(spark, scratch_folder(spark, "category_trend"), read_metadata(spark, data_dir))
+    metadata = read_metadata(spark, data_dir)
+    job = CategoryTrend(spark, scratch_folder(spark, "category_trend"), metadata)
     return replay(read_feed(spark, data_dir), job)
 
 
@@ -126,9 +131,11 @@ WITH reviews AS (
     SELECT DISTINCT user_id, asin, "timestamp" AS written
     FROM review_feed WHERE {IS_VALID} AND {_IS_ON_TIME} AND user_id IS NOT NULL
 ), gaps AS (
-    SELECT *, written - lag(written) OVER (PARTITION BY user_id ORDER BY written) AS gap FROM reviews
+    SELECT *, written - lag(written) OVER (PARTITION BY user_id ORDER BY written) AS gap
+    FROM reviews
 ), numbered AS (
-    SELECT *, count(*) FILTER (gap > 1800000) OVER (PARTITION BY user_id ORDER BY written) AS sitting
+    SELECT *,
+           count(*) FILTER (gap > 1800000) OVER (PARTITION BY user_id ORDER BY written) AS sitting
     FROM gaps
 )
 SELECT user_id, min(written) AS first_timestamp, max(written) AS last_timestamp,

@@ -18,7 +18,9 @@ def table_path(data_dir: str, name: str) -> str:
     return filesystem.join(data_dir, f"{name}.parquet")
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_parquet(
+    spark: SparkSession, path: str, schema: StructType | str | None = None
+) -> DataFrame:
     """A Parquet file or folder, with a clear error if it is not there."""
     if not filesystem.exists(spark, path):
         raise MissingInputError(f"There is no table at {path}")
@@ -63,4 +65,5 @@ def from_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructType
     """A few in-memory rows as a table. Arrow hands them over without starting Python workers."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pyarrow.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    table = pyarrow.Table.from_pylist(records, to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)

@@ -49,13 +49,18 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return any(exists(spark, join(folder, marker)) for marker in (SUCCESS_MARKER, _STREAM_LOG))
 
 
-def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
-    """The entries that Spark would read, by name. A file lists itself, a missing path nothing."""
+def list_folder(spark: SparkSession, folder: str, extension: str = "") -> list[Entry]:
+    """The entries that Spark would read, by name. A file lists itself, a missing path nothing.
+
+    With an ``extension``, in any case, the other files of a large table never reach Python.
+    """
     filesystem, location = locate(spark, folder)
     if not filesystem.exists(location):
         return []
+    any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
+    wanted = spark._jvm.org.apache.hadoop.fs.GlobFilter(f"*{any_case}")
     entries = []
-    for status in filesystem.listStatus(location):
+    for status in filesystem.listStatus(location, wanted):
         path = status.getPath().toString()
         name = path.rpartition("/")[2]
         if not name.startswith(("_", ".")):

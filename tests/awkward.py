@@ -60,6 +60,7 @@ def _raw_reviews() -> list[dict]:
     first, second = {"url": "1.jpg", "kind": "photo"}, {"url": "2.jpg", "kind": "photo"}
     near_copies = [
         *[review(helpful_vote=votes) for votes in (None, 0)],
+        *[review(timestamp=millis(day)) for day in ("1582-10-10", "2300-01-01")],
         *[review(images=images) for images in (None, [first, second], [second, first])],
         *[review(title=title, user_id=author) for title, author in ((None, "x"), ("x", None))],
     ]

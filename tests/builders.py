@@ -20,7 +20,8 @@ DAY = 24 * 60 * MINUTE
 
 def millis(time: str) -> int:
     """The epoch milliseconds of an ISO time in UTC."""
-    return int(datetime.datetime.fromisoformat(time).replace(tzinfo=datetime.UTC).timestamp() * 1000)
+    moment = datetime.datetime.fromisoformat(time).replace(tzinfo=datetime.UTC)
+    return int(moment.timestamp() * 1000)
 
 
 FEED_START = millis("2025-01-01")

@@ -48,6 +48,14 @@ def test_a_rerun_replaces_the_table_and_other_columns_stay_intact(spark, tmp_pat
     assert rows(stored, "asin", "images", "`shop.name`") == [("A", images, "x")]
 
 
+@pytest.mark.parametrize("by_year", [False, True])
+def test_cleaning_may_leave_an_empty_table(spark, tmp_path, by_year):
+    layout = OutputLayout(tmp_path)
+    report = clean_and_store(raw(spark, review(rating=0.0)), layout, by_year)
+    assert (report.input_rows, report.rows_written) == (1, 0)
+    assert rows(read_clean_table(spark, layout.clean_reviews), "review_year") == []
+
+
 def test_all_missing_columns_are_named_at_once(spark, tmp_path):
     with pytest.raises(MissingColumnsError, match="rating, timestamp"):
         clean_and_store(raw(spark, review()).drop("rating", "timestamp"), OutputLayout(tmp_path))
@@ -96,7 +104,8 @@ def test_roles_take_the_first_alias_whatever_its_case(spark):
     table = spark.range(1).select("id", "id", "id").toDF("product", " ASIN ", "Count")
     aliases = {"id": ("asin", "product"), "reviews": ("review_count", "count"), "x": ("absent",)}
     assert columns.resolve_roles(table, aliases) == {"id": " ASIN ", "reviews": "Count"}
-    assert columns.select_available(table, ["Count", "x", "product"]).columns == ["Count", "product"]
+    selected = columns.select_available(table, ["Count", "x", "product"])
+    assert selected.columns == ["Count", "product"]
 
 
 def test_the_profile_counts_only_true_nulls(spark):
@@ -104,7 +113,11 @@ def test_the_profile_counts_only_true_nulls(spark):
     table = from_rows(spark, values, "rating double, text string, tags array<string>")
     assert_rows(
         audits.profile(table),
-        [("rating", 1, "double", 3, 2), ("text", 2, "string", 3, 1), ("tags", 3, "array<string>", 3, 1)],
+        [
+            ("rating", 1, "double", 3, 2),
+            ("text", 2, "string", 3, 1),
+            ("tags", 3, "array<string>", 3, 1),
+        ],
     )
 
 
@@ -115,7 +128,9 @@ def test_the_partition_profile_counts_each_partition(spark):
 
 def test_the_layout_audit_covers_every_stored_review(spark, small_data, small_clean):
     audit = stored_layout_audit(spark, small_data)
-    assert_same_rows(audit.select("review_year", "row_count"), small_clean.groupBy("review_year").count())
+    assert_same_rows(
+        audit.select("review_year", "row_count"), small_clean.groupBy("review_year").count()
+    )
     for _, row_count, file_count, largest_file_rows, total_bytes in rows(audit):
         assert 0 < largest_file_rows <= row_count <= largest_file_rows * file_count
         assert total_bytes > 0

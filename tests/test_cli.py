@@ -49,11 +49,14 @@ def test_clean_backfill_and_ask(starsift, spark, tmp_path, capsys):
 def test_streamed_reviews_can_be_asked_about(starsift, spark, tmp_path):
     write_lines(tmp_path / "in/a.jsonl", json_line(), json_line())
     assert starsift("ingest", tmp_path / "in", tmp_path / "out") == 0
-    assert starsift("sql", tmp_path / "out", "SELECT asin FROM reviews", "--output", tmp_path / "a") == 0
+    command = ["sql", tmp_path / "out", "SELECT asin FROM reviews"]
+    assert starsift(*command, "--output", tmp_path / "a") == 0
     assert rows(spark.read.parquet(str(tmp_path / "a"))) == [("A",)]
 
 
-@pytest.mark.parametrize("command", [("merge", "product-performance"), ("follow", "daily-sentiment")])
+@pytest.mark.parametrize(
+    "command", [("merge", "product-performance"), ("follow", "daily-sentiment")]
+)
 def test_deliveries_update_a_table(starsift, spark, tmp_path, capsys, command):
     feed(spark, delivery(1, rating=4.25)).write.parquet(str(tmp_path / "in"))
     assert starsift(*command, tmp_path / "in", tmp_path / "out") == 0

@@ -41,7 +41,9 @@ def test_components_follow_a_long_shuffled_chain_and_a_hub(spark):
 def test_influence_is_the_fixed_point_of_pagerank(spark):
     draw = random.Random(2)
     common = [f"F{number}" for number in range(25)]
-    visits = [[*draw.sample(common, draw.randint(1, 3)), "hub"][: draw.randint(1, 4)] for _ in range(90)]
+    visits = [
+        [*draw.sample(common, draw.randint(1, 3)), "hub"][: draw.randint(1, 4)] for _ in range(90)
+    ]
     visits += [["F1", "trap a", "trap b"], ["trap b", "trap a"], ["unlinked"]]
 
     families = sorted({family for visit in visits for family in visit})
@@ -76,7 +78,9 @@ def test_planted_markets_are_found_despite_a_shared_best_seller(spark):
 
 
 @pytest.mark.parametrize("ordinary_families", [1, 4])
-def test_prolific_accounts_count_exactly_toward_related_families(spark, tmp_path, ordinary_families):
+def test_prolific_accounts_count_exactly_toward_related_families(
+    spark, tmp_path, ordinary_families
+):
     draw = random.Random(4)
     families = [f"F{number:02d}" for number in range(40)]
     sizes = [40, 35, 30, 8, 6] + [draw.randint(1, 4) for _ in range(80)]
@@ -103,9 +107,12 @@ def test_rings_are_exact_however_crowds_are_split(spark, tmp_path, crowd):
         for family in reviewed
     ]
     # These two meet three times, but on one family only.
-    reviews += [review(user_id=account, rating=stars) for account in "vw" for stars in (1.0, 2.0, 3.0)]
+    reviews += [
+        review(user_id=account, rating=stars) for account in "vw" for stars in (1.0, 2.0, 3.0)
+    ]
     data = write_raw_reviews(tmp_path, reviews)
-    assert_matches_sql(account_rings(read_valid(spark, data), crowd=crowd), REVIEWER_RINGS_SQL, data)
+    rings = account_rings(read_valid(spark, data), crowd=crowd)
+    assert_matches_sql(rings, REVIEWER_RINGS_SQL, data)
 
 
 def test_elements_that_everyone_has_start_no_pairs(spark):

@@ -48,7 +48,8 @@ def test_adjusted_ratings_equal_the_ridge_solution(spark, request, data):
     system = design.T @ design + 5 * numpy.eye(design.shape[1])
     offsets = numpy.linalg.solve(system, design.T @ (reviews.rating - mean))
 
-    adjusted = dict(rows(models.bias_adjusted_ratings(spark, folder), "parent_asin", "adjusted_rating"))
+    result = models.bias_adjusted_ratings(spark, folder)
+    adjusted = dict(rows(result, "parent_asin", "adjusted_rating"))
     assert adjusted == pytest.approx(dict(zip(families, mean + offsets, strict=False)), abs=0.0005)
 
 
@@ -66,7 +67,9 @@ def test_the_sentiment_model_reads_negations_and_the_end_of_a_long_text(spark, t
 
     unseen = [review(asin=text, text="? " * 20_000 + text, title=None) for text in opinions]
     predicted = text_sentiment.predict_sentiment(clean(spark, *unseen), str(tmp_path / "model"))
-    expected = [(text, "Positive" if stars == 5 else "Negative") for text, stars in opinions.items()]
+    expected = [
+        (text, "Positive" if stars == 5 else "Negative") for text, stars in opinions.items()
+    ]
     assert_rows(predicted.select("asin", "predicted_sentiment"), expected)
 
 
@@ -94,7 +97,9 @@ def test_recommendations_are_new_personal_and_taken_up(spark, medium_data):
         lists[author].append(family)
 
     def hits(recommended: dict) -> int:
-        return sum(bool(taken & set(recommended.get(author, ()))) for author, taken in later.items())
+        return sum(
+            bool(taken & set(recommended.get(author, ()))) for author, taken in later.items()
+        )
 
     assert all(len(set(lists[author]) - seen) == 10 for author, seen in known.items())
     assert lists.keys() == baseline.keys() and lists != baseline
@@ -103,7 +108,9 @@ def test_recommendations_are_new_personal_and_taken_up(spark, medium_data):
 
 def test_recommendations_end_when_the_candidates_run_out(spark):
     reviewed = {"all": "ABC", "one": "A", None: "D"}
-    history = [review(user_id=author, asin=f) for author, families in reviewed.items() for f in families]
+    history = [
+        review(user_id=author, asin=f) for author, families in reviewed.items() for f in families
+    ]
     assert rows(recommend_families(clean(spark, *history))) == [("one", 1, "B"), ("one", 2, "C")]
 
 
@@ -141,7 +148,8 @@ def test_the_forecast_is_close_to_what_happened(spark, medium_data):
     months = frame(models.review_volume_forecast(spark, medium_data))
     assert months.actual_count.sum() == (clean_frame(medium_data).review_year == 2024).sum()
     assert (months.forecast_count >= 0).all()
-    assert (months.forecast_count - months.actual_count).abs().sum() <= months.actual_count.sum() / 2
+    errors = (months.forecast_count - months.actual_count).abs()
+    assert errors.sum() <= months.actual_count.sum() / 2
 
 
 def test_the_forecast_does_not_see_its_own_year(spark):
@@ -162,10 +170,14 @@ def test_topics_are_the_things_that_reviews_pass_judgement_on(spark):
         ("kite", "The delivery was slow.", 1.0),
         ("kite", "Fun!", 5.0),
     ]
-    reviews = clean(spark, *[review(asin=a, text=text, rating=stars) for a, text, stars in opinions])
+    reviews = clean(
+        spark, *[review(asin=a, text=text, rating=stars) for a, text, stars in opinions]
+    )
     topics = review_topics(reviews, catalog(spark, product("pot")))
     assert_rows(
-        topics.select("category", "position", "topic", "review_count", "average_rating", "rating_gap"),
+        topics.select(
+            "category", "position", "topic", "review_count", "average_rating", "rating_gap"
+        ),
         [
             ("Home", 1, "lid", 3, 4.0, 0.0),
             ("Home", 2, "delivery", 1, 4.0, 0.0),

@@ -49,7 +49,9 @@ def check(spark: SparkSession, name: str, data: str, folder: str) -> None:
 @pytest.fixture(scope="module")
 def checks(request, spark) -> dict[tuple[str, str], Future]:
     """The selected checks, started side by side: small jobs mostly wait for the scheduler."""
-    selected = [item.callspec.params for item in request.session.items if item.function is test_query]
+    selected = [
+        item.callspec.params for item in request.session.items if item.function is test_query
+    ]
     pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["data"]): pool.submit(

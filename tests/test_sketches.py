@@ -32,7 +32,8 @@ def test_quantiles_occur_near_their_place(spark, data):
     assert len(quantiles) == 3 * 2 * 5
     for sentiment, measure, percent, count, estimate in quantiles:
         values = reviews[reviews.sentiment == sentiment][measure]
-        first, last, slack = (values < estimate).sum() + 1, (values <= estimate).sum(), count / 1000 + 1
+        first, last = (values < estimate).sum() + 1, (values <= estimate).sum()
+        slack = count / 1000 + 1
         assert count == len(values) and first <= last
         assert first - slack <= count * percent / 100 <= last + slack
 
@@ -44,7 +45,8 @@ def test_dominant_products_are_reported_and_minor_ones_are_not(spark, data):
     for (year, asin), count in reviews.value_counts(["review_year", "asin"]).items():
         if (year, asin) in reported:
             assert count >= 0.004 * totals[year]
-            assert reported[year, asin] == (totals[year], pytest.approx(count, abs=totals[year] / 1000))
+            estimate = pytest.approx(count, abs=totals[year] / 1000)
+            assert reported[year, asin] == (totals[year], estimate)
         else:
             assert count < 0.005 * totals[year]
 
@@ -53,4 +55,5 @@ def test_dominant_products_are_found_among_far_more_products_than_counters(spark
     asin = """CASE WHEN id % 200 = 0 THEN 'just in' WHEN id % 260 = 1 THEN 'just out'
               ELSE string(id) END AS asin"""
     reviews = spark.range(200_000).selectExpr(asin, "2020 AS review_year")
-    assert rows(popular_products(reviews)) == [(2020, "just in", 200_000, pytest.approx(1000, abs=200))]
+    estimate = pytest.approx(1000, abs=200)
+    assert rows(popular_products(reviews)) == [(2020, "just in", 200_000, estimate)]

@@ -57,7 +57,8 @@ def test_the_measured_size_grows_with_the_strings(spark):
 
 def test_a_table_within_the_size_limit_is_broadcast(shuffling):
     table = shuffling.range(10).withColumn("value", F.lit("x"))
-    assert "SortMergeJoin" not in executed_plan(joins.salted_lookup(shuffling.range(99), table, ["id"]))
+    joined = joins.salted_lookup(shuffling.range(99), table, ["id"])
+    assert "SortMergeJoin" not in executed_plan(joined)
 
 
 def test_a_table_beyond_the_size_limit_is_joined_with_its_hot_key_spread(shuffling):

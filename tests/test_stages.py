@@ -12,11 +12,11 @@ from starsift.plans.findings import run_findings
 from starsift.plans.layout import OutputLayout
 from starsift.plans.stages import run_stages
 from starsift.plans.statistics import run_statistics
-from starsift.queries.stages import findings_report
+from starsift.queries.stages import FINDING_VALUES_SQL, findings_report
 from starsift.sinks.tables import write_table
 from starsift.sources.results import read_export
 from tests.builders import clean, json_line, millis, raw, read_json, review, write_lines
-from tests.compare import assert_rows, rows
+from tests.compare import assert_matches_sql, assert_rows, rows
 
 
 @pytest.fixture
@@ -44,7 +44,8 @@ def test_a_restart_keeps_finished_stages_and_redoes_the_rest(spark, landing, lay
 
     Path(layout.statistics, "rating_distribution", "_SUCCESS").unlink()
     assert run_stages(spark, landing, layout.root) == [2]
-    assert rows(read_export(spark, layout.statistics, "rating_distribution")) == [(2.0, 1), (5.0, 1)]
+    ratings = read_export(spark, layout.statistics, "rating_distribution")
+    assert rows(ratings) == [(2.0, 1), (5.0, 1)]
 
     assert run_stages(spark, landing, layout.root, [1], rerun=True) == [1]
     assert run_stages(spark, landing, layout.root, [1, 3]) == [3]
@@ -65,7 +66,8 @@ def test_the_analysis_falls_back_on_the_summary(spark, landing, layout):
     report = run_analysis(spark, layout)
     assert read_json(layout.report("analysis_input"))["source"] == layout.processed_summary
     assert not report.reviews.skipped and not report.reviews.failed
-    assert rows(read_export(spark, layout.review_analysis, "review_trends_year")) == [(2020, 2, 3.5)]
+    years = read_export(spark, layout.review_analysis, "review_trends_year")
+    assert rows(years) == [(2020, 2, 3.5)]
     assert "no product metadata" in Path(layout.enrichment, "NOTE.txt").read_text()
 
 
@@ -74,7 +76,8 @@ def test_results_whose_columns_are_missing_are_skipped(spark, layout):
     statistics, analysis = run_statistics(spark, layout), run_analysis(spark, layout)
 
     assert {"product_statistics", "rating_distribution"} <= set(statistics.exported)
-    assert {"most_helpful_reviews", "verified_summary", "reviews_by_year"} <= set(statistics.skipped)
+    impossible = {"most_helpful_reviews", "verified_summary", "reviews_by_year"}
+    assert impossible <= set(statistics.skipped)
     assert "product_performance" in analysis.products.exported
     assert "review_length" in analysis.reviews.skipped["helpfulness_by_review_length"]
     assert not (statistics.failed or analysis.products.failed or analysis.reviews.failed)
@@ -118,6 +121,11 @@ def test_the_findings_of_a_few_reviews(spark, tmp_path):
     )
 
 
+def test_the_findings_equal_their_sql(spark, awkward_data):
+    values = findings_report(spark, awkward_data).drop("sentence")
+    assert_matches_sql(values, FINDING_VALUES_SQL, awkward_data)
+
+
 def test_findings_use_what_they_can_of_results_from_other_tools(spark, layout):
     # Made-up result files, some of them damaged on purpose.
     plain, preferred = Path(layout.review_analysis), Path(layout.enrichment, "review_analysis")

@@ -89,7 +89,9 @@ def test_batches_can_be_merged_in_any_order_and_again(spark, tmp_path):
 def test_product_totals_catch_up_after_a_stop_between_the_two_tables(spark, tmp_path):
     performance = ProductPerformance(spark, str(tmp_path))
     performance.start_from(raw(spark, review(timestamp=FEED_START), review(asin="B")))
-    batch = feed(spark, delivery(1, rating=1.0, helpful_vote=3), delivery(2, user_id="v", rating=2.0))
+    batch = feed(
+        spark, delivery(1, rating=1.0, helpful_vote=3), delivery(2, user_id="v", rating=2.0)
+    )
     performance.reviews.merge(batch)
 
     ProductPerformance(spark, str(tmp_path)).merge(batch)
