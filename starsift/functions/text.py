@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 LINE_BREAK_TAG = "<br />"
 
+# Stands for the review as a whole among its words; no run of letters can equal it.
+WHOLE_REVIEW = ""
+
 
 def has_content(text: Column, strict: bool = False) -> Column:
     """Whether a text holds more than plain spaces or, if ``strict``, than any white space."""

@@ -50,7 +50,9 @@ def account_rings(reviews: DataFrame, families: int = 3, crowd: int = CROWD) ->
         verdicts = scratch.store(_shared_verdicts(reviews))
         suspects = materialize(_suspects(verdicts, families))
         owners = suspects.where("user_id = owner").select("owner", "twins")
-        members = lookup(verdicts.toDF("owner", "element"), owners, ["owner"], "left_semi")
+        members = scratch.store(
+            lookup(verdicts.toDF("owner", "element"), owners, ["owner"], "left_semi")
+        )
         links = materialize(
             common_elements(candidate_pairs(members, families, crowd), members)
             .groupBy("a", "b")

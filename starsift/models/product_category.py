@@ -1,80 +1,108 @@
-"""Inferring a product's category from its review texts, with leave-one-out naive Bayes.
+"""Inferring a product's category from the words of its reviews.
 
-The model is a table of counts, so a product's own contribution can be subtracted exactly when it
-is scored. Every product is thus judged by a model that never saw its category, which is what
-makes a disagreement with the catalog worth a look.
+A word is a clue to a category to the extent that it closes the gap between that category's share
+of all reviews and certainty. A product gets the category with the most evidence in its reviews.
+
+Products are dealt into folds by hash, and each fold is judged by the clues of the others. So no
+product is judged by a model that saw its category, which is what makes a disagreement with the
+catalog worth a look.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.text import distinct_words
-from starsift.operators.catalog import with_category
+from starsift.functions.text import WHOLE_REVIEW, distinct_words
+from starsift.operators.catalog import categorize_reviews
 from starsift.operators.joins import lookup, salted_lookup
 from starsift.operators.windows import first_per_group
 from starsift.storage.scratch import materialize
 
-_SMOOTHING = 0.5
+_FOLDS = 5
+
+# A word is taken to occur in this many more reviews that tell nothing, which weakens rare words.
+_SMOOTHING = 4
 
-# A word that every review is given. It counts the reviews, makes every category a candidate for
-# every product, and carries the categories' prior sizes into the score.
-_ANY_WORD = ""
+# Weaker clues are left out of the model, so a word points at ten categories at most.
+_WEAKEST_CLUE = 0.1
 
 # Evidence is summed in whole millionths, so that the order of a sum cannot break a tie.
 _UNITS = 1_000_000
 
 
-def _product_words(reviews: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Per asin and word: the reviews that use the word, and the asin's known category."""
-    used = F.array_append(distinct_words(F.col("text")), _ANY_WORD)
-    uses = (
-        reviews.select("asin", F.explode(used).alias("word"))
-        .groupBy("asin", "word")
-        .agg(F.count("*").alias("uses"))
+def _uses_in_other_folds(worded: DataFrame) -> DataFrame:
+    """Per fold, word and category: the reviews outside the fold that use the word."""
+    word = F.explode(F.array_append("words", WHOLE_REVIEW)).alias("word")
+    outside = F.array(*[F.count_if(F.col("fold") != fold) for fold in range(_FOLDS)])
+    return (
+        worded.where(F.col("category").isNotNull())
+        .select("fold", "category", word)
+        .groupBy("word", "category")
+        .agg(outside.alias("outside"))
+        .select("word", "category", F.posexplode("outside").alias("fold", "uses"))
+        .where(F.col("uses") > 0)
+    )
+
+
+def _clues(worded: DataFrame) -> DataFrame:
+    """Per fold, word and category: the ``evidence`` that one review with the word gives."""
+    uses = materialize(_uses_in_other_folds(worded))
+    totals = uses.groupBy("word", "fold").agg(F.sum("uses").alias("total"))
+    total, share, usual = F.col("total"), F.col("share"), F.col("usual_share")
+    shares = lookup(uses, totals, ["word", "fold"]).withColumn("share", F.col("uses") / total)
+    overall = shares.where(F.col("word") == WHOLE_REVIEW).select(
+        "category", "fold", share.alias("usual_share")
+    )
+    strength = F.try_divide(share - usual, 1 - usual) * total / (total + _SMOOTHING)
+    return (
+        lookup(shares, overall, ["category", "fold"])
+        .where(strength >= _WEAKEST_CLUE)
+        .select("word", "fold", "category", F.floor(_UNITS * strength).alias("evidence"))
     )
-    return with_category(uses, metadata).withColumnRenamed("category", "known_category")
+
+
+def _commonest_among_others(products: DataFrame) -> Column:
+    """The category with the most products once a row's own is left out; one of the top two."""
+    leaders = (
+        products.dropna(subset=["known_category"])
+        .groupBy(F.col("known_category").alias("name"))
+        .count()
+        .orderBy(F.desc("count"), "name")
+        .limit(2)
+        .agg(F.collect_list(F.struct("count", "name")))
+    )
+
+    def by_others(leader: Column) -> Column:
+        others = leader["count"] - leader["name"].eqNullSafe(F.col("known_category")).cast("int")
+        return F.when(others > 0, F.struct(-others, leader["name"].alias("name")))
+
+    return F.array_min(F.array(*[by_others(F.get(leaders.scalar(), i)) for i in (0, 1)]))["name"]
 
 
 def predict_categories(reviews: DataFrame, metadata: DataFrame) -> DataFrame:
     """Per reviewed asin: ``review_count``, ``known_category`` and ``predicted_category``.
 
-    The prediction is null only if no other reviewed asin has a category. A word counts once per
-    product in training, so a best seller does not define its category.
+    Without any clue, a product gets the commonest category. The prediction is null only if no
+    other reviewed asin has a category.
     """
-    product_words = materialize(_product_words(reviews, metadata))
-    word, weight = F.col("word"), F.ceil(F.sqrt("uses"))
-    model = materialize(
-        product_words.where(F.col("known_category").isNotNull())
-        .groupBy(word, F.col("known_category").alias("category"))
-        .agg(F.count("*").alias("products"))
-    )
-    category_sizes = model.groupBy("category").agg(
-        F.sum("products").alias("category_words"),
-        F.max(F.when(word == _ANY_WORD, F.col("products"))).alias("category_products"),
-    )
-    vocabulary = product_words.agg(F.count_distinct(word)).scalar()
+    fold = F.pmod(F.hash("asin"), F.lit(_FOLDS)).alias("fold")
+    words = distinct_words(F.col("text")).alias("words")
+    categorized = categorize_reviews(reviews, metadata)
+    worded = materialize(categorized.select("asin", "category", fold, words))
 
-    own = F.col("category").eqNullSafe(F.col("known_category")).cast("int")
-    evidence = F.floor(_UNITS * F.log1p((F.col("products") - own) / _SMOOTHING))
-    matches = (
-        salted_lookup(product_words, model, ["word"])
+    mentions = worded.select("asin", "fold", F.explode("words").alias("word"))
+    evidence = (
+        salted_lookup(mentions, _clues(worded), ["word", "fold"])
+        .dropna(subset=["evidence"])
         .groupBy("asin", "category")
-        .agg(F.sum(weight * evidence).alias("evidence"))
-    )
-    products = product_words.groupBy("asin", "known_category").agg(
-        F.max(F.when(word == _ANY_WORD, F.col("uses"))).alias("review_count"),
-        F.count("*").alias("product_words"),
-        F.sum(weight).alias("product_weight"),
+        .agg(F.sum("evidence").alias("evidence"))
     )
-
-    other_words = F.col("category_words") - own * F.col("product_words")
-    cost = F.col("product_weight") * F.log(other_words / _SMOOTHING + vocabulary)
-    scored = (
-        lookup(matches.join(products, "asin"), category_sizes, ["category"], "inner")
-        .where(F.col("category_products") > own)
-        .select("asin", "category", (F.col("evidence") / _UNITS - cost).alias("score"))
+    best = first_per_group(evidence, ["asin"], [F.desc("evidence"), "category"])
+    products = materialize(
+        worded.groupBy("asin", F.col("category").alias("known_category")).agg(
+            F.count("*").alias("review_count")
+        )
     )
-    best = first_per_group(scored, ["asin"], [F.desc("score"), "category"])
+    predicted = F.coalesce("category", _commonest_among_others(products))
     return products.join(best, "asin", "left").select(
-        "asin", "review_count", "known_category", F.col("category").alias("predicted_category")
+        "asin", "review_count", "known_category", predicted.alias("predicted_category")
     )

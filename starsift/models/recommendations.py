@@ -2,7 +2,11 @@
 
 A family's score is the number of authors who went on to it from the author's latest family, plus
 a prior in proportion to its audience. So what follows the latest family decides where that is
-well known, and popularity decides where it is not.
+well known, and popularity decides where it is not. For a prolific author the latest family says
+little, and popularity decides alone.
+
+An author of ``n`` families finds ``count`` new ones among the best ``n + count``. So every list is
+exact, and the work is linear in the history.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +16,7 @@ from starsift.graph.journeys import author_journeys, family_moves
 from starsift.operators.joins import lookup
 from starsift.operators.sliced_window import SlicedWindow
 from starsift.operators.windows import top_per_group
+from starsift.storage.scratch import materialize
 
 # The popularity prior weighs as much as this many observed moves.
 _PRIOR_MOVES = 100
@@ -19,53 +24,79 @@ _PRIOR_MOVES = 100
 # Taken off every count of moves, since a single move is mostly chance.
 _MOVE_DISCOUNT = 0.8
 
+# An author of more families than this is prolific.
+_ORDINARY_FAMILIES = 20
+
 # The longest list of ranks that is built in one row.
 _RANKS_PER_ROW = 4096
 
 
-def _rankings(journeys: DataFrame) -> DataFrame:
-    """Families by ``rank`` from 0: after each ``source`` family, and overall under a null one."""
-    audiences = journeys.groupBy(F.col("parent_asin").alias("target")).count()
-    all_visits = audiences.agg(F.sum("count")).scalar()
-    prior = _PRIOR_MOVES * F.col("count") / all_visits
-    popular = audiences.select("target", prior.alias("score"))
-    following = lookup(family_moves(journeys), popular, ["target"]).select(
-        "source", "target", (F.col("score") + F.col("weight") - _MOVE_DISCOUNT).alias("score")
+def _shortlists(journeys: DataFrame, audiences: DataFrame, length: int) -> DataFrame:
+    """Per ``latest`` family: the ``shortlist`` of the best-scoring families, in order."""
+    prior = _PRIOR_MOVES * F.col("count") / audiences.agg(F.sum("count")).scalar()
+    popular = audiences.select(F.col("parent_asin").alias("target"), prior.alias("score"))
+    following = lookup(family_moves(journeys), popular, ["target"]).withColumn(
+        "score", F.col("score") + F.col("weight") - _MOVE_DISCOUNT
+    )
+    best_first = [-F.col("score"), "target"]
+    entries = F.collect_list(F.struct(*best_first))
+    overall = popular.orderBy(*best_first).limit(length).agg(entries).scalar()
+    followers = (
+        top_per_group(following, ["source"], best_first, length)
+        .groupBy(F.col("source").alias("parent_asin"))
+        .agg(entries.alias("followers"))
+    )
+    merged = F.sort_array(F.concat(F.coalesce("followers", F.array()), overall))["target"]
+    return audiences.join(followers, "parent_asin", "left").select(
+        F.col("parent_asin").alias("latest"),
+        F.slice(F.array_distinct(merged), 1, length).alias("shortlist"),
     )
-    lists = following.unionByName(popular, allowMissingColumns=True)
-    best_first = SlicedWindow(["source"], ["negated_score", "target"])
-    sliced = best_first.slice(lists.withColumn("negated_score", -F.col("score")))
-    return best_first.totals_before(sliced, {"rank": F.lit(1)}).select(*lists.columns, "rank")
 
 
-def recommend_families(history: DataFrame, count: int = 10) -> DataFrame:
-    """Per author, the ``count`` best-scoring families that they have not reviewed, by position.
-
-    An author of ``n`` families finds those among the first ``n + count`` of the two rankings that
-    apply to them. So the result is exact, and the work is linear in the history.
-    """
-    journeys = author_journeys(history)
-    authors = journeys.groupBy("user_id").agg(
-        F.max(F.struct("first_reviewed", "parent_asin"))["parent_asin"].alias("latest"),
-        (F.count("*") + count - 1).alias("last_rank"),
+def _for_ordinary_authors(journeys: DataFrame, audiences: DataFrame, count: int) -> DataFrame:
+    """The shortlist of each author's latest family, less the families that they know."""
+    visit = F.struct("first_reviewed", "parent_asin")
+    # One family more than the limit is enough to tell that an author is prolific.
+    authors = (
+        top_per_group(journeys, ["user_id"], ["parent_asin"], _ORDINARY_FAMILIES + 1)
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_list(visit), asc=False)["parent_asin"].alias("known"))
+        .where(F.array_size("known") <= _ORDINARY_FAMILIES)
+        .withColumn("latest", F.get("known", 0))
     )
-    start, last = F.col("start"), F.col("last_rank")
+    shortlists = _shortlists(journeys, audiences, _ORDINARY_FAMILIES + count)
+    unseen = F.slice(F.array_except("shortlist", "known"), 1, count)
+    return (
+        lookup(authors, shortlists, ["latest"])
+        .select("user_id", F.posexplode(unseen).alias("position", "parent_asin"))
+        .withColumn("position", F.col("position") + 1)
+    )
+
+
+def _for_prolific_authors(journeys: DataFrame, audiences: DataFrame, count: int) -> DataFrame:
+    """The most popular families that each author does not know, found row by row."""
+    by_audience = SlicedWindow(["everyone"], ["negated_count", "parent_asin"])
+    families = audiences.withColumns({"everyone": F.lit(True), "negated_count": -F.col("count")})
+    ranking = by_audience.totals_before(by_audience.slice(families), {"rank": F.lit(1)})
+
+    start, last = F.col("start"), F.col("count") + count - 1
     wanted = (
-        authors.withColumn("source", F.explode(F.array("latest", F.lit(None))))
+        journeys.groupBy("user_id")
+        .count()
+        .where(F.col("count") > _ORDINARY_FAMILIES)
         .withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_ROW))))
+        .repartition("user_id", "start")
         .withColumn("rank", F.explode(F.sequence(start, F.least(last, start + _RANKS_PER_ROW - 1))))
     )
-    candidates = lookup(wanted, _rankings(journeys), ["source", "rank"], "inner").select(
-        "user_id", F.col("target").alias("parent_asin"), "score"
-    )
-    # A reviewed family enters with an infinite score, so one aggregate both merges the two
-    # rankings and marks what the author already knows.
-    known = F.lit(float("inf"))
-    unseen = (
-        candidates.union(journeys.select("user_id", "parent_asin", known))
-        .groupBy("user_id", "parent_asin")
-        .agg(F.max("score").alias("score"))
-        .where(F.col("score") < known)
-    )
-    best = top_per_group(unseen, ["user_id"], [F.desc("score"), "parent_asin"], count)
+    candidates = lookup(wanted, ranking.select("rank", "parent_asin"), ["rank"], "inner")
+    unseen = lookup(candidates, journeys, ["user_id", "parent_asin"], "left_anti")
+    best = top_per_group(unseen, ["user_id"], ["rank"], count)
     return best.select("user_id", "position", "parent_asin")
+
+
+def recommend_families(history: DataFrame, count: int = 10) -> DataFrame:
+    """Per author, the ``count`` best-scoring families that they have not reviewed, by position."""
+    journeys = author_journeys(history)
+    audiences = materialize(journeys.groupBy("parent_asin").count())
+    ordinary = _for_ordinary_authors(journeys, audiences, count)
+    return ordinary.union(_for_prolific_authors(journeys, audiences, count))

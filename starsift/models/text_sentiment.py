@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starsift.functions.labels import POSITIVE
 from starsift.functions.text import plain_text
 from starsift.operators.derive import with_sentiment
+from starsift.storage.scratch import Scratch
 
 # Hashing keeps the model this size, however large the vocabulary grows.
 _FEATURES = 2**17
@@ -22,37 +23,39 @@ def _with_terms(reviews: DataFrame) -> DataFrame:
     return reviews.withColumn("_terms", F.regexp_extract_all(text, F.lit(_TERM), 0))
 
 
+def _fit(labelled: DataFrame) -> PipelineModel:
+    sizes = dict(sorted(labelled.groupBy("sentiment").count().collect()))
+    if not sizes:
+        constant = f"SELECT *, '{POSITIVE}' AS predicted_sentiment FROM __THIS__"
+        return PipelineModel([SQLTransformer(statement=constant)])
+
+    place = F.array_position(F.lit(list(sizes)), F.col("sentiment")).cast("int")
+    weights = [sum(sizes.values()) / len(sizes) / size for size in sizes.values()]
+    examples = _with_terms(labelled).select(
+        "_terms", (place - 1).alias("label"), F.element_at(F.lit(weights), place).alias("weight")
+    )
+    stages = [
+        HashingTF(inputCol="_terms", outputCol="_features", numFeatures=_FEATURES, binary=True),
+        NaiveBayes(
+            featuresCol="_features",
+            weightCol="weight",
+            predictionCol="_label",
+            rawPredictionCol="",
+            probabilityCol="",
+        ),
+        IndexToString(inputCol="_label", outputCol="predicted_sentiment", labels=list(sizes)),
+    ]
+    return Pipeline(stages=stages).fit(examples)
+
+
 def train_sentiment_model(reviews: DataFrame, path: str) -> None:
     """Learn from the titles and texts of rated reviews, and save the model at ``path``.
 
     Every sentiment gets the same total weight, so the rare neutral reviews are not drowned out.
     With nothing to learn from, the model calls everything positive.
     """
-    labelled = with_sentiment(reviews)
-    sizes = dict(sorted(labelled.groupBy("sentiment").count().collect()))
-    if sizes:
-        place = F.array_position(F.lit(list(sizes)), F.col("sentiment")).cast("int")
-        weights = [sum(sizes.values()) / len(sizes) / size for size in sizes.values()]
-        examples = _with_terms(labelled).select(
-            "_terms",
-            (place - 1).alias("label"),
-            F.element_at(F.lit(weights), place).alias("weight"),
-        )
-        stages = [
-            HashingTF(inputCol="_terms", outputCol="_features", numFeatures=_FEATURES, binary=True),
-            NaiveBayes(
-                featuresCol="_features",
-                weightCol="weight",
-                predictionCol="_label",
-                rawPredictionCol="",
-                probabilityCol="",
-            ),
-            IndexToString(inputCol="_label", outputCol="predicted_sentiment", labels=list(sizes)),
-        ]
-        model = Pipeline(stages=stages).fit(examples)
-    else:
-        constant = f"SELECT *, '{POSITIVE}' AS predicted_sentiment FROM __THIS__"
-        model = PipelineModel([SQLTransformer(statement=constant)])
+    with Scratch(reviews.sparkSession) as scratch:
+        model = _fit(scratch.store(with_sentiment(reviews).select("sentiment", "title", "text")))
     model.write().overwrite().save(path)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.labels import NEGATIVE, NEUTRAL, POSITIVE
 from starsift.functions.numbers import AVERAGE_DECIMALS, rounded_mean
-from starsift.functions.text import distinct_words, plain_text
+from starsift.functions.text import WHOLE_REVIEW, distinct_words, plain_text
 from starsift.operators.catalog import categorize_reviews
 from starsift.operators.derive import with_sentiment
 from starsift.operators.joins import lookup
@@ -30,12 +30,7 @@ _OPINION_VERBS = (
     "arrived",
     "came",
 )
-_SUBJECT = (
-    rf"\b(?:{'|'.join(_DETERMINERS)}) (\p{{L}}++) (?:{'|'.join(_OPINION_VERBS)})\b"
-)
-
-# Stands for the review as a whole among its words; no run of letters can equal it.
-_WHOLE_REVIEW = ""
+_SUBJECT = rf"\b(?:{'|'.join(_DETERMINERS)}) (\p{{L}}++) (?:{'|'.join(_OPINION_VERBS)})\b"
 
 
 def sentiment_terms(reviews: DataFrame, minimum_reviews: int = 5) -> DataFrame:
@@ -69,7 +64,7 @@ def _word_totals(reviews: DataFrame, metadata: DataFrame) -> DataFrame:
     return (
         with_sentiment(categorize_reviews(reviews, metadata))
         .withColumn("subjects", subjects)
-        .withColumn("word", F.explode(F.array_append(distinct_words(text), _WHOLE_REVIEW)))
+        .withColumn("word", F.explode(F.array_append(distinct_words(text), WHOLE_REVIEW)))
         .groupBy("category", "word")
         .agg(
             F.count("*").alias("review_count"),
@@ -96,7 +91,7 @@ def review_topics(
     """
     totals = materialize(_word_totals(reviews, metadata))
     count, word = F.col("review_count"), F.col("word")
-    categories = totals.where(word == _WHOLE_REVIEW).select(
+    categories = totals.where(word == WHOLE_REVIEW).select(
         "category",
         count.alias("category_reviews"),
         (F.col("rating_sum") / count).alias("category_rating"),

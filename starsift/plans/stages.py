@@ -2,7 +2,7 @@
 
 Each stage has a small record. It is reset before the stage touches its output and completed
 afterwards, so half-written output never counts as finished. The record also names what the stage
-was built from, so redoing a stage makes the later ones out of date.
+was built from, so new input files or a redone stage make the later ones out of date.
 """
 
 import json
@@ -36,6 +36,14 @@ class _Run:
     layout: OutputLayout
     by_year: bool
 
+    def input_state(self, path: str | None) -> list:
+        """An input with its size, which changes when files are added or replaced."""
+        return [path, filesystem.size_of(self.spark, path)]
+
+    def clean_state(self) -> list:
+        """Which run stored the clean table, and its size, which a backfill changes."""
+        return [self.record(1).get("id"), filesystem.size_of(self.spark, self.layout.clean_reviews)]
+
     def record_path(self, stage: int) -> str:
         return self.layout.report(f"stage_{stage}")
 
@@ -91,13 +99,13 @@ class _Stage:
     """A job that returns the files that prove it finished, and what it is built from."""
 
     job: Callable[[_Run], list[str]]
-    sources: Callable[[_Run], list[str | bool | None]]
+    sources: Callable[[_Run], list]
 
 
 STAGES = {
-    1: _Stage(_clean, lambda run: [run.reviews_path, run.by_year]),
-    2: _Stage(_describe, lambda run: [run.record(1).get("id")]),
-    3: _Stage(_analyze, lambda run: [run.record(1).get("id"), run.metadata_path]),
+    1: _Stage(_clean, lambda run: [run.input_state(run.reviews_path), run.by_year]),
+    2: _Stage(_describe, lambda run: [run.clean_state()]),
+    3: _Stage(_analyze, lambda run: [run.clean_state(), run.input_state(run.metadata_path)]),
     4: _Stage(_conclude, lambda run: [run.record(3).get("id")]),
 }
 
@@ -121,8 +129,8 @@ def run_stages(
     """Run cleaning (1), statistics (2), analysis (3) and findings (4); return those that ran.
 
     ``reviews_path`` is a Parquet table, a JSON-lines file or a folder of such files. A stage
-    that is finished and up to date is kept unless ``rerun`` is set, which is also the way to
-    take in new data at the same path. ``by_year`` gives the clean table a folder per year.
+    that is finished, and whose input files have kept their number and size, is kept unless
+    ``rerun`` is set. ``by_year`` gives the clean table a folder per year.
     """
     wanted = sorted(set(stages))
     if not set(wanted) <= set(STAGES):
@@ -134,8 +142,9 @@ def run_stages(
             log.info("Stage %d is finished and is kept", stage)
             continue
         write_report(spark, run.record_path(stage), {})
-        proofs = STAGES[stage].job(run)
-        record = {"id": uuid.uuid4().hex, "sources": STAGES[stage].sources(run), "proofs": proofs}
+        # Noted first, so that a file which lands during the job is not taken as processed.
+        sources = STAGES[stage].sources(run)
+        record = {"id": uuid.uuid4().hex, "sources": sources, "proofs": STAGES[stage].job(run)}
         write_report(spark, run.record_path(stage), record)
         ran.append(stage)
     return ran

@@ -9,9 +9,10 @@ from starsift.models.product_category import predict_categories
 from starsift.models.recommendations import recommend_families
 from starsift.models.segments import author_segments
 from starsift.models.volume_forecast import forecast_volume
+from starsift.operators.cleaning import clean_view
 from starsift.operators.derive import with_sentiment
 from starsift.schema import REVIEW_KEY
-from starsift.sources.tables import read_clean, read_metadata, read_valid
+from starsift.sources.tables import read_clean, read_metadata, read_raw_reviews, read_valid
 from starsift.storage.scratch import scratch_folder
 
 HOLDOUT_YEAR = 2024
@@ -36,7 +37,7 @@ def bias_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment of recent reviews by their stars, and by their words alone."""
-    history, recent = _split(read_clean(spark, data_dir, *REVIEW_KEY, "rating", "title", "text"))
+    history, recent = _split(clean_view(read_raw_reviews(spark, data_dir)))
     path = scratch_folder(spark, "sentiment_model")
     text_sentiment.train_sentiment_model(history, path)
     predicted = text_sentiment.predict_sentiment(with_sentiment(recent), path)

@@ -49,6 +49,15 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return any(exists(spark, join(folder, marker)) for marker in (SUCCESS_MARKER, _STREAM_LOG))
 
 
+def size_of(spark: SparkSession, path: str | None) -> list[int] | None:
+    """The number of files at or below ``path`` and their bytes; None if nothing is there."""
+    if path is None or not exists(spark, path):
+        return None
+    filesystem, location = locate(spark, path)
+    summary = filesystem.getContentSummary(location)
+    return [summary.getFileCount(), summary.getLength()]
+
+
 def list_folder(spark: SparkSession, folder: str, extension: str = "") -> list[Entry]:
     """The entries that Spark would read, by name. A file lists itself, a missing path nothing.
 

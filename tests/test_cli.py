@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from starsift.cli import main
+from starsift.queries.directory import all_queries
 from starsift.storage import scratch
 from tests.builders import delivery, feed, json_line, raw, review, write_lines
 from tests.compare import rows
@@ -22,6 +23,11 @@ def test_list_describes_every_query(starsift, capsys):
     assert "The mean rating." in capsys.readouterr().out
 
 
+def test_the_guide_covers_every_query():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"| `{name}` |" not in guide] == []
+
+
 def test_a_query_writes_its_result_and_leaves_no_scratch(starsift, spark, small_data, tmp_path):
     shared = Path(scratch.shared_folder(spark))
     before = set(shared.glob("starsift/*"))

@@ -114,6 +114,18 @@ def test_recommendations_end_when_the_candidates_run_out(spark):
     assert rows(recommend_families(clean(spark, *history))) == [("one", 1, "B"), ("one", 2, "C")]
 
 
+def test_prolific_authors_get_the_most_popular_families_that_they_lack(spark):
+    families = [f"F{number:02d}" for number in range(60)]
+    reviewed = {f"knows {size}": families[:size] for size in (20, 21, 55, 60)}
+    history = [review(user_id=author, asin=f) for author, known in reviewed.items() for f in known]
+    expected = [
+        (author, position, family)
+        for author, known in reviewed.items()
+        for position, family in enumerate(families[len(known) :][:10], start=1)
+    ]
+    assert_rows(recommend_families(clean(spark, *history)), expected)
+
+
 def test_segments_explain_much_of_the_differences_between_authors(spark, medium_data):
     authors = frame(models.reviewer_segments(spark, medium_data))
     habits = authors[["average_rating", "verified_share"]].join(
@@ -144,6 +156,24 @@ def test_a_product_does_not_learn_from_its_own_category(spark, filed_under):
     assert rows(predicted) == [("misfiled", 1, filed_under, "Home")]
 
 
+@pytest.mark.parametrize("filed_under", ["Home", None])
+def test_clues_outweigh_both_the_commonest_category_and_a_misfiled_best_seller(spark, filed_under):
+    kinds = {"Home": ["lid handle"] * 20, "Toys": ["string tail"] * 10}
+    listed = {f"{name}{n}": (name, t) for name, texts in kinds.items() for n, t in enumerate(texts)}
+    reviews = [review(asin=asin, text=text) for asin, (_, text) in listed.items()]
+    reviews += [review(asin="hit", text="string one two", timestamp=time) for time in range(100)]
+    products = [product(asin, category=name) for asin, (name, _) in listed.items()]
+    metadata = catalog(spark, *products, product("hit", category=filed_under))
+    predicted = predict_categories(clean(spark, *reviews), metadata).where("asin = 'hit'")
+    assert rows(predicted, "predicted_category") == [("Toys",)]
+
+
+def test_the_only_listed_product_has_nothing_to_learn_from(spark):
+    reviews = clean(spark, review(asin="A"), review(asin="B", text="42"))
+    predicted = predict_categories(reviews, catalog(spark, product("A")))
+    assert rows(predicted) == [("A", 1, "Home", None), ("B", 1, None, "Home")]
+
+
 def test_the_forecast_is_close_to_what_happened(spark, medium_data):
     months = frame(models.review_volume_forecast(spark, medium_data))
     assert months.actual_count.sum() == (clean_frame(medium_data).review_year == 2024).sum()

@@ -53,6 +53,13 @@ def test_a_restart_keeps_finished_stages_and_redoes_the_rest(spark, landing, lay
     assert rows(popularity) == [("A", 1), ("B", 1)]
 
 
+def test_a_new_input_file_makes_cleaning_out_of_date(spark, landing, layout):
+    run_stages(spark, landing, layout.root, [1])
+    write_lines(Path(landing, "more.jsonl"), json_line(asin="C"))
+    assert run_stages(spark, landing, layout.root, [1]) == [1]
+    assert read_json(layout.report("cleaning"))["rows_written"] == 3
+
+
 @pytest.mark.parametrize("stage", stages.STAGES)
 def test_a_stage_without_its_input_stops_with_a_clear_error(spark, layout, stage):
     with pytest.raises(MissingInputError):
