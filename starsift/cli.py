@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import signal
 import sys
 from collections.abc import Sequence
 
@@ -185,8 +186,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starsift").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(master=args.master)
+    # PySpark's own handler calls into the JVM, which fails while another call is waiting there.
+    signal.signal(signal.SIGINT, signal.default_int_handler)
     try:
         _execute(spark, args)
+    except KeyboardInterrupt:
+        for query in spark.streams.active:
+            query.stop()
+        spark.sparkContext.cancelAllJobs()
+        print("starsift: stopped", file=sys.stderr)
+        return 128 + signal.SIGINT
     except StarsiftError as error:
         print(f"starsift: {error}", file=sys.stderr)
         return 1

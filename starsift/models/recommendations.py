@@ -88,10 +88,11 @@ def _for_prolific_authors(journeys: DataFrame, audiences: DataFrame, count: int)
         .repartition("user_id", "start")
         .withColumn("rank", F.explode(F.sequence(start, F.least(last, start + _RANKS_PER_ROW - 1))))
     )
-    candidates = lookup(wanted, ranking.select("rank", "parent_asin"), ["rank"], "inner")
+    # Spark underrates the size of exploded rows. In a left join it cannot broadcast them.
+    candidates = lookup(wanted, ranking.select("rank", "parent_asin"), ["rank"])
     unseen = lookup(candidates, journeys, ["user_id", "parent_asin"], "left_anti")
     best = top_per_group(unseen, ["user_id"], ["rank"], count)
-    return best.select("user_id", "position", "parent_asin")
+    return best.select("user_id", "position", "parent_asin").dropna()
 
 
 def recommend_families(history: DataFrame, count: int = 10) -> DataFrame:

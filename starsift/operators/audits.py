@@ -13,7 +13,7 @@ from starsift.operators.cleaning import (
 )
 from starsift.operators.columns import require_columns
 from starsift.operators.joins import lookup
-from starsift.schema import REVIEW_KEY, REVIEW_SORT_KEY
+from starsift.schema import REVIEW_KEY
 
 # The cleaning rules in order, each with the counters of the rows before and after it.
 CLEANING_STEPS = {
@@ -106,11 +106,12 @@ def rejected_reviews(raw: DataFrame) -> DataFrame:
 def repeated_review_keys(reviews: DataFrame) -> DataFrame:
     """Reviews that occur in several versions, and how those versions differ.
 
-    A plain count finds the few repeated keys first, so the costlier distinct counts see only them.
+    A count of key hashes finds the few suspects first, so the distinct counts see only them.
     """
-    repeated = reviews.groupBy(*REVIEW_KEY).count().where(F.col("count") > 1)
+    hashed = reviews.withColumn("_key_hash", F.xxhash64(*REVIEW_KEY))
+    suspects = hashed.groupBy("_key_hash").count().where(F.col("count") > 1)
     return (
-        lookup(reviews, repeated, REVIEW_SORT_KEY, "left_semi")
+        lookup(hashed, suspects, ["_key_hash"], "left_semi")
         .groupBy(*REVIEW_KEY)
         .agg(
             F.count("*").alias("version_count"),
@@ -119,6 +120,7 @@ def repeated_review_keys(reviews: DataFrame) -> DataFrame:
             F.min("helpful_vote").alias("minimum_helpful_votes"),
             F.max("helpful_vote").alias("maximum_helpful_votes"),
         )
+        .where(F.col("version_count") > 1)
     )
 
 

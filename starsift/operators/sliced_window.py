@@ -18,11 +18,15 @@ from starsift.storage.scratch import materialize
 # 0 for the rows of ordinary keys; the slices of the hot keys are numbered from 1.
 SLICE = "_slice"
 
+# A key is also hot if it has more than one core's share of the rows, and at least this many.
+_FEWEST_HOT_ROWS = 50_000
+
 # Hot keys are told from a sample that holds about this many of one task's rows.
 _SAMPLED_PER_TASK = 200
 
-# Bounds what is broadcast between slices, which is one row for each.
-_MOST_SLICES = 100_000
+# Slices reach their tasks by hash, which is uneven for a handful. The upper limit bounds what is
+# broadcast between slices, which is one row for each.
+_FEWEST_SLICES, _MOST_SLICES = 32, 100_000
 
 
 def _hot(sliced: DataFrame) -> DataFrame:
@@ -47,15 +51,14 @@ class SlicedWindow:
         Their borders come from a sample, so the rows are stored to fix them for all later steps.
         """
         rows = materialize(rows)
-        fraction = min(1.0, _SAMPLED_PER_TASK / self.rows_per_task)
-        sample = rows.select(*self.keys).sample(fraction, seed=0)
-        found = hot_keys(sample, self.keys, self.rows_per_task * fraction).toArrow()
+        found = self._hot_keys(rows).toArrow()
         ordinary = rows.withColumn(SLICE, F.lit(0))
         if found.num_rows == 0:
             return ordinary
 
         hot = F.broadcast(rows.sparkSession.createDataFrame(found))
-        slices = min(sum(found["_tasks"].to_pylist()), _MOST_SLICES)
+        # Half-size slices leave room for the ordinary keys that share a task with them.
+        slices = min(max(2 * sum(found["_tasks"].to_pylist()), _FEWEST_SLICES), _MOST_SLICES)
         sliced = materialize(
             lookup(rows, hot, self.keys, "left_semi")
             .withColumn("_tie_break", F.monotonically_increasing_id())
@@ -89,6 +92,13 @@ class SlicedWindow:
         joined = lookup(measured, F.broadcast(carried), [*self.keys, SLICE])
         return joined.select(*sliced.columns, *map(total, amounts))
 
+    def _hot_keys(self, stored: DataFrame) -> DataFrame:
+        core_share = stored.count() / stored.sparkSession.sparkContext.defaultParallelism
+        limit = min(self.rows_per_task, max(core_share, _FEWEST_HOT_ROWS))
+        fraction = min(1.0, _SAMPLED_PER_TASK / limit)
+        sample = stored.select(*self.keys).sample(fraction, seed=0)
+        return hot_keys(sample, self.keys, limit * fraction)
+
     def _neighbour(
         self, sliced: DataFrame, value: str, name: str, forward: Callable, backward: Callable
     ) -> DataFrame:

@@ -50,6 +50,19 @@ def test_a_lookup_matches_null_keys(spark):
     assert_rows(joins.lookup(left, right, ["key"]), [(None, 1), ("a", 2), ("b", None)])
 
 
+@pytest.mark.parametrize("key", ["if(id % 2 = 0, 0, id)", "if(id % 2 = 0, NULL, id)"])
+def test_spark_splits_a_hot_key_when_the_table_is_an_aggregate(spark, key):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    # Otherwise the small partitions of all other keys would be merged into the fullest one.
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    numbers = session.range(0, 20_000, numPartitions=10)
+    table = numbers.selectExpr(f"{key} AS key", "md5(string(id)) AS payload")
+    assert largest_share(joins.with_group_size(table, ["key"], "size")) < 0.2
+
+
 def test_the_measured_size_grows_with_the_strings(spark):
     short, long = (from_rows(spark, [(text,), (None,)], "text string") for text in ("", "é" * 500))
     assert joins.measured_bytes(long) - joins.measured_bytes(short) == 1000
