@@ -28,6 +28,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, with the scheme of the file system that it lies on."""
+    filesystem, location = locate(spark, path)
+    return filesystem.makeQualified(location).toUri().toString()
+
+
 def join(folder: str, *names: str) -> str:
     """Join path segments with slashes, as URIs do on every platform."""
     return "/".join([str(folder).rstrip("/"), *names])
@@ -93,21 +99,31 @@ def read_first_line(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     filesystem, location = locate(spark, path)
     stream = filesystem.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode("utf-8")
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = True) -> None:
-    """Write a small UTF-8 file, making its folders as needed."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    return read_bytes(spark, path).decode("utf-8")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = True) -> None:
+    """Write a small file, making its folders as needed."""
     filesystem, location = locate(spark, path)
     stream = filesystem.create(location, overwrite)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = True) -> None:
+    """Write a small UTF-8 file, making its folders as needed."""
+    write_bytes(spark, path, text.encode("utf-8"), overwrite)
