@@ -19,9 +19,16 @@ from starsift.llm.html_blocks import Block, Page
 from starsift.llm.jobs import over_texts
 from starsift.llm.min_cut import minimum_cut
 
-_HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
+_SUBHEADINGS = frozenset(["h2", "h3", "h4", "h5", "h6"])
+_HEADINGS = _SUBHEADINGS | {"h1"}
 _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 _LEGAL_NOTE = re.compile(r"©|copyright\b|we use cookies|this \w*site uses cookies", re.IGNORECASE)
+# Headings that open reader comments or teasers, in English, German, French and Spanish.
+_AFTERWORD = re.compile(
+    r"(\d+ |readers?'? |user )?(comments?|responses|replies|kommentare?|commentaires?|comentarios?)"
+    r"( \(\d+\))?:?|leave a (comment|reply)|related (articles|posts|stories)",
+    re.IGNORECASE,
+)
 _FULL_BLOCK_CHARS = 400
 _FARTHEST_STEPS = 8
 _CAPACITY_UNIT = 100
@@ -34,7 +41,7 @@ class BlockModel:
     bias: float = -2.8
     # From 0 for one character to 1 for a full paragraph, on a log scale.
     length: float = 2.6
-    link_share: float = -6.5
+    link_share: float = -5.4
     ends_sentence: float = 0.4
     legal_note: float = -1.5
     heading: float = 1.0
@@ -69,6 +76,15 @@ def _gathered(page: Page, own: list[float]) -> list[float]:
     return own
 
 
+def _afterwords(page: Page) -> dict[int, int]:
+    """For each element that has a heading such as "3 comments", the first child from there on."""
+    return {
+        page.elements[block.element].parent: block.element
+        for block in reversed(page.blocks)
+        if page.elements[block.element].tag in _SUBHEADINGS and _AFTERWORD.fullmatch(block.text)
+    }
+
+
 def _furniture(page: Page) -> list[bool]:
     """Which elements lie in a menu, advert, comment or the like.
 
@@ -81,11 +97,12 @@ def _furniture(page: Page) -> list[bool]:
             prose[block.element] += _prose(block)
     prose = _gathered(page, prose)
     anchors = _gathered(page, [element.tag in ("h1", "main") for element in page.elements])
-    marked = [
-        element.hints.furniture
-        and (element.tag == "header" or not anchors[number] or prose[number] <= prose[0] / 2)
-        for number, element in enumerate(page.elements)
-    ]
+    afterwords = _afterwords(page)
+    marked = []
+    for number, element in enumerate(page.elements):
+        is_wrapper = element.tag != "header" and anchors[number] and prose[number] > prose[0] / 2
+        is_afterword = number >= afterwords.get(element.parent, math.inf)
+        marked.append(is_afterword or (element.hints.furniture and not is_wrapper))
     return _inherited(page, marked)
 
 
