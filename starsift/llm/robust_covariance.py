@@ -11,7 +11,7 @@ shuffled. A last step takes back all vectors that fit, which makes the estimate
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache, partial
 
 import numpy as np
@@ -33,6 +33,9 @@ from starsift.storage.scratch import Scratch
 
 SLICE_ROWS = 1024
 
+# A slice tries this many random starts, and concentrates the best few of all its starts.
+_RANDOM_STARTS, _FINISHED_STARTS = 14, 3
+
 # A group is settled once a step promises to lower its log-determinant by less than this.
 _TOLERANCE = 0.005
 
@@ -65,23 +68,30 @@ def _step(support: float, vectors: np.ndarray, moments: np.ndarray) -> np.ndarra
     return np.append(moments_of(nearest), (before - estimate.squared_distances(nearest)).sum())
 
 
-def concentrate(support: float, vectors: np.ndarray) -> np.ndarray:
-    """The moments of the tightest ``support`` share of some vectors that fit in memory."""
+def _starts(vectors: np.ndarray) -> Iterator[np.ndarray]:
+    """First guesses at the distances: from the medians, and from smallest possible subsets."""
     deviations = vectors - np.median(vectors, axis=0)
     scaled = deviations / (1 + np.median(np.abs(deviations), axis=0))
-    starts = (
-        np.square(scaled).sum(axis=1),
-        np.abs(scaled).max(axis=1),
-        _estimate(moments_of(vectors), 1).squared_distances(vectors),
-    )
-    results = []
-    for distances in starts:
-        moments, gain = moments_of(_nearest(vectors, distances, support)), math.inf
-        while gain > _TOLERANCE:
-            stepped = _step(support, vectors, moments)
-            moments, gain = stepped[:-1], stepped[-1]
-        results.append(moments)
-    return min(results, key=lambda moments: _estimate(moments, support).log_determinant)
+    yield np.square(scaled).sum(axis=1)
+    yield np.abs(scaled).max(axis=1)
+    chance = np.random.default_rng(0)
+    for subset in chance.choice(vectors, (_RANDOM_STARTS, vectors.shape[1] + 1)):
+        yield _estimate(moments_of(subset), 1).squared_distances(vectors)
+
+
+def concentrate(support: float, vectors: np.ndarray) -> np.ndarray:
+    """The moments of the tightest ``support`` share of some vectors that fit in memory."""
+
+    def volume(moments: np.ndarray) -> float:
+        return _estimate(moments, support).log_determinant
+
+    def converged(moments: np.ndarray) -> np.ndarray:
+        while (stepped := _step(support, vectors, moments))[-1] > _TOLERANCE:
+            moments = stepped[:-1]
+        return moments
+
+    guesses = [moments_of(_nearest(vectors, distances, support)) for distances in _starts(vectors)]
+    return min(map(converged, sorted(guesses, key=volume)[:_FINISHED_STARTS]), key=volume)
 
 
 def _reweight(support: float, vectors: np.ndarray, moments: np.ndarray) -> np.ndarray:
