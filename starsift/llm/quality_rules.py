@@ -91,5 +91,5 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with all their columns."""
-    rejected = _verdicts(docs, rules).where("NOT kept").select("key")
+    rejected = _verdicts(docs, rules).where("NOT kept").select("key").hint("shuffle_hash")
     return keyed(docs, "lang", "source", "text").join(rejected, "key", "left_anti").select("doc.*")
