@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.fingerprints import set_fingerprint
-from starsift.graph.overlaps import candidate_pairs, common_elements
+from starsift.graph.overlaps import CROWD, candidate_pairs, common_elements
 from starsift.operators.authors import signed
-from starsift.operators.joins import lookup, with_group_size
+from starsift.operators.joins import lookup, tiled_join, with_group_size
 from starsift.operators.windows import top_per_group
 from starsift.storage.scratch import materialize
 
-# The most families that an ordinary author has reviewed.
-ORDINARY_FAMILIES = 1000
+# The most families that an ordinary author has reviewed. Their pairs then fill half a tile at most.
+ORDINARY_FAMILIES = CROWD
 
 _LEAST_SHARED = 2
 _CLASS_PAIR = ("class_a", "class_b")
@@ -80,7 +80,7 @@ def _prolific_candidates(
         ["class_b"],
         "inner",
     )
-    pairs = lookup(classes.toDF("a", "class_a"), offered, ["class_a"], "inner")
+    pairs = tiled_join(classes.toDF("a", "class_a"), materialize(offered), "class_a", CROWD)
     return pairs.where("a <> b").select("a", "b")
 
 

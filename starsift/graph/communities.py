@@ -4,32 +4,41 @@ The method is that of Blondel et al., "Fast unfolding of communities in large ne
 nodes move to the neighbouring community that raises modularity most, then communities merge in
 the same way. Modularity discounts links that mere size would explain, so a best seller does not
 pull every family into one community.
+
+Nodes that move at the same time can spoil each other's gain. So every sweep is measured, and kept
+only if it raised the modularity.
 """
 
-from collections.abc import Sequence
+import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.graph.journeys import author_journeys, family_moves
+from starsift.operators.authors import signed
 from starsift.operators.columns import union_by_name
-from starsift.operators.joins import lookup
+from starsift.operators.joins import lookup, with_group_size
 from starsift.storage.scratch import Scratch, materialize
 
+# A sweep or a level that adds less modularity than this counts as stalled.
+LEAST_GAIN = 0.005
+
 # The share of nodes that may move in one sweep. If all did, neighbours would only swap places.
-_MOVING_PERCENT = 70
+# After a stalled sweep the next share is used, and the level ends when none is left.
+_MOVING_PERCENTS = (70, 35)
 
 # Between equal gains a node stays, or else takes the community with the highest hash.
 _STAYING_BONUS = 1e-6
 
 
-def _sweep(edges: DataFrame, nodes: DataFrame, total_weight: int, number: int) -> DataFrame:
-    """Move a share of the nodes, chosen by hash, to their best community."""
+def _assess(edges: DataFrame, nodes: DataFrame, total_weight: int) -> DataFrame:
+    """Add each node's ``best`` community, and the ``worth`` of its place in its present one.
+
+    The worths add up to the modularity, but for a constant.
+    """
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
     members = lookup(nodes, volumes, ["community"], "inner")
-    moves = F.pmod(F.xxhash64("node", F.lit(number)), F.lit(100)) < _MOVING_PERCENT
     neighbours = members.select(F.col("node").alias("neighbour"), "community", "volume")
-    offers = lookup(edges.where(moves).where("node <> neighbour"), neighbours, ["neighbour"])
+    offers = lookup(edges.where("node <> neighbour"), neighbours, ["neighbour"])
     options = (
         union_by_name([offers, members.withColumns({"weight": F.lit(0), "stays": F.lit(True)})])
         .groupBy("node", "degree", "community", "volume")
@@ -40,19 +49,38 @@ def _sweep(edges: DataFrame, nodes: DataFrame, total_weight: int, number: int) -
     gain = F.col("weight") - degree * ((F.col("volume") - stays * degree) / total_weight)
     tie_break = _STAYING_BONUS * (stays + F.hash("community") / 2.0**32)
     return options.groupBy("node", "degree").agg(
-        F.max_by("community", gain + tie_break).alias("community")
+        F.max_by("community", stays).alias("community"),
+        F.max_by("community", gain + tie_break).alias("best"),
+        F.sum(stays * gain / total_weight).alias("worth"),
     )
 
 
-def _settle(edges: DataFrame, sweeps: int, scratch: Scratch) -> DataFrame:
-    """Each node's ``community`` after ``sweeps`` sweeps that start from one community per node."""
+def _move(assessed: DataFrame, percent: int, sweep: int) -> DataFrame:
+    """Let a share of the nodes, chosen by hash, go to their best community."""
+    moves = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(100)) < percent
+    community = F.when(moves, F.col("best")).otherwise(F.col("community"))
+    return assessed.select("node", "degree", community.alias("community"))
+
+
+def _settle(edges: DataFrame, least_gain: float, scratch: Scratch) -> tuple[DataFrame, float]:
+    """Each node's ``community`` once sweeps stall, and the gain over one community per node."""
     degrees = scratch.store(edges.groupBy("node").agg(F.sum("weight").alias("degree")))
     total_weight = degrees.agg(F.sum("degree")).first()[0] or 1
     edges = scratch.store(lookup(edges, degrees, ["node"]))
-    nodes = degrees.withColumn("community", F.col("node"))
-    for number in range(sweeps):
-        nodes = scratch.store(_sweep(edges, nodes, total_weight, number))
-    return nodes.select("node", "community")
+
+    def measured(nodes: DataFrame) -> tuple[DataFrame, float]:
+        assessed = scratch.store(_assess(edges, nodes, total_weight))
+        return assessed, assessed.agg(F.sum("worth")).first()[0] or 0.0
+
+    kept, start = measured(degrees.withColumn("community", F.col("node")))
+    reached, sweeps = start, itertools.count()
+    for percent in _MOVING_PERCENTS:
+        gain = least_gain
+        while gain >= least_gain:
+            moved, modularity = measured(_move(kept, percent, next(sweeps)))
+            if (gain := modularity - reached) > 0:
+                kept, reached = moved, modularity
+    return kept.select("node", "community"), reached - start
 
 
 def _relabel(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -63,41 +91,46 @@ def _relabel(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return edges.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
 
 
-def modularity_communities(links: DataFrame, sweeps: Sequence[int] = (8, 3)) -> DataFrame:
+def modularity_communities(links: DataFrame, least_gain: float = LEAST_GAIN) -> DataFrame:
     """A ``community`` for every ``node`` on the ``source``, ``target``, ``weight`` links.
 
-    Direction is ignored. ``sweeps`` gives the number of sweeps on each level of merging.
+    Direction is ignored. Communities merge until a level adds less than ``least_gain``.
     """
+    if least_gain <= 0:
+        raise ValueError("The least gain must be above 0, or the search could not end")
     forward = links.select("source", "target", "weight").toDF("node", "neighbour", "weight")
     with Scratch(links.sparkSession) as scratch:
         forward = scratch.store(forward)
         edges = forward.union(forward.select("neighbour", "node", "weight"))
-        assignment = level = _settle(edges, sweeps[0], scratch)
-        for count in sweeps[1:]:
+        level, gain = _settle(edges, least_gain, scratch)
+        assignment = level
+        while gain >= least_gain:
             edges = scratch.store(_relabel(edges, level))
-            level = _settle(edges, count, scratch)
-            merged = lookup(assignment.toDF("member", "node"), level, ["node"])
-            assignment = merged.select(F.col("member").alias("node"), "community")
+            level, gain = _settle(edges, least_gain, scratch)
+            members = lookup(assignment.toDF("member", "node"), level, ["node"])
+            assignment = members.select(F.col("member").alias("node"), "community")
         return materialize(assignment)
 
 
-def family_communities(reviews: DataFrame) -> DataFrame:
+def family_communities(reviews: DataFrame, least_gain: float = LEAST_GAIN) -> DataFrame:
     """Per family: its community, named for the member with the most authors, and its size.
 
-    Two families are linked once for every author who reviewed one straight after the other, so a
-    prolific author adds links in proportion to their reviews and not to the square of them. A
-    family without links is a community of its own.
+    The search runs on the graph of authors and families. That ties together all families with a
+    common author, yet has only one link per author and family. A family that shares no author is
+    a community of its own.
     """
-    links = family_moves(author_journeys(reviews))
-    # The search runs on hashes, which aggregate far faster than names. Should two families share
+    # The search runs on hashes, which aggregate far faster than names. Should two nodes share
     # one, they merely share a community.
-    hashed = links.withColumns({end: F.xxhash64(end) for end in ("source", "target")})
+    ends = [F.xxhash64("user_id", F.lit("author")), F.xxhash64("parent_asin")]
+    visits = signed(reviews).select(*ends).toDF("source", "target").distinct()
+    links = with_group_size(visits, ["source"], "families").where("families > 1")
+    found = modularity_communities(links.withColumn("weight", F.lit(1)), least_gain)
     audiences = (
         reviews.groupBy("parent_asin")
         .agg(F.count_distinct("user_id").alias("reviewer_count"))
         .withColumn("node", F.xxhash64("parent_asin"))
     )
-    families = lookup(audiences, modularity_communities(hashed), ["node"]).withColumn(
+    families = lookup(audiences, found, ["node"]).withColumn(
         "community", F.coalesce("community", "node")
     )
     most_authors_first = F.struct(-F.col("reviewer_count"), "parent_asin")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.columns import union_by_name
-from starsift.operators.joins import lookup, with_group_size
+from starsift.operators.joins import lookup, tiled_join, with_group_size
 from starsift.operators.windows import top_per_group
 from starsift.storage.scratch import materialize
 
@@ -67,7 +67,7 @@ def candidate_pairs(members: DataFrame, shared: int, crowd: int = CROWD) -> Data
         by_load = with_group_size(crowded, ["owner"], "crowds")
         busy = by_load.where(F.col("crowds") > crowd).select("group", F.col("owner").alias("other"))
         found.append(
-            lookup(crowded, busy, ["group"], "inner")
+            tiled_join(crowded.select("group", "owner"), busy, "group", crowd)
             .where("owner <> other")
             .select(F.least("owner", "other").alias("a"), F.greatest("owner", "other").alias("b"))
         )

@@ -22,9 +22,6 @@ _FOLDS = 5
 # A word is taken to occur in this many more reviews that tell nothing, which weakens rare words.
 _SMOOTHING = 4
 
-# Weaker clues are left out of the model, so a word points at ten categories at most.
-_WEAKEST_CLUE = 0.1
-
 # Evidence is summed in whole millionths, so that the order of a sum cannot break a tie.
 _UNITS = 1_000_000
 
@@ -43,7 +40,7 @@ def _uses_in_other_folds(worded: DataFrame) -> DataFrame:
     )
 
 
-def _clues(worded: DataFrame) -> DataFrame:
+def _clues(worded: DataFrame, weakest_clue: float) -> DataFrame:
     """Per fold, word and category: the ``evidence`` that one review with the word gives."""
     uses = materialize(_uses_in_other_folds(worded))
     totals = uses.groupBy("word", "fold").agg(F.sum("uses").alias("total"))
@@ -55,7 +52,7 @@ def _clues(worded: DataFrame) -> DataFrame:
     strength = F.try_divide(share - usual, 1 - usual) * total / (total + _SMOOTHING)
     return (
         lookup(shares, overall, ["category", "fold"])
-        .where(strength >= _WEAKEST_CLUE)
+        .where(strength >= weakest_clue)
         .select("word", "fold", "category", F.floor(_UNITS * strength).alias("evidence"))
     )
 
@@ -78,11 +75,14 @@ def _commonest_among_others(products: DataFrame) -> Column:
     return F.array_min(F.array(*[by_others(F.get(leaders.scalar(), i)) for i in (0, 1)]))["name"]
 
 
-def predict_categories(reviews: DataFrame, metadata: DataFrame) -> DataFrame:
+def predict_categories(
+    reviews: DataFrame, metadata: DataFrame, weakest_clue: float = 0.1
+) -> DataFrame:
     """Per reviewed asin: ``review_count``, ``known_category`` and ``predicted_category``.
 
     Without any clue, a product gets the commonest category. The prediction is null only if no
-    other reviewed asin has a category.
+    other reviewed asin has a category. Clues that close less than ``weakest_clue`` of the gap
+    are left out of the model, so a word points at few categories; 0 keeps them all.
     """
     fold = F.pmod(F.hash("asin"), F.lit(_FOLDS)).alias("fold")
     words = distinct_words(F.col("text")).alias("words")
@@ -91,7 +91,7 @@ def predict_categories(reviews: DataFrame, metadata: DataFrame) -> DataFrame:
 
     mentions = worded.select("asin", "fold", F.explode("words").alias("word"))
     evidence = (
-        salted_lookup(mentions, _clues(worded), ["word", "fold"])
+        salted_lookup(mentions, _clues(worded, weakest_clue), ["word", "fold"])
         .dropna(subset=["evidence"])
         .groupBy("asin", "category")
         .agg(F.sum("evidence").alias("evidence"))

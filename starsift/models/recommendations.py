@@ -2,11 +2,10 @@
 
 A family's score is the number of authors who went on to it from the author's latest family, plus
 a prior in proportion to its audience. So what follows the latest family decides where that is
-well known, and popularity decides where it is not. For a prolific author the latest family says
-little, and popularity decides alone.
+well known, and popularity decides where it is not.
 
-An author of ``n`` families finds ``count`` new ones among the best ``n + count``. So every list is
-exact, and the work is linear in the history.
+An author of ``n`` families finds ``count`` new ones among the best ``n + count`` followers and
+the ``n + count`` most popular. So every list is exact, and the work is linear in the history.
 """
 
 from pyspark.sql import DataFrame
@@ -18,86 +17,101 @@ from starsift.operators.sliced_window import SlicedWindow
 from starsift.operators.windows import top_per_group
 from starsift.storage.scratch import materialize
 
+# Up to this many families, an author is served from a shortlist that fits in one row.
+SHORTLISTED_FAMILIES = 20
+
 # The popularity prior weighs as much as this many observed moves.
 _PRIOR_MOVES = 100
 
 # Taken off every count of moves, since a single move is mostly chance.
 _MOVE_DISCOUNT = 0.8
 
-# An author of more families than this is prolific.
-_ORDINARY_FAMILIES = 20
-
 # The longest list of ranks that is built in one row.
 _RANKS_PER_ROW = 4096
 
+_BEST_FIRST = ("negated_score", "target")
 
-def _shortlists(journeys: DataFrame, audiences: DataFrame, length: int) -> DataFrame:
-    """Per ``latest`` family: the ``shortlist`` of the best-scoring families, in order."""
+
+def _scores(journeys: DataFrame) -> DataFrame:
+    """The score of each ``target`` after each ``source`` that it follows, and after no source."""
+    audiences = materialize(journeys.groupBy(F.col("parent_asin").alias("target")).count())
     prior = _PRIOR_MOVES * F.col("count") / audiences.agg(F.sum("count")).scalar()
-    popular = audiences.select(F.col("parent_asin").alias("target"), prior.alias("score"))
-    following = lookup(family_moves(journeys), popular, ["target"]).withColumn(
-        "score", F.col("score") + F.col("weight") - _MOVE_DISCOUNT
-    )
-    best_first = [-F.col("score"), "target"]
-    entries = F.collect_list(F.struct(*best_first))
-    overall = popular.orderBy(*best_first).limit(length).agg(entries).scalar()
+    moves = lookup(family_moves(journeys), audiences, ["target"])
+    observed = F.coalesce(F.col("weight") - _MOVE_DISCOUNT, F.lit(0))
+    rows = moves.unionByName(audiences, allowMissingColumns=True)
+    return materialize(rows.select("source", "target", (-prior - observed).alias("negated_score")))
+
+
+def _shortlists(scores: DataFrame, length: int) -> DataFrame:
+    """Per ``latest`` family: the ``shortlist`` of the best-scoring families, in order."""
+    popular = scores.where("source IS NULL")
+    entries = F.collect_list(F.struct(*_BEST_FIRST))
+    overall = popular.orderBy(*_BEST_FIRST).limit(length).agg(entries).scalar()
     followers = (
-        top_per_group(following, ["source"], best_first, length)
-        .groupBy(F.col("source").alias("parent_asin"))
+        top_per_group(scores.where("source IS NOT NULL"), ["source"], _BEST_FIRST, length)
+        .groupBy(F.col("source").alias("latest"))
         .agg(entries.alias("followers"))
     )
     merged = F.sort_array(F.concat(F.coalesce("followers", F.array()), overall))["target"]
-    return audiences.join(followers, "parent_asin", "left").select(
-        F.col("parent_asin").alias("latest"),
-        F.slice(F.array_distinct(merged), 1, length).alias("shortlist"),
-    )
+    families = popular.select(F.col("target").alias("latest")).join(followers, "latest", "left")
+    shortlist = F.slice(F.array_distinct(merged), 1, length)
+    return families.select("latest", shortlist.alias("shortlist"))
 
 
-def _for_ordinary_authors(journeys: DataFrame, audiences: DataFrame, count: int) -> DataFrame:
-    """The shortlist of each author's latest family, less the families that they know."""
+def _from_shortlists(journeys: DataFrame, scores: DataFrame, count: int, limit: int) -> DataFrame:
+    """For authors of up to ``limit`` families: their latest one's shortlist, less those known."""
     visit = F.struct("first_reviewed", "parent_asin")
-    # One family more than the limit is enough to tell that an author is prolific.
+    # One family more than the limit is enough to tell that an author is beyond it.
     authors = (
-        top_per_group(journeys, ["user_id"], ["parent_asin"], _ORDINARY_FAMILIES + 1)
+        top_per_group(journeys, ["user_id"], ["parent_asin"], limit + 1)
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list(visit), asc=False)["parent_asin"].alias("known"))
-        .where(F.array_size("known") <= _ORDINARY_FAMILIES)
+        .where(F.array_size("known") <= limit)
         .withColumn("latest", F.get("known", 0))
     )
-    shortlists = _shortlists(journeys, audiences, _ORDINARY_FAMILIES + count)
     unseen = F.slice(F.array_except("shortlist", "known"), 1, count)
     return (
-        lookup(authors, shortlists, ["latest"])
+        lookup(authors, _shortlists(scores, limit + count), ["latest"])
         .select("user_id", F.posexplode(unseen).alias("position", "parent_asin"))
         .withColumn("position", F.col("position") + 1)
     )
 
 
-def _for_prolific_authors(journeys: DataFrame, audiences: DataFrame, count: int) -> DataFrame:
-    """The most popular families that each author does not know, found row by row."""
-    by_audience = SlicedWindow(["everyone"], ["negated_count", "parent_asin"])
-    families = audiences.withColumns({"everyone": F.lit(True), "negated_count": -F.col("count")})
-    ranking = by_audience.totals_before(by_audience.slice(families), {"rank": F.lit(1)})
+def _row_by_row(journeys: DataFrame, scores: DataFrame, count: int, limit: int) -> DataFrame:
+    """The same lists for authors of more families, whose candidates are spread over tasks."""
+    by_score = SlicedWindow(["source"], _BEST_FIRST)
+    ranking = by_score.totals_before(by_score.slice(scores), {"rank": F.lit(1)})
 
-    start, last = F.col("start"), F.col("count") + count - 1
+    latest = F.max(F.struct("first_reviewed", "parent_asin"))["parent_asin"]
+    start, last = F.col("start"), F.col("families") + count - 1
     wanted = (
         journeys.groupBy("user_id")
-        .count()
-        .where(F.col("count") > _ORDINARY_FAMILIES)
+        .agg(F.count("*").alias("families"), latest.alias("latest"))
+        .where(F.col("families") > limit)
+        .withColumn("source", F.explode(F.array("latest", F.lit(None))))
         .withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_ROW))))
         .repartition("user_id", "start")
         .withColumn("rank", F.explode(F.sequence(start, F.least(last, start + _RANKS_PER_ROW - 1))))
     )
     # Spark underrates the size of exploded rows. In a left join it cannot broadcast them.
-    candidates = lookup(wanted, ranking.select("rank", "parent_asin"), ["rank"])
+    candidates = (
+        lookup(wanted, ranking, ["source", "rank"])
+        .groupBy("user_id", F.col("target").alias("parent_asin"))
+        .agg(F.min("negated_score").alias("negated_score"))
+    )
     unseen = lookup(candidates, journeys, ["user_id", "parent_asin"], "left_anti")
-    best = top_per_group(unseen, ["user_id"], ["rank"], count)
+    best_first = [F.asc_nulls_last("negated_score"), "parent_asin"]
+    best = top_per_group(unseen, ["user_id"], best_first, count)
     return best.select("user_id", "position", "parent_asin").dropna()
 
 
-def recommend_families(history: DataFrame, count: int = 10) -> DataFrame:
-    """Per author, the ``count`` best-scoring families that they have not reviewed, by position."""
+def recommend_families(
+    history: DataFrame, count: int = 10, shortlisted_families: int = SHORTLISTED_FAMILIES
+) -> DataFrame:
+    """Per author, the ``count`` best-scoring families that they have not reviewed, by position.
+
+    ``shortlisted_families`` only chooses the plan; the result is the same for any value.
+    """
     journeys = author_journeys(history)
-    audiences = materialize(journeys.groupBy("parent_asin").count())
-    ordinary = _for_ordinary_authors(journeys, audiences, count)
-    return ordinary.union(_for_prolific_authors(journeys, audiences, count))
+    arguments = journeys, _scores(journeys), count, shortlisted_families
+    return _from_shortlists(*arguments).union(_row_by_row(*arguments))

@@ -7,9 +7,6 @@ from starsift.operators.categories import count_by_category
 from starsift.operators.joins import lookup
 from starsift.storage.scratch import materialize
 
-# How many recent years shape the season. Stray early dates lie outside them.
-_SEASON_YEARS = 3
-
 # The part of last year's growth, on a log scale, that is expected to go on.
 _GROWTH_DAMPING = 0.5
 
@@ -17,11 +14,18 @@ _GROWTH_DAMPING = 0.5
 _POOLING_REVIEWS = 500
 
 
-def forecast_volume(reviews: DataFrame, metadata: DataFrame, year: int) -> DataFrame:
+def forecast_volume(
+    reviews: DataFrame,
+    metadata: DataFrame,
+    year: int,
+    season_years: int = 3,
+    most_growth: float = 2.0,
+) -> DataFrame:
     """Per category with earlier reviews and month of ``year``: the actual and forecast count.
 
     The forecast uses earlier years only. It grows last year's total by part of last year's growth
-    and spreads it over the months as in recent years. Small categories borrow both from the whole.
+    and spreads it over the months as in the last ``season_years``. Small categories borrow both
+    from the whole. Growth from next to nothing says little, so ``most_growth`` caps its factor.
     """
     counts = materialize(count_by_category(reviews, metadata, "review_year", "review_month"))
     age, count = year - F.col("review_year"), F.col("review_count")
@@ -29,7 +33,7 @@ def forecast_volume(reviews: DataFrame, metadata: DataFrame, year: int) -> DataF
         "actual_count": age == 0,
         "last_year": age == 1,
         "year_before": age == 2,
-        "recent": age.between(1, _SEASON_YEARS),
+        "recent": age.between(1, season_years),
     }
     by_month = counts.groupBy("category", "review_month").agg(
         *[F.sum(F.when(within, count)).alias(name) for name, within in periods.items()]
@@ -53,8 +57,7 @@ def forecast_volume(reviews: DataFrame, metadata: DataFrame, year: int) -> DataF
     growth = (last_year + _POOLING_REVIEWS * pooled_growth) / (year_before + _POOLING_REVIEWS)
     borrowed = _POOLING_REVIEWS * F.col("pooled") / pooled_recent
     season = (F.col("recent") + borrowed) / (recent + _POOLING_REVIEWS)
-    # Growth from next to nothing says little, so the forecast at most doubles last year.
-    forecast = last_year * F.least(F.pow(growth, _GROWTH_DAMPING), F.lit(2.0)) * season
+    forecast = last_year * F.least(F.pow(growth, _GROWTH_DAMPING), F.lit(most_growth)) * season
     return lookup(months, pooled_season, ["review_month"]).select(
         "category", "review_month", "actual_count", forecast.alias("forecast_count")
     )

@@ -83,3 +83,31 @@ def salted_lookup(
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the number of rows that share each row's ``keys``, without gathering them in a task."""
     return lookup(rows, rows.groupBy(*keys).agg(F.count("*").alias(name)), keys, "inner")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int) -> DataFrame:
+    """An inner join in which one ``key`` may have many rows on both sides.
+
+    Spark splits tasks by the bytes that they read, which misses a small input with a huge
+    output. Here each key's output is cut into tiles of about ``tile_rows`` by ``tile_rows`` rows,
+    which are dealt over all tasks. Besides ``key``, the sides must share no column name.
+    """
+
+    def strips(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(key).agg(F.ceil(F.count("*") / tile_rows).alias(f"{name}s"))
+
+    grid = strips(left, "_row").join(strips(right, "_column"), key)
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile = [key, "_row", "_column"]
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            lookup(side, grid, [key], "inner")
+            .withColumn(own, F.pmod(F.xxhash64(*map(quoted, side.columns)), f"{own}s"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1)))
+            .drop("_rows", "_columns")
+            .repartition(tasks, *tile)
+        )
+
+    columns = dealt(right, "_column", "_row").hint("shuffle_hash")
+    return dealt(left, "_row", "_column").join(columns, tile).drop("_row", "_column")

@@ -5,33 +5,14 @@ from pyspark.sql import functions as F
 
 from starsift.functions.labels import NEGATIVE, NEUTRAL, POSITIVE
 from starsift.functions.numbers import AVERAGE_DECIMALS, rounded_mean
-from starsift.functions.text import WHOLE_REVIEW, distinct_words, plain_text
+from starsift.functions.opinions import judged_terms
+from starsift.functions.text import WHOLE_REVIEW, distinct_words
 from starsift.operators.catalog import categorize_reviews
 from starsift.operators.derive import with_sentiment
 from starsift.operators.joins import lookup
-from starsift.operators.windows import top_per_group
+from starsift.operators.sliced_window import SlicedWindow
 from starsift.storage.scratch import materialize
 
-# English words that open a noun phrase, and verbs that attach an opinion to it.
-_DETERMINERS = ("the", "its", "this", "these", "their")
-_OPINION_VERBS = (
-    "is",
-    "are",
-    "was",
-    "were",
-    "has",
-    "have",
-    "feels",
-    "felt",
-    "looks",
-    "seems",
-    "sounds",
-    "works",
-    "arrived",
-    "came",
-)
-_SUBJECT = rf"\b(?:{'|'.join(_DETERMINERS)}) (\p{{L}}++) (?:{'|'.join(_OPINION_VERBS)})\b"
-
 
 def sentiment_terms(reviews: DataFrame, minimum_reviews: int = 5) -> DataFrame:
     """Per word: the positive and negative reviews that use it, and its ``complaint_ratio``.
@@ -60,11 +41,11 @@ def _word_totals(reviews: DataFrame, metadata: DataFrame) -> DataFrame:
     The category is joined before a text is split, so each task sums its words to a vocabulary.
     """
     text = F.col("text")
-    subjects = F.regexp_extract_all(plain_text(text), F.lit(_SUBJECT), 1)
+    terms = F.array_union(distinct_words(text), "subjects")
     return (
         with_sentiment(categorize_reviews(reviews, metadata))
-        .withColumn("subjects", subjects)
-        .withColumn("word", F.explode(F.array_append(distinct_words(text), WHOLE_REVIEW)))
+        .withColumn("subjects", judged_terms(text))
+        .withColumn("word", F.explode(F.array_append(terms, WHOLE_REVIEW)))
         .groupBy("category", "word")
         .agg(
             F.count("*").alias("review_count"),
@@ -76,18 +57,16 @@ def _word_totals(reviews: DataFrame, metadata: DataFrame) -> DataFrame:
 
 
 def review_topics(
-    reviews: DataFrame,
-    metadata: DataFrame,
-    topics_per_category: int = 25,
-    subject_share: float = 0.15,
+    reviews: DataFrame, metadata: DataFrame, subject_share: float = 0.15
 ) -> DataFrame:
-    """The topics that each category's reviews raise most, and how those reviews rate.
+    """Every topic that each category's reviews raise, commonest first, and how they rate.
 
     Topics are discovered, not listed: a word is one if at least ``subject_share`` of the reviews
-    that use it, and at least two, pass judgement on it, as in "the battery is ...". Every review
-    that uses the word then counts for the topic. ``rating_gap`` compares those reviews with the
-    whole category. ``lift`` is near 1 for a topic that all categories share, such as delivery,
-    and high for a category's own components.
+    that use it, and at least two, pass judgement on it, as in "the battery is ..." or "slow
+    delivery". Every review that uses the word then counts for the topic; a two-word topic counts
+    the reviews that judge it. ``rating_gap`` compares those reviews with the whole category.
+    ``lift`` is near 1 for a topic that all categories share, such as delivery, and high for a
+    category's own components.
     """
     totals = materialize(_word_totals(reviews, metadata))
     count, word = F.col("review_count"), F.col("word")
@@ -102,14 +81,14 @@ def review_topics(
         .agg(F.sum(count).alias("topic_reviews"), F.sum("subject_count").alias("judged"))
         .where(F.col("judged") >= F.greatest(F.lit(2), subject_share * F.col("topic_reviews")))
     )
-    leading = top_per_group(
-        totals.join(topics, "word"), ["category"], [count.desc(), word], topics_per_category
-    )
+    by_count = SlicedWindow(["category"], ["negated_count", "word"])
+    raised = by_count.slice(totals.join(topics, "word").withColumn("negated_count", -count))
+    ranked = by_count.totals_before(raised, {"commoner": F.lit(1)})
     share = count / F.col("category_reviews")
     gap = F.col("rating_sum") / count - F.col("category_rating")
-    return lookup(leading, categories, ["category"]).select(
+    return lookup(ranked, categories, ["category"]).select(
         "category",
-        "position",
+        (F.col("commoner") + 1).cast("int").alias("position"),
         word.alias("topic"),
         count,
         share.alias("review_share"),

@@ -2,12 +2,13 @@
 
 import itertools
 import random
+from collections import Counter
 
 import numpy
 import pytest
 
 from starsift.graph.audiences import co_reviewed_families
-from starsift.graph.communities import family_communities
+from starsift.graph.communities import family_communities, modularity_communities
 from starsift.graph.components import connected_components
 from starsift.graph.influence import family_influence
 from starsift.graph.overlaps import candidate_pairs
@@ -77,6 +78,23 @@ def test_planted_markets_are_found_despite_a_shared_best_seller(spark):
     assert community["unlinked"] == "unlinked"
 
 
+def test_noisy_markets_are_divided_about_as_well_as_they_were_planted(spark):
+    draw = random.Random(6)
+    links = [
+        (node, draw.randrange(600) if draw.random() < 0.2 else node // 50 * 50 + draw.randrange(50))
+        for node in [*range(600)] * 5
+    ]
+
+    def modularity(community: dict) -> float:
+        volumes = Counter(community[node] for link in links for node in link)
+        inside = sum(community[a] == community[b] for a, b in links) / len(links)
+        return inside - sum((volume / (2 * len(links))) ** 2 for volume in volumes.values())
+
+    table = from_rows(spark, [(*link, 1) for link in links], "source int, target int, weight int")
+    found = dict(rows(modularity_communities(table)))
+    assert modularity(found) >= 0.95 * modularity({node: node // 50 for node in range(600)})
+
+
 @pytest.mark.parametrize("ordinary_families", [1, 4])
 def test_prolific_accounts_count_exactly_toward_related_families(
     spark, tmp_path, ordinary_families

@@ -13,6 +13,7 @@ from starsift.models.recommendations import recommend_families
 from starsift.models.volume_forecast import forecast_volume
 from starsift.operators.terms import review_topics
 from starsift.queries import models
+from starsift.sources.tables import read_valid
 from tests.builders import catalog, clean, millis, product, review
 from tests.compare import assert_rows, clean_frame, frame, rows
 
@@ -114,7 +115,7 @@ def test_recommendations_end_when_the_candidates_run_out(spark):
     assert rows(recommend_families(clean(spark, *history))) == [("one", 1, "B"), ("one", 2, "C")]
 
 
-def test_prolific_authors_get_the_most_popular_families_that_they_lack(spark):
+def test_prolific_authors_get_families_that_they_lack(spark):
     families = [f"F{number:02d}" for number in range(60)]
     reviewed = {f"knows {size}": families[:size] for size in (20, 21, 55, 60)}
     history = [review(user_id=author, asin=f) for author, known in reviewed.items() for f in known]
@@ -126,6 +127,12 @@ def test_prolific_authors_get_the_most_popular_families_that_they_lack(spark):
     assert_rows(recommend_families(clean(spark, *history)), expected)
 
 
+def test_the_shortlist_limit_changes_no_recommendation(spark, medium_data):
+    history = read_valid(spark, medium_data)
+    few, usual, many = (rows(recommend_families(history, 10, limit)) for limit in (1, 20, 1000))
+    assert few == usual == many
+
+
 def test_segments_explain_much_of_the_differences_between_authors(spark, medium_data):
     authors = frame(models.reviewer_segments(spark, medium_data))
     habits = authors[["average_rating", "verified_share"]].join(
@@ -214,3 +221,17 @@ def test_topics_are_the_things_that_reviews_pass_judgement_on(spark):
             (None, 1, "delivery", 1, 1.0, -2.0),
         ],
     )
+
+
+def test_every_topic_is_returned_however_it_is_judged(spark):
+    parts = [a + b for a in "bcdfgh" for b in ("ex", "ox", "ix", "ux", "ax")]
+    texts = [
+        *[f"The {part} is fine." for part in parts],
+        "Slow delivery, but good for now.",
+        "The battery life is short.",
+        "Der Akku ist schwach.",
+        "La pantalla es pequeña.",
+    ]
+    reviews = clean(spark, *[review(text=text, user_id=user) for text in texts for user in "uv"])
+    topics = rows(review_topics(reviews, catalog(spark)), "topic")
+    assert topics == sorted(zip([*parts, "delivery", "battery life", "akku", "pantalla"]))

@@ -146,3 +146,11 @@ def test_cumulative_counts_carry_over_blocks(spark):
         result.select("value", "count_below", "count_total"),
         [(value, count, total) for value, count in zip(counts, below, strict=False)],
     )
+
+
+def test_a_key_that_is_crowded_on_both_sides_gives_even_task_output(spark):
+    crowd = spark.range(4000).selectExpr("if(id < 3990, 0, id) AS group", "id AS owner")
+    busy = spark.range(201).selectExpr("id div 200 AS group", "id AS other")
+    pairs = joins.tiled_join(crowd, busy, "group", tile_rows=32)
+    assert pairs.count() == pairs.distinct().count() == 3990 * 200
+    assert largest_share(pairs) < 1.4 / int(spark.conf.get("spark.sql.shuffle.partitions"))
