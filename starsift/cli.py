@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.errors import MissingInputError, StarsiftError
 from starsift.operators.sql import run_sql
 from starsift.plans.cleaning import backfill_year
+from starsift.plans.erasure import erase_authors
 from starsift.plans.layout import OutputLayout
 from starsift.plans.maintenance import ProductPerformance, ReviewTable
 from starsift.plans.stages import STAGES, run_stages
@@ -24,6 +25,7 @@ from starsift.sources.stored_reviews import read_clean_table
 from starsift.sources.tables import read_parquet
 from starsift.storage import filesystem
 from starsift.storage.scratch import release_scratch
+from starsift.storage.year_table import FILE_BYTES, YearTable
 from starsift.streaming.category_trend import CategoryTrend
 from starsift.streaming.feed import FeedJob, read_feed_stream
 from starsift.streaming.helpful import MostHelpfulList
@@ -47,9 +49,8 @@ _FEED_JOBS = {
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean reviews, describe and analyze them, and write the findings."""
-    ran = run_stages(
-        spark, args.reviews, args.folder, args.stages, args.metadata, args.rerun, args.by_year
-    )
+    options = args.stages, args.metadata, args.rerun, args.by_year, args.keep_undeclared
+    ran = run_stages(spark, args.reviews, args.folder, *options)
     print(f"Ran stages {ran}." if ran else "Everything is up to date.")
 
 
@@ -59,6 +60,18 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     backfill_year(OutputLayout(args.folder).clean_reviews, args.year, *sources)
 
 
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase some authors' reviews from a clean table that is stored by year."""
+    report, _ = erase_authors(read_parquet(spark, args.requests), OutputLayout(args.folder))
+    print(f"Erased {report.erased_reviews:,} reviews for {report.requests:,} requests.")
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of a clean table that is stored by year."""
+    table = YearTable(spark, OutputLayout(args.folder).clean_reviews)
+    print(f"Rewrote {len(table.compact(args.file_mib * 2**20))} years.")
+
+
 def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge deliveries into a table of current reviews or of product performance."""
     table = _MAINTAINED_TABLES[args.table](spark, args.folder)
@@ -131,12 +144,21 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--stages", type=int, nargs="+", choices=STAGES, default=list(STAGES))
     run.add_argument("--rerun", action="store_true", help="redo finished stages too")
     run.add_argument("--by-year", action="store_true", help="store clean reviews by year")
+    run.add_argument("--keep-undeclared", action="store_true", help="keep unknown JSON members")
 
     backfill = command(_backfill)
     backfill.add_argument("folder", help="the output of 'run --by-year'")
     backfill.add_argument("year", type=int)
     backfill.add_argument("sources", nargs="+", help="Parquet tables with all the year's reviews")
 
+    erase = command(_erase)
+    erase.add_argument("folder", help="the output of 'run --by-year'")
+    erase.add_argument("requests", help="a Parquet table with a user_id column")
+
+    compact = command(_compact)
+    compact.add_argument("folder", help="the output of 'run --by-year'")
+    compact.add_argument("--file-mib", type=int, default=FILE_BYTES // 2**20, help="wanted size")
+
     merge = command(_merge, result)
     merge.add_argument("table", choices=_MAINTAINED_TABLES)
     merge.add_argument("deliveries", help="a Parquet table of deliveries")

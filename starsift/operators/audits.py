@@ -14,6 +14,7 @@ from starsift.operators.cleaning import (
 from starsift.operators.columns import require_columns
 from starsift.operators.joins import lookup
 from starsift.schema import REVIEW_KEY
+from starsift.storage.scratch import materialize
 
 # The cleaning rules in order, each with the counters of the rows before and after it.
 CLEANING_STEPS = {
@@ -23,6 +24,9 @@ CLEANING_STEPS = {
     "text": ("rated_rows", "kept_rows"),
 }
 
+# The columns that an audited table gains on its way through the rules.
+AUDIT_COLUMNS = (COPIES, "_rated", "_has_text", "_lacks_vote")
+
 
 def null_audit(table: DataFrame) -> DataFrame:
     """One row with the number of nulls under each column's name."""
@@ -107,8 +111,9 @@ def repeated_review_keys(reviews: DataFrame) -> DataFrame:
     """Reviews that occur in several versions, and how those versions differ.
 
     A count of key hashes finds the few suspects first, so the distinct counts see only them.
+    The reviews are computed once, and stored for these two passes.
     """
-    hashed = reviews.withColumn("_key_hash", F.xxhash64(*REVIEW_KEY))
+    hashed = materialize(reviews.withColumn("_key_hash", F.xxhash64(*REVIEW_KEY)))
     suspects = hashed.groupBy("_key_hash").count().where(F.col("count") > 1)
     return (
         lookup(hashed, suspects, ["_key_hash"], "left_semi")

@@ -26,6 +26,11 @@ def text_passes() -> Column:
     return F.col("text").isNotNull() & has_content(F.col("text"))
 
 
+def rules_pass() -> Column:
+    """Whether a row passes both the rating rule and the text rule; never null."""
+    return rating_passes() & text_passes()
+
+
 def drop_exact_duplicates(reviews: DataFrame) -> DataFrame:
     """Keep one of the rows that agree in every column; nulls equal nulls and NaN equals NaN."""
     return reviews.dropDuplicates()
@@ -69,7 +74,7 @@ def drop_blank_text(reviews: DataFrame, strict: bool = False) -> DataFrame:
 def keep_valid_reviews(reviews: DataFrame) -> DataFrame:
     """Apply the rating rule and the text rule."""
     require_columns(reviews, REQUIRED_COLUMNS, "Cleaning")
-    return reviews.where(rating_passes() & text_passes())
+    return reviews.where(rules_pass())
 
 
 def fill_helpful_votes(reviews: DataFrame, value: int = 0) -> DataFrame:

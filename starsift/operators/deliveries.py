@@ -27,7 +27,7 @@ def delay_millis() -> Column:
 def route() -> Column:
     """'invalid' if a delivery fails cleaning, else 'late' after seven days, else 'on_time'."""
     return (
-        F.when(~(cleaning.rating_passes() & cleaning.text_passes()), "invalid")
+        F.when(~cleaning.rules_pass(), "invalid")
         .when(delay_millis() > LATE_AFTER_MILLIS, "late")
         .otherwise("on_time")
     )

@@ -42,15 +42,15 @@ def derive_review_time(reviews: DataFrame) -> DataFrame:
     )
 
 
-def derive_missing_columns(reviews: DataFrame) -> DataFrame:
-    """Complete length, year and month from whatever the table has, keeping given values."""
+def derive_missing_columns(reviews: DataFrame, derive_time: bool = True) -> DataFrame:
+    """Complete the length and, with ``derive_time``, year and month, keeping given values."""
     for part in ("year", "month"):
         if f"review_{part}" not in reviews.columns and part in reviews.columns:
             reviews = reviews.withColumn(f"review_{part}", F.col(part).try_cast("int"))
     if "review_length" not in reviews.columns and "text" in reviews.columns:
         reviews = derive_review_length(reviews, null_as_zero=True)
     given = {name: f"_given_{name}" for name in TIME_COLUMNS if name in reviews.columns}
-    if len(given) < len(TIME_COLUMNS) and "timestamp" in reviews.columns:
+    if derive_time and len(given) < len(TIME_COLUMNS) and "timestamp" in reviews.columns:
         reviews = (
             derive_review_time(reviews.withColumnsRenamed(given))
             .drop(*given)

@@ -12,10 +12,11 @@ from starsift.operators.columns import require_columns, union_by_name
 from starsift.plans.layout import OutputLayout
 from starsift.schema import REVIEW_COLUMNS
 from starsift.sinks.reports import write_report
-from starsift.sinks.tables import replace_years, write_reviews, write_table
+from starsift.sinks.tables import write_reviews, write_table
 from starsift.sources import json_lines
 from starsift.storage import filesystem
 from starsift.storage.scratch import Scratch
+from starsift.storage.year_table import YearTable
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,8 @@ def clean_and_store(raw: DataFrame, layout: OutputLayout, by_year: bool = False)
     clean = cleaning.complete_reviews(kept.select(*map(quoted, raw.columns)))
     stored = write_reviews(clean, layout.clean_reviews, by_year)
 
-    rows_written = stored.count()
+    written = audits.file_layout(stored).first()
+    rows_written = written.row_count or 0
     counts = observation.get if rows_written else {}
     if counts.get("kept_rows") != rows_written:
         # Tasks redone after a lost executor are observed twice, and an empty plan not at all.
@@ -71,24 +73,32 @@ def clean_and_store(raw: DataFrame, layout: OutputLayout, by_year: bool = False)
         },
         filled_votes=counts["filled_votes"],
         rows_written=rows_written,
-        files_written=len(stored.inputFiles()),
+        files_written=written.file_count,
     )
     write_report(raw.sparkSession, layout.report("cleaning"), report)
     return report
 
 
 def ingest_json_lines(
-    spark: SparkSession, landing: str, layout: OutputLayout, by_year: bool = False
+    spark: SparkSession,
+    landing: str,
+    layout: OutputLayout,
+    by_year: bool = False,
+    keep_undeclared: bool = False,
 ) -> CleaningReport:
     """Clean the JSON-lines files at ``landing`` and set their bad lines aside.
 
     Parsing is the dearest step, so it is done once, into a table that both outputs read.
+    ``keep_undeclared`` costs two more passes, which find and read the members beyond the schema.
     """
     parsed = json_lines.parse_review_lines(json_lines.read_lines(spark, landing))
     with Scratch(spark) as scratch:
-        parsed = scratch.store(json_lines.forget_good_lines(parsed))
+        if keep_undeclared:
+            parsed = scratch.store(parsed.drop(*REVIEW_COLUMNS))
+        else:
+            parsed = scratch.store(json_lines.forget_good_lines(parsed))
         quarantine_lines(parsed, layout)
-        return clean_and_store(json_lines.good_reviews(parsed), layout, by_year)
+        return clean_and_store(json_lines.good_reviews(parsed, keep_undeclared), layout, by_year)
 
 
 def quarantine_lines(parsed: DataFrame, layout: OutputLayout) -> DataFrame:
@@ -110,4 +120,6 @@ def backfill_year(table: str, year: int, *sources: DataFrame) -> DataFrame:
     written = F.col("timestamp")
     in_year = (written >= first_millis_of_year(year)) & (written < first_millis_of_year(year + 1))
     pooled = union_by_name(source.where(in_year).select(*REVIEW_COLUMNS) for source in sources)
-    return replace_years(cleaning.clean_reviews(pooled), table)
+    stored = YearTable(pooled.sparkSession, table)
+    stored.replace(cleaning.clean_reviews(pooled))
+    return stored.read()

@@ -12,6 +12,7 @@ class OutputLayout:
     def __init__(self, root: str):
         self.root = str(root)
         self.clean_reviews = join(root, "clean_reviews")
+        self.product_table = join(root, "product_table")
         self.quarantine = join(root, "quarantine")
         self.statistics = join(root, "statistics")
         self.processed_summary = join(self.statistics, "processed_summary")

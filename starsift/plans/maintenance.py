@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from starsift.functions.dates import MILLIS_PER_DAY, first_millis_of_year
 from starsift.functions.numbers import rounded_mean
 from starsift.operators.cleaning import complete_reviews, keep_valid_reviews
+from starsift.operators.columns import select_or_null
 from starsift.operators.deliveries import Winner, best_versions, winning_deliveries
 from starsift.operators.joins import lookup
 from starsift.schema import CLEAN_REVIEW_SCHEMA, FEED_ORDER, FEED_SCHEMA, REVIEW_SORT_KEY
@@ -26,15 +28,36 @@ RATING_SUM = "decimal(30,12)"
 _FIELDS = {field.name: field for field in [*CLEAN_REVIEW_SCHEMA, *FEED_SCHEMA]}
 _MEASURES = ("rating", "helpful_vote")
 
+_PRODUCT_PARTS = 16
+
+# Implausible times share the first and the last period, which bounds the number of folders.
+_EARLIEST, _LATEST = first_millis_of_year(1990), first_millis_of_year(2100)
+
+
+def review_period(days: int) -> Column:
+    """The number of the period of ``days`` days in which a review was written."""
+    written = F.least(F.greatest("timestamp", F.lit(_EARLIEST)), F.lit(_LATEST))
+    return F.floor(written / (days * MILLIS_PER_DAY))
+
+
+def product_part() -> Column:
+    """The part of a product table that an asin lies in."""
+    return F.pmod(F.xxhash64("asin"), F.lit(_PRODUCT_PARTS))
+
 
 class ReviewTable(KeyedTable):
-    """One row per review, with all its columns: that of its last valid delivery in feed order."""
+    """One row per review, with all its columns: that of its last valid delivery in feed order.
+
+    Reviews are stored by the period in which they were written, and a merge reads only the
+    periods that it was delivered. A table must keep the ``period_days`` that it started with.
+    """
 
     winner: Winner = "last"
     _fields: Sequence[StructField] = tuple(_FIELDS.values())
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, StructType(list(self._fields)), REVIEW_SORT_KEY)
+    def __init__(self, spark: SparkSession, path: str, period_days: int = 365):
+        schema = StructType(list(self._fields))
+        super().__init__(spark, path, schema, REVIEW_SORT_KEY, review_period(period_days))
 
     def start_from(self, raw: DataFrame) -> None:
         """Fill a new table with the best version of each collected review.
@@ -51,11 +74,9 @@ class ReviewTable(KeyedTable):
     def _winners(self, deliveries: DataFrame, rivals: Column) -> DataFrame:
         """The deliveries that win against stored ``rivals``, with the measures ``replaced``."""
         place, held = F.struct(*FEED_ORDER), F.col("_held")
-        # This bound reaches the scans too, which then skip the files of all older reviews.
-        oldest = deliveries.agg(F.min("timestamp")).scalar()
-        stored = self.read_matching(
-            deliveries.select(*self.key), rivals & (F.col("timestamp") >= oldest)
-        ).select(*self.key, place.alias("_held"), F.struct(*_MEASURES).alias("replaced"))
+        stored = self.read_matching(deliveries.select(*self.key), rivals, self.parts_of(deliveries))
+        replaced = F.struct(*_MEASURES).alias("replaced")
+        stored = stored.select(*self.key, place.alias("_held"), replaced)
         best = winning_deliveries(complete_reviews(keep_valid_reviews(deliveries)), self.winner)
         wins = held.isNull() | (place > held if self.winner == "last" else place < held)
         return lookup(best, stored, self.key).where(wins)
@@ -72,10 +93,17 @@ class ReviewMeasures(ReviewTable):
         StructField("replaced", StructType([_FIELDS[name] for name in _MEASURES])),
     )
 
-    def __init__(self, spark: SparkSession, path: str, winner: Winner = "last"):
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, winner: Winner = "last", period_days: int = 30
+    ):
+        super().__init__(spark, path, period_days)
         self.winner = winner
 
+    def initialize(self, rows: DataFrame) -> None:
+        """These rows are narrow, so gathering each period into few files is worth a shuffle."""
+        narrow = select_or_null(rows, self.schema).withColumn("period", self.part)
+        super().initialize(narrow.hint("rebalance", "period"))
+
     def merge(self, deliveries: DataFrame) -> None:
         self.commit(self._winners(deliveries, rivals=F.lit(True)))
 
@@ -127,6 +155,7 @@ class ProductPerformance:
             filesystem.join(folder, "products"),
             f"asin string, review_count bigint, rating_sum {RATING_SUM}, vote_sum bigint",
             ["asin"],
+            product_part(),
         )
 
     def start_from(self, raw: DataFrame) -> None:

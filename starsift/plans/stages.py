@@ -5,7 +5,6 @@ afterwards, so half-written output never counts as finished. The record also nam
 was built from, so new input files or a redone stage make the later ones out of date.
 """
 
-import json
 import logging
 import uuid
 from collections.abc import Callable, Iterable
@@ -20,8 +19,8 @@ from starsift.plans.findings import run_findings
 from starsift.plans.layout import OutputLayout
 from starsift.plans.statistics import run_statistics
 from starsift.sinks.exports import ExportReport
-from starsift.sinks.reports import write_report
-from starsift.sources.json_lines import find_json_lines
+from starsift.sinks.reports import read_report, write_report
+from starsift.sources.json_lines import has_json_lines
 from starsift.sources.tables import read_parquet
 from starsift.storage import filesystem
 
@@ -35,26 +34,22 @@ class _Run:
     metadata_path: str | None
     layout: OutputLayout
     by_year: bool
+    keep_undeclared: bool
 
     def input_state(self, path: str | None) -> list:
-        """An input with its size, which changes when files are added or replaced."""
-        return [path, filesystem.size_of(self.spark, path)]
+        """An input with a digest that changes when files are added, removed or edited."""
+        return [path, filesystem.state_of(self.spark, path)]
 
     def clean_state(self) -> list:
-        """Which run stored the clean table, and its size, which a backfill changes."""
-        return [self.record(1).get("id"), filesystem.size_of(self.spark, self.layout.clean_reviews)]
+        """Which run stored the clean table, and its files, which a backfill or erasure changes."""
+        return [self.record(1).get("id"), self.input_state(self.layout.clean_reviews)]
 
     def record_path(self, stage: int) -> str:
         return self.layout.report(f"stage_{stage}")
 
     def record(self, stage: int) -> dict:
         """What the stage noted when it finished; empty if it never did."""
-        if not filesystem.exists(self.spark, self.record_path(stage)):
-            return {}
-        try:
-            return json.loads(filesystem.read_text(self.spark, self.record_path(stage)))
-        except json.JSONDecodeError:
-            return {}
+        return read_report(self.spark, self.record_path(stage))
 
 
 def _marker(*folder: str) -> str:
@@ -68,8 +63,8 @@ def _export_markers(folder: str, report: ExportReport) -> list[str]:
 
 
 def _clean(run: _Run) -> list[str]:
-    if find_json_lines(run.spark, run.reviews_path):
-        ingest_json_lines(run.spark, run.reviews_path, run.layout, run.by_year)
+    if has_json_lines(run.spark, run.reviews_path):
+        ingest_json_lines(run.spark, run.reviews_path, run.layout, run.by_year, run.keep_undeclared)
     else:
         clean_and_store(read_parquet(run.spark, run.reviews_path), run.layout, run.by_year)
     return [_marker(run.layout.clean_reviews)]
@@ -103,16 +98,18 @@ class _Stage:
 
 
 STAGES = {
-    1: _Stage(_clean, lambda run: [run.input_state(run.reviews_path), run.by_year]),
+    1: _Stage(
+        _clean, lambda run: [run.input_state(run.reviews_path), run.by_year, run.keep_undeclared]
+    ),
     2: _Stage(_describe, lambda run: [run.clean_state()]),
     3: _Stage(_analyze, lambda run: [run.clean_state(), run.input_state(run.metadata_path)]),
     4: _Stage(_conclude, lambda run: [run.record(3).get("id")]),
 }
 
 
-def _is_current(run: _Run, stage: int) -> bool:
+def _is_current(run: _Run, stage: int, sources: list) -> bool:
     record = run.record(stage)
-    return record.get("sources") == STAGES[stage].sources(run) and all(
+    return record.get("sources") == sources and all(
         filesystem.exists(run.spark, path) for path in record["proofs"]
     )
 
@@ -125,25 +122,27 @@ def run_stages(
     metadata_path: str | None = None,
     rerun: bool = False,
     by_year: bool = False,
+    keep_undeclared: bool = False,
 ) -> list[int]:
     """Run cleaning (1), statistics (2), analysis (3) and findings (4); return those that ran.
 
     ``reviews_path`` is a Parquet table, a JSON-lines file or a folder of such files. A stage
-    that is finished, and whose input files have kept their number and size, is kept unless
-    ``rerun`` is set. ``by_year`` gives the clean table a folder per year.
+    that is finished, and whose input files have kept their names, sizes and modification times,
+    is kept unless ``rerun`` is set. ``by_year`` gives the clean table a folder per year, and
+    ``keep_undeclared`` carries JSON members beyond the schema into it.
     """
     wanted = sorted(set(stages))
     if not set(wanted) <= set(STAGES):
         raise ValueError(f"The stages are {list(STAGES)}, not {wanted}")
-    run = _Run(spark, reviews_path, metadata_path, OutputLayout(output), by_year)
+    run = _Run(spark, reviews_path, metadata_path, OutputLayout(output), by_year, keep_undeclared)
     ran = []
     for stage in wanted:
-        if not rerun and _is_current(run, stage):
+        # Noted first, so that a file which lands during the job is not taken as processed.
+        sources = STAGES[stage].sources(run)
+        if not rerun and _is_current(run, stage, sources):
             log.info("Stage %d is finished and is kept", stage)
             continue
         write_report(spark, run.record_path(stage), {})
-        # Noted first, so that a file which lands during the job is not taken as processed.
-        sources = STAGES[stage].sources(run)
         record = {"id": uuid.uuid4().hex, "sources": sources, "proofs": STAGES[stage].job(run)}
         write_report(spark, run.record_path(stage), record)
         ran.append(stage)

@@ -48,7 +48,7 @@ def upsert_review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     table.start_from(read_raw_reviews(spark, data_dir))
     for deliveries in split_in_runs(read_feed(spark, data_dir), _RUNS):
         table.merge(deliveries)
-    return table.read().select(
+    return table.read_by_part().select(
         *REVIEW_KEY, "rating", "helpful_vote", "review_length", "delivery_id"
     )
 

@@ -11,11 +11,12 @@ from starsift.plans.cleaning import ingest_json_lines, quarantine_lines
 from starsift.plans.loading import load_extracts, load_metadata_drops
 from starsift.queries.cleaning import FLAT_CLEAN_COLUMN_LIST, FLAT_CLEAN_COLUMNS
 from starsift.queries.common import CLEAN, REVIEW_COLUMN_LIST, fresh_output, sql_cleaned, sql_mean
-from starsift.schema import REVIEW_COLUMNS
+from starsift.schema import REVIEW_COLUMNS, REVIEW_KEY
 from starsift.sinks import landing
 from starsift.sinks.exports import export_csv, export_json_lines
 from starsift.sources import json_lines
 from starsift.sources.csv_files import read_csv
+from starsift.sources.discovery import undeclared_values
 from starsift.sources.stored_reviews import read_clean_table, read_exported_json_lines
 from starsift.sources.tables import read_clean, read_raw_reviews, read_table
 from starsift.storage import filesystem
@@ -30,7 +31,7 @@ _JSON_OBJECT = (
 _JUDGED_LINES = rf"""objects AS (
     SELECT *, {_JSON_OBJECT} AS doc FROM review_lines
 ), judged AS (
-    SELECT file_name, CASE
+    SELECT file_name, doc, CASE
         WHEN lower(file_name) NOT LIKE '%.jsonl' THEN 'ignored'
         WHEN line SIMILAR TO '[ \t]*' THEN 'blank'
         WHEN doc IS NULL THEN 'malformed'
@@ -86,19 +87,47 @@ _FITTING_RECORDS = f"""split AS (
 )"""
 
 
-def ingest_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the archived JSON-lines files, run stage 1 on them, and return the stored table."""
+def _ingest(spark: SparkSession, data_dir: str, keep_undeclared: bool) -> DataFrame:
     layout = fresh_output(spark, "ingest")
     folder = filesystem.join(layout.root, "landing")
     landing.land_json_lines(read_table(spark, data_dir, "review_lines"), folder)
-    ingest_json_lines(spark, folder, layout)
-    stored = read_clean_table(spark, layout.clean_reviews)
+    ingest_json_lines(spark, folder, layout, keep_undeclared=keep_undeclared)
+    return read_clean_table(spark, layout.clean_reviews)
+
+
+def ingest_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the archived JSON-lines files, run stage 1 on them, and return the stored table."""
+    stored = _ingest(spark, data_dir, keep_undeclared=False)
     return with_image_count(stored).select(*FLAT_CLEAN_COLUMNS)
 
 
 INGEST_REVIEW_FILES_SQL = f"WITH {LANDED_CLEAN} SELECT {FLAT_CLEAN_COLUMN_LIST} FROM clean"
 
 
+def ingest_undeclared_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run stage 1 keeping members beyond the schema, and list them for every stored review."""
+    stored = _ingest(spark, data_dir, keep_undeclared=True)
+    extras = F.array_join(undeclared_values(stored.schema), "|").alias("extras")
+    return stored.select(*REVIEW_KEY, "rating", "helpful_vote", extras)
+
+
+INGEST_UNDECLARED_FIELDS_SQL = rf"""
+WITH {_JUDGED_LINES},
+good AS (SELECT DISTINCT * EXCLUDE file_name FROM judged WHERE status = 'good'),
+scalars AS (
+    SELECT doc, replace(regexp_replace(fullkey[3:], '\[(\d+)\]', '.\1', 'g'), '"', '') AS member,
+           atom ->> '$' AS spelled
+    FROM good, json_tree(doc) WHERE type NOT IN ('OBJECT', 'ARRAY', 'NULL')
+), listed AS (
+    SELECT doc, array_to_string(list_sort(list(member || '=' || spelled)), '|') AS extras
+    FROM scalars WHERE member NOT IN {REVIEW_COLUMNS} AND member !~ 'images\.\d+\.(url|kind)'
+    GROUP BY doc
+), reviews AS (SELECT DISTINCT {REVIEW_COLUMN_LIST}, extras FROM good LEFT JOIN listed USING (doc))
+SELECT asin, user_id, "timestamp", rating, helpful_vote, coalesce(extras, '') AS extras
+FROM ({sql_cleaned("reviews")})
+"""
+
+
 def review_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of every delivered file, and quarantine the bad ones."""
     parsed = json_lines.parse_review_lines(read_table(spark, data_dir, "review_lines"))
@@ -168,7 +197,7 @@ def analysis_from_csv_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, "review_csv_records")
     held_back = landing.land_csv_records(records, layout.processed_summary)
     reviews = select_or_null(
-        open_analysis_input(spark, layout, held_back),
+        open_analysis_input(spark, layout, held_back, derive_time=False),
         "review_year int, review_month int, verified_purchase boolean, rating double, "
         "helpful_vote double, review_length double",
     )

@@ -257,8 +257,8 @@ FROM ({PRODUCT_STATISTICS_FAMILY_SQL}) QUALIFY position <= 100
 
 def most_helpful_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 reviews with the most helpful votes. Only the contenders are searched for copies."""
-    valid = cleaning.keep_valid_reviews(read_raw_reviews(spark, data_dir))
-    contenders = cleaning.clean_reviews(ranking.vote_contenders(valid))
+    raw, is_valid = read_raw_reviews(spark, data_dir), cleaning.rules_pass()
+    contenders = cleaning.clean_reviews(ranking.vote_contenders(raw, eligible=is_valid))
     return ranking.most_helpful_reviews(contenders).select(*ranking.HELPFUL_REVIEW_COLUMNS)
 
 

@@ -20,6 +20,16 @@ def write_report(spark: SparkSession, path: str, report: object) -> None:
     log.info("%s: %s", path, text)
 
 
+def read_report(spark: SparkSession, path: str) -> dict:
+    """What :func:`write_report` stored; empty if it is missing or was only half written."""
+    if not filesystem.exists(spark, path):
+        return {}
+    try:
+        return json.loads(filesystem.read_text(spark, path))
+    except json.JSONDecodeError:
+        return {}
+
+
 def write_next_edition(spark: SparkSession, folder: str, stem: str, text: str) -> str:
     """Write ``<stem>_<n>.txt`` with the lowest unused number, and return its path."""
     taken = {entry.name for entry in filesystem.list_folder(spark, folder)}

@@ -1,8 +1,7 @@
 """Parquet tables. Every write replaces what an earlier one left at the same path."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from starsift.errors import StarsiftError
 from starsift.storage import filesystem
 
 YEAR_COLUMN = "review_year"
@@ -35,11 +34,12 @@ def write_reviews(reviews: DataFrame, path: str, by_year: bool = False) -> DataF
     return _read_back(reviews, path)
 
 
-def replace_years(reviews: DataFrame, path: str) -> DataFrame:
-    """In a table stored by year, replace only the years that occur in ``reviews``."""
-    entries = filesystem.list_folder(reviews.sparkSession, path)
-    if not all(entry.name.startswith(f"{YEAR_COLUMN}=") for entry in entries):
-        raise StarsiftError(f"The table at {path} is not stored by year")
-    writer = _writer(reviews).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, partitionBy=YEAR_COLUMN)
-    return _read_back(reviews, path)
+def write_nothing(spark: SparkSession, path: str) -> None:
+    """Replace a job's earlier output at ``path``, if there is any, by a folder without data.
+
+    The folder is not marked complete, so no reader takes it for a result.
+    """
+    if not filesystem.is_empty(spark, path):
+        nothing = spark.range(0).selectExpr("id", "id AS part")
+        writer = nothing.write.options(**dict.fromkeys(filesystem.MARK_SUCCESS, "false"))
+        writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", "part")

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 
 import pyarrow
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starsift.errors import MissingInputError
 from starsift.operators.cleaning import clean_columns, complete_reviews, keep_valid_reviews
-from starsift.schema import FEED_SCHEMA
+from starsift.schema import CLEAN_REVIEW_SCHEMA, FEED_SCHEMA
 from starsift.storage import filesystem
 
 
@@ -28,6 +29,16 @@ def read_parquet(
     return reader.parquet(filesystem.literal(path))
 
 
+def read_review_table(spark: SparkSession, path: str) -> DataFrame:
+    """Stored clean reviews. A table without rows may have no file to take the columns from."""
+    try:
+        return read_parquet(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return read_parquet(spark, path, CLEAN_REVIEW_SCHEMA)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named table with all the columns that it has."""
     return read_parquet(spark, table_path(data_dir, name))

@@ -1,10 +1,12 @@
 """Listing folders and handling small notes on any file system that Spark can reach."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 _STREAM_LOG = "_spark_metadata"
@@ -24,7 +26,7 @@ class Entry:
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path object behind a path or URI."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -55,31 +57,69 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return any(exists(spark, join(folder, marker)) for marker in (SUCCESS_MARKER, _STREAM_LOG))
 
 
-def size_of(spark: SparkSession, path: str | None) -> list[int] | None:
-    """The number of files at or below ``path`` and their bytes; None if nothing is there."""
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the data files at or below ``path``.
+
+    Spark lists them, so no name passes through Python.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal(path))
+    return files.drop("content")
+
+
+def state_of(spark: SparkSession, path: str | None) -> list[int] | None:
+    """The number of data files at ``path``, and a digest of their names, sizes and times."""
     if path is None or not exists(spark, path):
         return None
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return list(list_files(spark, path).agg(F.count("*"), digest).first())
+
+
+def _name_pattern(extension: str) -> str:
+    """Matches the names that Spark does not hide and that have the extension, in any case."""
+    return "[!._]*" + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
+
+
+def with_extension(spark: SparkSession, path: str, extension: str) -> str:
+    """For Spark's readers: the entries of a folder that have an extension, or the one file."""
     filesystem, location = locate(spark, path)
-    summary = filesystem.getContentSummary(location)
-    return [summary.getFileCount(), summary.getLength()]
+    is_folder = filesystem.getFileStatus(location).isDirectory()
+    return join(literal(path), _name_pattern(extension)) if is_folder else literal(path)
+
+
+def _statuses(spark: SparkSession, folder: str, extension: str) -> Sequence[JavaObject]:
+    """A listing that stays in the JVM until its entries are asked for."""
+    filesystem, location = locate(spark, folder)
+    if not filesystem.exists(location):
+        return []
+    wanted = spark._jvm.org.apache.hadoop.fs.GlobFilter(_name_pattern(extension))
+    return filesystem.listStatus(location, wanted)
+
+
+def count_entries(spark: SparkSession, folder: str, extension: str = "") -> int:
+    """How many entries :func:`list_folder` would list, without fetching them."""
+    return len(_statuses(spark, folder, extension))
+
+
+def has_entries(spark: SparkSession, folder: str, extension: str = "") -> bool:
+    """Whether :func:`list_folder` would list anything."""
+    return count_entries(spark, folder, extension) > 0
+
+
+def is_empty(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder is missing or holds nothing at all, not even hidden files."""
+    filesystem, location = locate(spark, folder)
+    return not (filesystem.exists(location) and len(filesystem.listStatus(location)))
 
 
 def list_folder(spark: SparkSession, folder: str, extension: str = "") -> list[Entry]:
     """The entries that Spark would read, by name. A file lists itself, a missing path nothing.
 
-    With an ``extension``, in any case, the other files of a large table never reach Python.
+    Each entry costs several calls into the JVM, so this is for folders with few of them.
     """
-    filesystem, location = locate(spark, folder)
-    if not filesystem.exists(location):
-        return []
-    any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
-    wanted = spark._jvm.org.apache.hadoop.fs.GlobFilter(f"*{any_case}")
     entries = []
-    for status in filesystem.listStatus(location, wanted):
+    for status in _statuses(spark, folder, extension):
         path = status.getPath().toString()
-        name = path.rpartition("/")[2]
-        if not name.startswith(("_", ".")):
-            entries.append(Entry(name, path, status.isDirectory()))
+        entries.append(Entry(path.rpartition("/")[2], path, status.isDirectory()))
     return sorted(entries, key=lambda entry: entry.name)
 
 

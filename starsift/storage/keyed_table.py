@@ -3,30 +3,35 @@
 A change is one more folder, ``changes/version=<n>``, with just the changed rows, and it counts
 once Spark has marked it complete. So a stopped writer leaves the previous version readable, and
 the size of a write follows the size of the change. A table has one writer at a time.
+
+Older rows lie in snapshots, one folder per *part* of the keys. Reads and compactions open only
+the parts that they concern.
 """
 
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from starsift.operators.columns import select_or_null, union_by_name
 from starsift.operators.joins import lookup
 from starsift.operators.windows import first_per_group
+from starsift.sinks.reports import read_report, write_report
 from starsift.sources.tables import from_rows
 from starsift.storage import filesystem
+from starsift.storage.scratch import Scratch
 
-_SNAPSHOTS, _CHANGES = "snapshots", "changes"
-_VERSION = "version"
+_VERSION, _PART, _COPY = "version", "part", "copy"
 
 
 class KeyedTable:
     """The table at ``path``. Version 0 is empty unless :meth:`initialize` fills it.
 
-    After every ``compact_after`` changes the current rows are written as a snapshot, which keeps
-    the number of folders behind a read bounded. Older folders are left for readers that still
-    use them.
+    ``part`` computes an integer with a bounded number of values from the key. After every
+    ``compact_after`` changes, the parts that they touched are written anew. A part alternates
+    between two folders, so each snapshot is kept until the next but one replaces it, and a
+    reader has that long to finish. The changes themselves are kept as the table's history.
     """
 
     def __init__(
@@ -35,91 +40,146 @@ class KeyedTable:
         path: str,
         schema: StructType | str,
         key: Sequence[str],
+        part: Column | None = None,
         compact_after: int = 32,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
+        self.part = part
         self.compact_after = compact_after
 
     def version(self) -> int:
         """The number of the last complete change."""
-        return self._latest(_CHANGES) or 0
+        version = self._snapshot()[0] or 0
+        while filesystem.is_complete(self.spark, self._change_folder(version + 1)):
+            version += 1
+        return version
 
     def initialize(self, rows: DataFrame) -> None:
         """Store the starting rows, one per key, unless the table is already in use."""
-        if self._latest(_SNAPSHOTS) is None and self.version() == 0:
-            self._write(rows, _SNAPSHOTS, 0)
+        if self._snapshot()[0] is None and self.version() == 0:
+            folder = self._folder("snapshots", f"{_COPY}=0")
+            writer = self._with_part(rows).write.option("partitionOverwriteMode", "static")
+            writer.parquet(folder, mode="overwrite", partitionBy=_PART)
+            names = [entry.name for entry in filesystem.list_folder(self.spark, folder)]
+            self._note_snapshot(0, {int(name.partition("=")[2]): 0 for name in names})
 
     def commit(self, rows: DataFrame) -> None:
         """Store the next version, in which ``rows``, one per key, replace or join the others."""
         version = self.version() + 1
-        self._write(rows, _CHANGES, version)
-        if version - (self._latest(_SNAPSHOTS) or 0) >= self.compact_after:
-            self._write(self.read(), _SNAPSHOTS, version)
+        writer = self._with_part(rows).write.options(**filesystem.MARK_SUCCESS)
+        writer.parquet(self._change_folder(version), mode="overwrite")
+        if version - (self._snapshot()[0] or 0) >= self.compact_after:
+            self._compact(version)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that were committed as ``version``."""
-        return self._read(_CHANGES, [version]).drop(_VERSION)
+        return self._changes([version]).drop(_VERSION, _PART)
+
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The parts that the keys of some rows lie in. Runs a job if the table has several."""
+        if self.part is None:
+            return [0]
+        return [part for (part,) in rows.select(self.part).distinct().collect()]
 
-    def read(self) -> DataFrame:
+    def read(self, parts: Sequence[int] | None = None) -> DataFrame:
         """The current rows. Only the changes are ranked; the snapshot is filtered by their keys."""
-        snapshot, changes = self._layers()
+        snapshot, changes = self._layers(parts)
         unchanged = lookup(snapshot, changes.select(*self.key), self.key, "left_anti")
         return unchanged.drop(_VERSION).unionByName(self._newest(changes))
 
-    def read_matching(self, wanted: DataFrame, condition: Column | str = "true") -> DataFrame:
+    def read_matching(
+        self,
+        wanted: DataFrame,
+        condition: Column | str = "true",
+        parts: Sequence[int] | None = None,
+    ) -> DataFrame:
         """The current rows that agree with a row of ``wanted``, which has some key columns.
 
         ``condition`` reaches the scans, so it must hold for a key's current row if it holds for
         an earlier one.
         """
-        stored = union_by_name(self._layers()).where(condition)
+        stored = union_by_name(self._layers(parts)).where(condition)
         return self._newest(lookup(stored, wanted.distinct(), wanted.columns, "left_semi"))
 
-    def _layers(self) -> tuple[DataFrame, DataFrame]:
+    def read_by_part(self) -> DataFrame:
+        """Like :meth:`read`, but parts without changes stay out of the join. Runs a job."""
+        changed = self.parts_of(self._layers(None)[1])
+        others = sorted(self._snapshot()[1].keys() - set(changed))
+        return self._layers(others)[0].drop(_VERSION).unionByName(self.read(changed))
+
+    def _compact(self, version: int) -> None:
+        copies = self._snapshot()[1]
+        if parts := self.parts_of(self._layers(None)[1]):
+            copies |= {part: 1 - copies.get(part, 1) for part in parts}
+            is_second = F.col(_PART).isin([part for part in parts if copies[part]])
+            rows = self._with_part(self.read(parts)).withColumn(_COPY, is_second.cast("int"))
+            writer = rows.write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self._folder("snapshots"), mode="overwrite", partitionBy=[_COPY, _PART])
+        self._note_snapshot(version, copies)
+
+    def _snapshot(self) -> tuple[int | None, dict[int, int]]:
+        """The version of the last complete snapshot, and which copy of each part belongs to it."""
+        for number in reversed(range(self._manifest_count())):
+            if note := read_report(self.spark, self._folder("manifests", f"{number}.json")):
+                return note[_VERSION], {int(part): copy for part, copy in note["copies"].items()}
+        return None, {}
+
+    def _manifest_count(self) -> int:
+        return filesystem.count_entries(self.spark, self._folder("manifests"))
+
+    def _note_snapshot(self, version: int, copies: dict[int, int]) -> None:
+        path = self._folder("manifests", f"{self._manifest_count()}.json")
+        write_report(self.spark, path, {_VERSION: version, "copies": copies})
+
+    def _layers(self, parts: Sequence[int] | None) -> tuple[DataFrame, DataFrame]:
         """The last snapshot and the changes since, each row with its version."""
-        base = self._latest(_SNAPSHOTS)
-        snapshot = self._read(_SNAPSHOTS, [] if base is None else [base])
-        return snapshot, self._read(_CHANGES, range((base or 0) + 1, self.version() + 1))
+        base, copies = self._snapshot()
+        changes = self._changes(range((base or 0) + 1, self.version() + 1))
+        if parts is not None:
+            changes = changes.where(F.col(_PART).isin(list(parts)))
+            copies = {part: copies[part] for part in parts if part in copies}
+        folders = [
+            self._folder("snapshots", f"{_COPY}={copy}", f"{_PART}={part}")
+            for part, copy in copies.items()
+        ]
+        snapshot = self._scan("snapshots", folders, _COPY).withColumn(_VERSION, F.lit(base or 0))
+        return snapshot.drop(_COPY, _PART), changes.drop(_PART)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self.key, [F.desc(_VERSION)]).drop(_VERSION)
 
-    def _latest(self, kind: str) -> int | None:
-        for entry in reversed(filesystem.list_folder(self.spark, filesystem.join(self.path, kind))):
-            if filesystem.is_complete(self.spark, entry.path):
-                return int(entry.name.removeprefix(f"{_VERSION}="))
-        return None
+    def _folder(self, *names: str) -> str:
+        return filesystem.join(self.path, *names)
 
-    def _folder(self, kind: str, version: int) -> str:
-        return filesystem.join(self.path, kind, f"{_VERSION}={version:09d}")
+    def _change_folder(self, version: int) -> str:
+        return self._folder("changes", f"{_VERSION}={version:09d}")
 
-    def _read(self, kind: str, versions: Iterable[int]) -> DataFrame:
-        schema = StructType([*self.schema, StructField(_VERSION, IntegerType())])
-        folders = [filesystem.literal(self._folder(kind, version)) for version in versions]
+    def _changes(self, versions: Iterable[int]) -> DataFrame:
+        return self._scan("changes", list(map(self._change_folder, versions)), _VERSION)
+
+    def _scan(self, kind: str, folders: Sequence[str], label: str) -> DataFrame:
+        schema = StructType(list(self.schema)).add(_PART, "integer").add(label, "integer")
         if not folders:
             return from_rows(self.spark, [], schema)
-        reader = self.spark.read.option("basePath", filesystem.join(self.path, kind))
-        return reader.schema(schema).parquet(*folders)
+        reader = self.spark.read.option("basePath", self._folder(kind))
+        return reader.schema(schema).parquet(*map(filesystem.literal, folders))
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        writer = select_or_null(rows, self.schema).write.options(**filesystem.MARK_SUCCESS)
-        writer.parquet(self._folder(kind, version), mode="overwrite")
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        part = F.lit(0) if self.part is None else self.part
+        return select_or_null(rows, self.schema).withColumn(_PART, part.cast("int"))
 
 
 class TotalsTable(KeyedTable):
     """A keyed table whose other columns are sums."""
 
     def add(self, increments: DataFrame) -> None:
-        """Add ``increments`` as the next version; only the keys among them are written."""
-        sums = [name for name in self.schema.names if name not in self.key]
-        is_increment = F.col(_VERSION).isNull()
-
-        def total(name: str) -> Column:
-            stored = F.coalesce(F.max_by(name, _VERSION), F.lit(0))
-            return (stored + F.sum(F.when(is_increment, F.col(name)))).alias(name)
-
-        rows = union_by_name([*self._layers(), increments])
-        self.commit(rows.groupBy(*self.key).agg(*map(total, sums)).dropna(subset=sums))
+        """Add ``increments`` as the next version; only their keys are summed and written."""
+        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.key]
+        with Scratch(self.spark) as scratch:
+            increments = scratch.store(increments.groupBy(*self.key).agg(*sums))
+            stored = union_by_name(self._layers(self.parts_of(increments)))
+            current = self._newest(lookup(stored, increments, self.key, "left_semi"))
+            self.commit(current.unionByName(increments).groupBy(*self.key).agg(*sums))

@@ -9,7 +9,7 @@ from starsift.operators.catalog import with_category
 from starsift.operators.cleaning import keep_valid_reviews
 from starsift.plans.maintenance import RATING_SUM, exact_rating, mean_rating
 from starsift.storage.keyed_table import TotalsTable
-from starsift.streaming.feed import FeedJob, distinct_deliveries
+from starsift.streaming.feed import FeedJob
 
 WINDOW_DAYS = 7
 
@@ -35,17 +35,11 @@ def window_increments(deliveries: DataFrame, metadata: DataFrame) -> DataFrame:
 
 
 class CategoryTrend(FeedJob):
-    """Keeps a window for every UTC midnight, by time of arrival; unfinished ones are included.
+    """Keeps a window for every UTC midnight, by time of arrival; unfinished ones are included."""
 
-    See :func:`distinct_deliveries` for ``open_batches``.
-    """
-
-    def __init__(
-        self, spark: SparkSession, folder: str, metadata: DataFrame, open_batches: int | None = 4
-    ):
+    def __init__(self, spark: SparkSession, folder: str, metadata: DataFrame):
         super().__init__(spark, folder)
         self.metadata = metadata
-        self.open_batches = open_batches
         self.windows = TotalsTable(
             spark,
             self.path("windows"),
@@ -56,16 +50,13 @@ class CategoryTrend(FeedJob):
 
     def prepare(self, deliveries: DataFrame) -> DataFrame:
         valid = keep_valid_reviews(deliveries)
-        narrow = valid.select("delivery_id", "batch_no", "arrived_at", "asin", "rating")
-        return distinct_deliveries(narrow, self.open_batches)
+        return valid.select("delivery_id", "batch_no", "arrived_at", "asin", "rating")
 
     def store(self, rows: DataFrame, trigger: int) -> None:
         """Trigger ``n`` becomes version ``n + 1`` of the windows, so none is added twice."""
         if self.windows.version() <= trigger:
-            self.windows.add(window_increments(rows, self.metadata))
-        else:
-            # Spark saves the state of a trigger only once its rows have been consumed.
-            rows.write.format("noop").mode("append").save()
+            new = self.first_deliveries(rows, trigger)
+            self.windows.add(window_increments(new, self.metadata))
 
     def read(self) -> DataFrame:
         return self.windows.read().select(

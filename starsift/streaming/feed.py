@@ -1,21 +1,16 @@
 """The review feed as a stream, and what all jobs on it share."""
 
-import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starsift.operators.windows import first_per_group
 from starsift.schema import FEED_SCHEMA
 from starsift.storage import filesystem
 from starsift.streaming.starting import start_query
 
-log = logging.getLogger(__name__)
-
-# Batch numbers serve as event time in seconds. The offset keeps them after the first watermark, 0.
-_BATCH_CLOCK_OFFSET = 2**32
-
 
 def read_feed_stream(
     spark: SparkSession, inbox: str, files_per_trigger: int | None = None
@@ -27,25 +22,6 @@ def read_feed_stream(
     return reader.parquet(inbox)
 
 
-def distinct_deliveries(deliveries: DataFrame, open_batches: int | None) -> DataFrame:
-    """Pass each ``delivery_id`` of a stream once.
-
-    Copies of a delivery share its batch, so the watermark runs on batch numbers and not on any
-    clock: no review is dropped for its age, yet the state holds only the newest batch and the
-    ``open_batches`` before it. Rows of still older batches are taken for replays. With None,
-    batches may come in any order and every id is remembered.
-    """
-    if open_batches is None:
-        return deliveries.dropDuplicates(["delivery_id"])
-    clock = F.timestamp_seconds(F.col("batch_no").cast("long") + _BATCH_CLOCK_OFFSET)
-    return (
-        deliveries.withColumn("_batch_clock", clock)
-        .withWatermark("_batch_clock", f"{open_batches + 1} seconds")
-        .dropDuplicates(["delivery_id", "_batch_clock"])
-        .drop("_batch_clock")
-    )
-
-
 class FeedJob(ABC):
     """A streaming job that keeps its tables and its checkpoint below one folder.
 
@@ -79,15 +55,28 @@ class FeedJob(ABC):
 
     def catch_up(self, inbox: str, files_per_trigger: int | None = None) -> None:
         """Process what has arrived in ``inbox`` since the last run, then stop."""
-        query = self.start(read_feed_stream(self.spark, inbox, files_per_trigger))
-        query.awaitTermination()
-        replayed = sum(
-            state.numRowsDroppedByWatermark
-            for progress in query.recentProgress
-            for state in progress.stateOperators
-        )
-        if replayed:
-            log.warning("%d rows of closed batches were taken for replays and ignored", replayed)
+        self.start(read_feed_stream(self.spark, inbox, files_per_trigger)).awaitTermination()
+
+    def first_deliveries(self, rows: DataFrame, trigger: int) -> DataFrame:
+        """Each of a trigger's deliveries once, unless an earlier trigger brought it.
+
+        The ids seen are stored by batch, and copies of a delivery share its batch. So batches may
+        come in any order, and a trigger reads back only the ids of the batches that it holds.
+        """
+        folder = self.path("seen")
+        ids = rows.select("delivery_id", "batch_no", F.lit(trigger).alias("trigger"))
+        writer = ids.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(folder, partitionBy=["batch_no", "trigger"])
+        batches = [
+            filesystem.literal(filesystem.join(folder, f"batch_no={number}"))
+            for (number,) in rows.select("batch_no").distinct().collect()
+        ]
+        if not batches:
+            return rows
+        seen = self.spark.read.option("basePath", folder).schema(ids.schema).parquet(*batches)
+        earlier = seen.where(F.col("trigger") < trigger)
+        distinct = first_per_group(rows, ["delivery_id"], ["batch_no"])
+        return distinct.join(earlier, "delivery_id", "left_anti")
 
 
 def split_in_runs(feed: DataFrame, runs: int) -> list[DataFrame]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.operators.joins import lookup
 from starsift.operators.ranking import MOST_HELPFUL_COUNT
 from starsift.operators.windows import top_rows
 from starsift.plans.maintenance import ReviewMeasures
@@ -20,7 +21,8 @@ class MostHelpfulList(FeedJob):
     """Publishes the list after each trigger.
 
     Votes may fall, so any review may return to the list. The current votes of all reviews are
-    therefore kept, in a table without their texts.
+    therefore kept, in a table without their texts. It is ranked anew only when a review falls
+    to the end of the list; otherwise a trigger merges its changes into the list.
     """
 
     def __init__(self, spark: SparkSession, folder: str, count: int = MOST_HELPFUL_COUNT):
@@ -31,8 +33,21 @@ class MostHelpfulList(FeedJob):
 
     def store(self, rows: DataFrame, trigger: int) -> None:
         self.reviews.merge(rows)
-        order = [F.desc("helpful_vote"), *REVIEW_KEY]
-        self.published.commit(top_rows(self.reviews.read(), order, self.count))
+        for changes in self.reviews.changes_unseen_by(self.published):
+            order = [F.desc("helpful_vote"), *REVIEW_KEY]
+            self.published.commit(top_rows(self._contenders(changes), order, self.count))
+
+    def _contenders(self, changes: DataFrame) -> DataFrame:
+        """The list and the changes, or all reviews if one may have dropped off the list."""
+        listed = self.published.read().drop("position").toArrow()
+        leaders = self.spark.createDataFrame(listed)
+        if listed.num_rows == self.count:
+            votes, last_place = F.col("helpful_vote"), min(listed["helpful_vote"].to_pylist())
+            fallen = changes.where((votes < F.col("replaced.helpful_vote")) & (votes <= last_place))
+            if not lookup(fallen, leaders, REVIEW_KEY, "left_semi").isEmpty():
+                return self.reviews.read()
+        unchanged = lookup(leaders, changes, REVIEW_KEY, "left_anti")
+        return unchanged.unionByName(changes.select(*leaders.columns))
 
     def read(self) -> DataFrame:
         return self.published.read()

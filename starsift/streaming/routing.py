@@ -1,34 +1,25 @@
 """Routing deliveries to on-time, late and invalid tables, so that late reviews are not lost."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.deliveries import delay_millis, route
 from starsift.schema import FEED_SCHEMA
 from starsift.sources.tables import read_parquet
-from starsift.streaming.feed import FeedJob, distinct_deliveries
+from starsift.streaming.feed import FeedJob
 
 
 class DeliveryRouting(FeedJob):
-    """Stores each delivery once, with all its columns, in the table ``routes/route=<route>``.
-
-    See :func:`distinct_deliveries` for ``open_batches``.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, open_batches: int | None = 4):
-        super().__init__(spark, folder)
-        self.open_batches = open_batches
+    """Stores each delivery once, with all its columns, in the table ``routes/route=<route>``."""
 
     def prepare(self, deliveries: DataFrame) -> DataFrame:
-        distinct = distinct_deliveries(deliveries, self.open_batches)
-        return distinct.withColumns({"delay_ms": delay_millis(), "route": route()})
+        return deliveries.withColumns({"delay_ms": delay_millis(), "route": route()})
 
     def store(self, rows: DataFrame, trigger: int) -> None:
         """One pass fills all three tables; a repeated trigger replaces its own folders."""
-        writer = rows.withColumn("trigger", F.lit(trigger)).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            self.path("routes"), partitionBy=["route", "trigger"]
-        )
+        new = self.first_deliveries(rows, trigger).withColumn("trigger", F.lit(trigger))
+        writer = new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path("routes"), partitionBy=["route", "trigger"])
 
     def read(self) -> DataFrame:
         """The three tables together; a filter on ``route`` reads only one of them."""

@@ -25,7 +25,7 @@ class DailySentiment(FeedJob):
     """Counts each review once, on the day it was written, as its first on-time delivery rated it.
 
     Which reviews have been counted is kept in a table and not in stream state. On-time reviews are
-    recent, so a trigger reads only the newest files of that table.
+    recent, so a trigger reads only the newest periods of that table.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.authors import signed
 from starsift.operators.deliveries import route
-from starsift.operators.sittings import SITTING_COLUMNS, extend_sittings
+from starsift.operators.sittings import GAP_MILLIS, SITTING_COLUMNS, extend_sittings
 from starsift.plans.maintenance import ReviewMeasures
 from starsift.storage.keyed_table import KeyedTable
 from starsift.streaming.feed import FeedJob
@@ -37,7 +37,10 @@ class AuthorSittings(FeedJob):
         self.reviews.merge(rows)
         for changes in self.reviews.changes_unseen_by(self.sittings):
             new_reviews = changes.where(F.col("replaced").isNull())
-            earlier = _live(self.sittings.read_matching(new_reviews.select("user_id")))
+            # A sitting's end only ever moves on, also in the marker that an absorbed one leaves.
+            earliest = new_reviews.agg(F.min("timestamp") - GAP_MILLIS).scalar()
+            in_reach = F.col("last_timestamp") >= earliest
+            earlier = _live(self.sittings.read_matching(new_reviews.select("user_id"), in_reach))
             self.sittings.commit(extend_sittings(earlier, new_reviews))
 
     def read(self) -> DataFrame:

@@ -52,6 +52,17 @@ def test_clean_backfill_and_ask(starsift, spark, tmp_path, capsys):
     assert "| 43|" in capsys.readouterr().out
 
 
+def test_erase_and_compact(starsift, spark, tmp_path, capsys):
+    write_lines(tmp_path / "in/a.jsonl", json_line(), json_line(user_id="v", shop="north"))
+    raw(spark, review()).write.parquet(str(tmp_path / "requests"))
+    options = ["--stages", 1, "--by-year", "--keep-undeclared"]
+    assert starsift("run", tmp_path / "in", tmp_path / "out", *options) == 0
+    assert starsift("erase", tmp_path / "out", tmp_path / "requests") == 0
+    assert starsift("compact", tmp_path / "out") == 0
+    assert "Erased 1 reviews for 1 requests.\nRewrote 0 years." in capsys.readouterr().out
+    assert rows(spark.read.parquet(str(tmp_path / "out/clean_reviews")), "shop") == [("north",)]
+
+
 def test_streamed_reviews_can_be_asked_about(starsift, spark, tmp_path):
     write_lines(tmp_path / "in/a.jsonl", json_line(), json_line())
     assert starsift("ingest", tmp_path / "in", tmp_path / "out") == 0

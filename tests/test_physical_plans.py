@@ -41,6 +41,16 @@ def test_the_rating_rule_reaches_the_scan(spark, small_data):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(rating,4.0\)", plan)
 
 
+def test_the_vote_bound_reaches_the_scan_without_admitting_nulls(spark, medium_data):
+    plan = final_plan(spark, "most_helpful_reviews", medium_data)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(helpful_vote,\d+\)", plan)
+    assert "IsNull(helpful_vote)" not in plan
+
+
+def test_repeated_keys_are_found_in_rows_that_were_cleaned_once(spark, small_data):
+    assert "raw_reviews" not in final_plan(spark, "repeated_review_keys", small_data)
+
+
 def test_a_top_list_does_not_sort_the_table(spark, small_data):
     plan = final_plan(spark, "top_products_variant", small_data)
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

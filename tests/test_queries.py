@@ -22,7 +22,12 @@ SETTINGS = {
 }
 
 # These jobs stop with an error when there are no files to read.
-NEED_FILES = {"ingest_review_files", "read_review_csv", "analysis_from_csv_fallback"}
+NEED_FILES = {
+    "ingest_review_files",
+    "ingest_undeclared_fields",
+    "read_review_csv",
+    "analysis_from_csv_fallback",
+}
 
 # Steps of a physical plan that would not survive large tables, or that leave the JVM.
 UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "ExistingRDD")

@@ -9,10 +9,12 @@ from starsift.plans import stages
 from starsift.plans.analysis import run_analysis
 from starsift.plans.cross_check import cross_check
 from starsift.plans.findings import run_findings
+from starsift.plans.inputs import read_profile
 from starsift.plans.layout import OutputLayout
 from starsift.plans.stages import run_stages
 from starsift.plans.statistics import run_statistics
 from starsift.queries.stages import FINDING_VALUES_SQL, findings_report
+from starsift.sinks import exports
 from starsift.sinks.tables import write_table
 from starsift.sources.results import read_export
 from tests.builders import clean, json_line, millis, raw, read_json, review, write_lines
@@ -60,6 +62,14 @@ def test_a_new_input_file_makes_cleaning_out_of_date(spark, landing, layout):
     assert read_json(layout.report("cleaning"))["rows_written"] == 3
 
 
+def test_an_edit_of_the_same_size_makes_cleaning_out_of_date(spark, landing, layout):
+    run_stages(spark, landing, layout.root, [1])
+    path = Path(landing, "reviews.jsonl")
+    path.write_text(path.read_text().replace("5.0", "1.0"))
+    assert run_stages(spark, landing, layout.root, [1]) == [1]
+    assert rows(spark.read.parquet(layout.clean_reviews), "rating") == [(1.0,), (2.0,)]
+
+
 @pytest.mark.parametrize("stage", stages.STAGES)
 def test_a_stage_without_its_input_stops_with_a_clear_error(spark, layout, stage):
     with pytest.raises(MissingInputError):
@@ -77,6 +87,62 @@ def test_the_analysis_falls_back_on_the_summary(spark, landing, layout):
     assert rows(years) == [(2020, 2, 3.5)]
     assert "no product metadata" in Path(layout.enrichment, "NOTE.txt").read_text()
 
+    stated = run_findings(spark, layout)
+    assert "A sample of 2 reviews" in Path(stated.path).read_text()
+    assert all("sample of 2" in sentence for (sentence,) in rows(stated.findings, "sentence"))
+
+
+def test_clean_files_of_another_tool_are_analyzed_and_profiled(spark, layout):
+    write_lines(
+        Path(layout.clean_reviews, "part_0.jsonl"),
+        '{"asin": "A", "rating": " 4 ", "timestamp": "2021-03-04", "year": 1999, "text": "abc"}',
+        '{"asin": "", "rating": 2, "timestamp": 1583020800000, "year": "1999"}',
+        '{"asin": null, "rating": "five", "timestamp": "never"}',
+    )
+    run_statistics(spark, layout)
+    assert "customer_types" in run_analysis(spark, layout).reviews.skipped
+
+    months = read_export(spark, layout.review_analysis, "review_trends_year_month")
+    assert rows(months) == [(None, None, 1, None), (1999, 3, 2, 3.0)]
+    products = read_export(spark, layout.statistics, "product_statistics")
+    assert rows(products, "asin", "average_rating") == [(None, None), ("", 2.0), ("A", 4.0)]
+    for stage in ("statistics", "analysis"):
+        profile = read_profile(spark, layout, stage)
+        assert (profile.source, profile.row_count) == (layout.clean_reviews, 3)
+        assert "review_length" in profile.columns and "parent_asin" not in profile.columns
+
+
+def test_a_rerun_with_less_input_leaves_no_older_output(spark, layout, tmp_path):
+    def run_all(reviews, metadata_path: str | None) -> set[str]:
+        write_table(reviews, layout.clean_reviews)
+        run_statistics(spark, layout)
+        run_analysis(spark, layout, metadata_path)
+        run_findings(spark, layout)
+        return {path.parent.name for path in Path(layout.root).rglob("part-*")}
+
+    write_lines(tmp_path / "product_metadata.csv", "asin,title,brand,category,price", "A,,,,")
+    reviews = clean(spark, review())
+    assert {"reviews", "reviews_by_year", "reviews_over_time"} < run_all(reviews, str(tmp_path))
+    assert run_all(reviews.select("asin"), None) == {
+        *("clean_reviews", "overall", "processed_summary", "product_popularity"),
+        *("sql_top_products", "top_products", "table"),
+    }
+
+
+@pytest.mark.parametrize("stage", [run_statistics, run_analysis])
+def test_product_results_come_from_one_stored_tally(spark, layout, monkeypatch, stage):
+    sources, export_csv = set(), exports.export_csv
+
+    def noting_sources(result, folder: str, order):
+        if Path(folder).name.startswith(("product_", "sql_top_")):
+            sources.update(Path(file).parent for file in result.inputFiles())
+        return export_csv(result, folder, order)
+
+    monkeypatch.setattr(exports, "export_csv", noting_sources)
+    write_table(clean(spark, review()), layout.clean_reviews)
+    stage(spark, layout)
+    assert [source.name.partition("-")[0] for source in sources] == ["table"]
+
 
 def test_results_whose_columns_are_missing_are_skipped(spark, layout):
     write_table(clean(spark, review()).select("asin", "rating"), layout.clean_reviews)
@@ -140,6 +206,7 @@ def test_findings_use_what_they_can_of_results_from_other_tools(spark, layout):
     write_lines(preferred / "review_trends_year.csv", "\ufeff Year ,COUNT", "2020,7", "2021,n/a")
     write_lines(plain / "review_length_analysis.csv")
     write_lines(plain / "most_helpful_reviews.csv", "title", "No rating here")
+    write_lines(plain / "customer_types.csv", "customer_type,count", "Verified Purchase,n/a")
 
     first, second = run_findings(spark, layout), run_findings(spark, layout)
     assert set(rows(second.findings, "subject", "value")) == {("2020", 7.0)}
@@ -147,3 +214,5 @@ def test_findings_use_what_they_can_of_results_from_other_tools(spark, layout):
     text = Path(second.path).read_text()
     for expected in (str(preferred), "is missing", "has no header", "missing column(s) rating"):
         assert expected in text
+    assert "customer_types.csv has no numeric values" in text
+    assert not list(Path(layout.findings, "customer_types").iterdir())

@@ -97,3 +97,30 @@ def test_product_totals_catch_up_after_a_stop_between_the_two_tables(spark, tmp_
     ProductPerformance(spark, str(tmp_path)).merge(batch)
     assert rows(performance.read()) == [("A", 2, 1.5, 1.5), ("B", 1, 5.0, 0.0)]
     assert rows(performance.totals.changes(1), "asin") == [("A",)]
+
+
+def test_a_one_row_delivery_neither_reads_nor_writes_other_periods(spark, tmp_path):
+    table = ReviewTable(spark, str(tmp_path))
+    table.compact_after = 1
+    table.start_from(raw(spark, review(timestamp=FEED_START), review(asin="old")))
+    # Made unreadable on purpose, so that any scan of it fails.
+    other = min(tmp_path.glob("snapshots/*/*/*.parquet"))
+    content = other.read_bytes()
+    other.write_bytes(b"no table")
+    for number in range(1, 4):
+        table.merge(feed(spark, delivery(number, helpful_vote=number)))
+
+    assert other.read_bytes() == b"no table"
+    other.write_bytes(content)
+    assert rows(table.read_by_part(), "asin", "helpful_vote") == [("A", 3), ("old", 0)]
+    assert len(list(tmp_path.glob("snapshots/copy=*/part=*"))) == 3
+
+
+def test_adding_to_totals_reads_only_the_parts_of_its_keys(spark, tmp_path):
+    totals = TotalsTable(spark, str(tmp_path), COLUMNS, ["key"], part=F.length("key"))
+    totals.initialize(from_rows(spark, [("a", 1), ("bb", 2)], COLUMNS))
+    for other in tmp_path.glob("snapshots/*/part=2/*.parquet"):
+        # Made unreadable on purpose, so that any scan of it fails.
+        other.write_bytes(b"no table")
+    totals.add(from_rows(spark, [("a", 4)], COLUMNS))
+    assert rows(totals.read(parts=[1])) == [("a", 5)]

@@ -50,6 +50,24 @@ def test_a_trigger_that_is_repeated_after_a_crash_counts_once(spark, tmp_path, m
     assert stored and rows(resumed.read()) == stored
 
 
+@pytest.mark.parametrize("make_job", [DeliveryRouting, category_trend])
+def test_batches_count_once_in_any_order(spark, tmp_path, make_job):
+    early, late = delivery(1, batch_no=1), delivery(2, batch_no=50, rating=1.0)
+    in_order, mixed = (make_job(spark, str(tmp_path / name)) for name in ("in order", "mixed"))
+    deliver(in_order, early, late)
+    for deliveries in ([late], [late, late], [early, early], [early]):
+        deliver(mixed, *deliveries)
+    assert rows(mixed.read()) == rows(in_order.read())
+
+
+def test_the_helpful_list_is_not_ranked_anew_while_its_reviews_hold(spark, tmp_path, monkeypatch):
+    job = MostHelpfulList(spark, str(tmp_path), count=2)
+    monkeypatch.setattr(job.reviews, "read", None)
+    deliver(job, delivery(1, asin="A", helpful_vote=5), delivery(2, asin="B", helpful_vote=9))
+    deliver(job, delivery(3, 2, asin="B", helpful_vote=6), delivery(4, 2, asin="C", helpful_vote=7))
+    assert rows(job.read(), "position", "asin") == [(1, "C"), (2, "B")]
+
+
 def test_a_displaced_review_returns_when_votes_fall(spark, tmp_path):
     job = MostHelpfulList(spark, str(tmp_path), count=1)
     deliver(job, delivery(1, asin="A", helpful_vote=5), delivery(2, asin="B", helpful_vote=9))
@@ -64,6 +82,8 @@ def test_a_later_arrival_joins_two_sittings(spark, tmp_path):
     assert rows(job.read(), "review_count") == [(1,), (1,)]
     deliver(job, delivery(3, batch_no=2, timestamp=FEED_START + 30 * MINUTE))
     assert rows(job.read()) == [("u", FEED_START, FEED_START + 60 * MINUTE, 3)]
+    deliver(job, delivery(4, batch_no=3, timestamp=FEED_START + 90 * MINUTE))
+    assert rows(job.read()) == [("u", FEED_START, FEED_START + 90 * MINUTE, 4)]
 
 
 def test_no_delivery_is_dropped_for_the_age_of_its_review(spark, tmp_path):
