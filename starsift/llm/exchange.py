@@ -3,6 +3,9 @@
 The records that a batch sends to a bucket travel as one binary *parcel*. Its bytes are stored
 plane by plane, so that Spark's shuffle compression removes the constant high bytes of ids and
 counts. The number of buckets follows the corpus, which keeps their size the same at any scale.
+
+With millions of buckets a parcel would hold a single record. So beyond a few thousand, a batch
+sends one parcel per *span* of buckets to a relay, which a second shuffle empties into that span.
 """
 
 import math
@@ -18,11 +21,60 @@ from pyspark.sql import DataFrame
 from starsift.llm.arrays import runs
 from starsift.llm.jobs import corpus_bytes, ship_library, slices, task_count
 
-PARCELS = "bucket int, kind string, records binary"
+# ``relayed_width`` is 0 for a parcel that is addressed to the bucket of its records.
+PARCELS = "bucket int, kind string, relayed_width int, records binary"
 
 # A bucket receives the records of about this much text.
 BUCKET_BYTES = 8 * 2**20
 
+MOST_DIRECT_BUCKETS = 16_384
+
+_ADDRESS = np.dtype(np.int32)
+
+
+def _parcels(kind: str, buckets: np.ndarray, raw: np.ndarray, relayed: bool) -> pa.RecordBatch:
+    """One parcel per bucket from a matrix with the bytes of one record in each row."""
+    placed = np.sort(buckets.astype(np.int64) << 32 | np.arange(len(buckets)))
+    buckets, raw = placed >> 32, raw.take(placed & 0xFFFFFFFF, axis=0)
+    starts, lengths = runs(buckets)
+    planes = [raw[a:b].T.tobytes() for a, b in zip(starts, starts + lengths, strict=True)]
+    return pa.record_batch(
+        {
+            "bucket": pa.array(buckets[starts], pa.int32()),
+            "kind": pa.repeat(kind, len(planes)),
+            "relayed_width": np.full(len(planes), raw.shape[1] * relayed, np.int32),
+            "records": pa.array(planes, pa.binary()),
+        }
+    )
+
+
+def _opened(parcels: pa.Table, kind: str, width: int) -> np.ndarray:
+    """The bytes of all records of a kind, one record in each row."""
+    contents = parcels["records"]
+    planes = [
+        np.frombuffer(contents[row].as_buffer(), np.uint8).reshape(width, -1)
+        for row in np.flatnonzero(pc.equal(parcels["kind"], kind).to_numpy())
+    ]
+    raw = np.empty((sum(plane.shape[1] for plane in planes), width), np.uint8)
+    return np.concatenate([plane.T for plane in planes], out=raw) if planes else raw
+
+
+def bundle(new: pa.RecordBatch, *forwarded: pa.Table) -> pa.Table:
+    """New parcels together with some that only pass through."""
+    return pa.concat_tables([pa.table(new), *(part.cast(new.schema) for part in forwarded)])
+
+
+def _relay(parcels: pa.Table) -> pa.Table:
+    """Repack records by the addresses that precede them."""
+    is_relayed = pc.field("relayed_width") > 0
+    relayed, result = parcels.filter(is_relayed), parcels.filter(~is_relayed)
+    kinds = zip(relayed["kind"].to_pylist(), relayed["relayed_width"].to_pylist(), strict=True)
+    for kind, width in set(kinds):
+        addresses, raw = np.hsplit(_opened(relayed, kind, width), [_ADDRESS.itemsize])
+        buckets = addresses.flatten().view(_ADDRESS)
+        result = bundle(_parcels(kind, buckets, raw, relayed=False), result)
+    return result
+
 
 class Records:
     """One kind of fixed-width record, with a numpy type for each field."""
@@ -31,57 +83,44 @@ class Records:
         self.kind = kind
         self.dtype = np.dtype(list(fields.items()))
 
-    def pack(self, buckets: np.ndarray, **fields: np.ndarray | int) -> pa.RecordBatch:
-        """One parcel per bucket, with its records in their given order."""
-        placed = np.sort(buckets.astype(np.int64) << 32 | np.arange(len(buckets)))
-        buckets, order = placed >> 32, placed & 0xFFFFFFFF
-        records = np.empty(len(order), self.dtype)
-        for name in self.dtype.names:
-            records[name] = fields[name][order] if np.ndim(fields[name]) else fields[name]
-        raw = records.view(np.uint8).reshape(-1, self.dtype.itemsize)
-        starts, lengths = runs(buckets)
-        planes = [raw[a:b].T.tobytes() for a, b in zip(starts, starts + lengths, strict=True)]
-        return pa.record_batch(
-            {
-                "bucket": pa.array(buckets[starts], pa.int32()),
-                "kind": pa.repeat(self.kind, len(planes)),
-                "records": pa.array(planes, pa.binary()),
-            }
-        )
-
     def among(self, parcels: pa.Table) -> pa.Table:
         """The parcels of this kind, unopened."""
         return parcels.filter(pc.equal(parcels["kind"], self.kind))
 
     def unpack(self, parcels: pa.Table) -> np.ndarray:
-        """All records of this kind, as a structured array."""
-        is_own = pc.equal(parcels["kind"], self.kind).to_numpy()
-        contents = [parcels["records"][row].as_buffer() for row in np.flatnonzero(is_own)]
-        width = self.dtype.itemsize
-        raw = np.empty((sum(map(len, contents)) // width, width), np.uint8)
-        if contents:
-            planes = [np.frombuffer(content, np.uint8).reshape(width, -1) for content in contents]
-            np.concatenate([plane.T for plane in planes], out=raw)
-        return raw.reshape(-1).view(self.dtype)
+        """All records of this kind, as a structured array. Those of one sender keep their order."""
+        return _opened(parcels, self.kind, self.dtype.itemsize).reshape(-1).view(self.dtype)
 
 
 @dataclass(frozen=True)
 class Exchange:
-    """A number of buckets, and the number of tasks that share them."""
+    """A number of buckets, the tasks that share them, and how many buckets one relay serves."""
 
     buckets: int
     tasks: int
+    span: int
 
     @classmethod
     def sized_for(cls, docs: DataFrame) -> "Exchange":
         """Measure the texts, and give every task the same number of buckets."""
         size = corpus_bytes(docs)
         tasks = task_count(docs.sparkSession, size)
-        return cls(tasks * max(1, math.ceil(size / tasks / BUCKET_BYTES)), tasks)
-
-    def bucket_of(self, hashes: np.ndarray) -> np.ndarray:
-        """The bucket of each unsigned 64-bit hash, by its high bits."""
-        return (hashes >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)
+        buckets = tasks * max(1, math.ceil(size / tasks / BUCKET_BYTES))
+        return cls(buckets, tasks, 1 if buckets <= MOST_DIRECT_BUCKETS else math.isqrt(buckets))
+
+    def pack(self, kind: Records, routes: np.ndarray, **fields: np.ndarray | int) -> pa.RecordBatch:
+        """Parcels that take each record to the bucket that its 64-bit hash in ``routes`` picks."""
+        buckets = (routes >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)
+        records = np.empty(len(routes), kind.dtype)
+        for name in kind.dtype.names:
+            records[name] = fields[name]
+        raw = records.view(np.uint8).reshape(-1, kind.dtype.itemsize)
+        if self.span == 1:
+            return _parcels(kind.kind, buckets, raw, relayed=False)
+        # A span has as many relays as buckets, and each sender picks one of them by hash.
+        relays = buckets - buckets % self.span + routes[:1] % self.span
+        addresses = buckets.astype(_ADDRESS).view(np.uint8).reshape(-1, _ADDRESS.itemsize)
+        return _parcels(kind.kind, relays, np.hstack([addresses, raw]), relayed=True)
 
     def send(
         self, docs: DataFrame, function: Callable[[pa.RecordBatch, int], Iterable[pa.RecordBatch]]
@@ -103,10 +142,10 @@ class Exchange:
         self, parcels: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str = PARCELS
     ) -> DataFrame:
         """Shuffle the parcels, and apply ``function`` to those of one bucket at a time."""
-        by_bucket = parcels.repartitionById(self.tasks, "bucket").groupBy("bucket")
-        return by_bucket.applyInArrow(lambda bucket: function(bucket), schema)
-
+        if self.span > 1:
+            parcels = self._by_bucket(parcels, _relay, PARCELS)
+        return self._by_bucket(parcels, function, schema)
 
-def bundle(new: pa.RecordBatch, *forwarded: pa.Table) -> pa.Table:
-    """New parcels together with some that only pass through."""
-    return pa.concat_tables([pa.table(new), *(part.cast(new.schema) for part in forwarded)])
+    def _by_bucket(self, parcels: DataFrame, function: Callable, schema: str) -> DataFrame:
+        buckets = parcels.repartitionById(self.tasks, "bucket").groupBy("bucket")
+        return buckets.applyInArrow(lambda bucket: function(bucket), schema)

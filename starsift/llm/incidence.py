@@ -74,16 +74,15 @@ def _send_shingles(
     signatures = np.add.reduceat(marks, offsets_of(members[shared])[:-1])
     _, examples, groups = np.unique(signatures, return_index=True, return_inverse=True)
     holders[shared] = len(docs) + groups
-    yield _SHINGLES.pack(
-        exchange.bucket_of(routes), name=names, batch=batch, holder=holders, members=members
-    )
+    yield exchange.pack(_SHINGLES, routes, name=names, batch=batch, holder=holders, members=members)
 
-    home = exchange.bucket_of(scramble(np.array([batch])))
+    home = scramble(np.array([batch]))
     examples = shared[examples]
     listed = rows[ranges(starts[examples], members[examples])]
     owners = len(docs) + owners_of(members[examples])
-    yield _MEMBERS.pack(home.repeat(len(listed)), batch=batch, holder=owners, row=listed)
-    yield _DOCUMENTS.pack(
+    yield exchange.pack(_MEMBERS, home.repeat(len(listed)), batch=batch, holder=owners, row=listed)
+    yield exchange.pack(
+        _DOCUMENTS,
         home.repeat(len(docs)),
         batch=batch,
         id=docs["key"].field("id").to_numpy(),
@@ -105,8 +104,9 @@ def _name_columns(exchange: Exchange, parcels: pa.Table) -> pa.Table:
     columns = np.repeat(scramble(np.add.reduceat(marks, offsets_of(counts)[:-1])), counts)
     order, starts, weights = group_equal(columns + marks)
     chosen = order[starts]
-    entries = _ENTRIES.pack(
-        exchange.bucket_of(scramble(shingles["batch"][chosen])),
+    entries = exchange.pack(
+        _ENTRIES,
+        scramble(shingles["batch"][chosen]),
         batch=shingles["batch"][chosen],
         holder=shingles["holder"][chosen],
         column=columns[chosen].view(np.int64),

@@ -26,18 +26,19 @@ from starsift.llm.words import BUCKET_BASE, Words, count_words, excerpts, rollin
 WINDOW_WORDS = 50
 
 _WINDOWS = Records("window", name=np.uint64, doc_id=np.int64, start=np.int32)
-_SPANS = Records("span", doc_id=np.int64, start=np.int32, end=np.int32)
+# The windows of a document that start from ``start`` up to ``end`` all occur in earlier ones.
+_REPEATS = Records("repeat", doc_id=np.int64, start=np.int32, end=np.int32)
+# A window that equals the one at ``origin`` in its own document, and shares that one's fate.
+_ECHOES = Records("echo", doc_id=np.int64, start=np.int32, origin=np.int32)
 
 
-def _seen_earlier(names: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    """Whether each window also occurs in a document with a smaller id."""
-    order, starts, counts = group_equal(names)
-    repeated = order[np.repeat(counts > 1, counts)]
-    counts = counts[counts > 1]
-    earliest = np.minimum.reduceat(doc_ids[repeated], offsets_of(counts)[:-1])
-    seen = np.zeros(len(names), bool)
-    seen[repeated] = doc_ids[repeated] > np.repeat(earliest, counts)
-    return seen
+def _lowest_per_name(names: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each window, the lowest value among all windows of its name."""
+    order, _, counts = group_equal(names)
+    repeated, counts = order[np.repeat(counts > 1, counts)], counts[counts > 1]
+    lowest = values.copy()
+    lowest[repeated] = np.minimum.reduceat(values[repeated], offsets_of(counts)[:-1]).repeat(counts)
+    return lowest
 
 
 def _merged(doc_id: np.ndarray, start: np.ndarray, end: np.ndarray) -> dict[str, np.ndarray]:
@@ -55,40 +56,58 @@ def _merged(doc_id: np.ndarray, start: np.ndarray, end: np.ndarray) -> dict[str,
     }
 
 
-def _span_parcels(
-    exchange: Exchange, width: int, doc_ids: np.ndarray, starts: np.ndarray
-) -> pa.RecordBatch:
-    spans = _merged(doc_ids, starts, starts + width)
-    return _SPANS.pack(exchange.bucket_of(scramble(spans["doc_id"])), **spans)
+def _repeat_parcels(exchange: Exchange, doc_ids: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+    repeats = _merged(doc_ids, starts, starts + 1)
+    return exchange.pack(_REPEATS, scramble(repeats["doc_id"]), **repeats)
 
 
 def _hash_windows(
     exchange: Exchange, width: int, docs: pa.RecordBatch, _number: int
 ) -> Iterator[pa.RecordBatch]:
+    """The batch is in id order, so a window's first occurrence is in its earliest document."""
     words = Words.of(docs["text"])
     rows, firsts = words.windows(width)
-    hashes = words.hashes()
+    hashes, numbers = words.hashes(), np.arange(len(firsts))
     names = rolling_hashes(hashes, firsts, firsts + width)
     doc_ids, starts = docs["doc_id"].to_numpy()[rows], firsts - words.offsets[rows]
-    seen = _seen_earlier(names, doc_ids)
-    yield _span_parcels(exchange, width, doc_ids[seen], starts[seen])
+    origins = _lowest_per_name(names, numbers)
+    is_new, is_copied = origins == numbers, doc_ids[origins] < doc_ids
+    yield _repeat_parcels(exchange, doc_ids[is_copied], starts[is_copied])
 
-    new = ~seen
-    firsts = firsts[new]
-    buckets = exchange.bucket_of(rolling_hashes(hashes, firsts, firsts + width, BUCKET_BASE))
-    yield _WINDOWS.pack(buckets, name=names[new], doc_id=doc_ids[new], start=starts[new])
+    is_echo = ~is_new & ~is_copied
+    echoes = {"doc_id": doc_ids[is_echo], "start": starts[is_echo]}
+    routes = scramble(echoes["doc_id"])
+    yield exchange.pack(_ECHOES, routes, origin=starts[origins[is_echo]], **echoes)
 
-
-def _find_repeats(exchange: Exchange, width: int, parcels: pa.Table) -> pa.Table:
-    windows = _WINDOWS.unpack(parcels)
-    repeats = windows[_seen_earlier(windows["name"], windows["doc_id"])]
-    found = _span_parcels(exchange, width, repeats["doc_id"], repeats["start"])
-    return bundle(found, _SPANS.among(parcels))
+    routes = rolling_hashes(hashes, firsts, firsts + width, BUCKET_BASE)[is_new]
+    places = {"doc_id": doc_ids[is_new], "start": starts[is_new]}
+    yield exchange.pack(_WINDOWS, routes, name=names[is_new], **places)
 
 
-def _spans_by_document(parcels: pa.Table) -> pa.Table:
-    records = _SPANS.unpack(parcels)
-    spans = _merged(records["doc_id"], records["start"], records["end"])
+def _find_repeats(exchange: Exchange, parcels: pa.Table) -> pa.Table:
+    windows = _WINDOWS.unpack(parcels)
+    repeats = windows[windows["doc_id"] > _lowest_per_name(windows["name"], windows["doc_id"])]
+    found = _repeat_parcels(exchange, repeats["doc_id"], repeats["start"])
+    return bundle(found, _REPEATS.among(parcels), _ECHOES.among(parcels))
+
+
+def _covers(intervals: dict[str, np.ndarray], doc_ids: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether each place lies in one of the merged intervals of its document."""
+    known = np.union1d(intervals["doc_id"], doc_ids)
+    shift = known.searchsorted(intervals["doc_id"]) << 32
+    edges = np.column_stack([shift + intervals["start"], shift + intervals["end"]]).ravel()
+    return edges.searchsorted((known.searchsorted(doc_ids) << 32) + at, side="right") % 2 == 1
+
+
+def _spans_by_document(width: int, parcels: pa.Table) -> pa.Table:
+    records, echoes = _REPEATS.unpack(parcels), _ECHOES.unpack(parcels)
+    repeats = _merged(records["doc_id"], records["start"], records["end"])
+    echoes = echoes[_covers(repeats, echoes["doc_id"], echoes["origin"])]
+    spans = _merged(
+        np.append(repeats["doc_id"], echoes["doc_id"]),
+        np.append(repeats["start"], echoes["start"]),
+        np.append(repeats["end"] - 1, echoes["start"]) + width,
+    )
     doc_ids = spans.pop("doc_id")
     firsts, counts = runs(doc_ids)
     lists = to_lists(to_struct(**spans), offsets_of(counts))
@@ -105,9 +124,9 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     exchange = Exchange.sized_for(docs)
     windows = exchange.send(texts.dropna(subset="doc_id"), partial(_hash_windows, exchange, window))
-    repeats = exchange.receive(windows, partial(_find_repeats, exchange, window))
+    repeats = exchange.receive(windows, partial(_find_repeats, exchange))
     schema = "doc_id long, spans array<struct<start: int, end: int>>"
-    return store(exchange.receive(repeats, _spans_by_document, schema))
+    return store(exchange.receive(repeats, partial(_spans_by_document, window), schema))
 
 
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.StructArray:

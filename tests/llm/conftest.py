@@ -8,8 +8,9 @@ from tests.llm.corpora import tiny_batches
 
 @pytest.fixture
 def finely_divided(spark, monkeypatch):
-    """Give a small corpus many batches, tasks and buckets, as a large one has."""
+    """Give a small corpus many batches, tasks, buckets and relays, as a large one has."""
     monkeypatch.setattr(jobs, "_LEAST_TASK_BYTES", 1)
     monkeypatch.setattr(exchange, "BUCKET_BYTES", 5_000)
+    monkeypatch.setattr(exchange, "MOST_DIRECT_BUCKETS", 8)
     with tiny_batches(spark):
         yield

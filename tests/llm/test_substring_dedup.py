@@ -46,6 +46,11 @@ def test_a_passage_in_most_documents_stays_only_in_the_first(spark, finely_divid
     assert_matches_brute_force(spark, texts, 50)
 
 
+def test_a_word_that_fills_many_documents_is_cut_from_all_but_the_first(spark, finely_divided):
+    texts = {i: f"{'spam ' * (45 + i)} {prose(i, 9)} {'spam ' * 60}" for i in range(40)}
+    assert_matches_brute_force(spark, texts, 50)
+
+
 def test_the_end_of_a_very_long_text_is_searched(spark):
     long = prose(1, 800_000)
     cut = cut_repeated_passages(documents(spark, [" ".join(words_of(long)[-80:]), long]))
