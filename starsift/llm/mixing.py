@@ -208,4 +208,6 @@ def plan_mix(
 
     schedule = Schedule(sizes, list(map(math.floor, targets)), block_words, shard_blocks, seed)
     rounds = spark.range(schedule.rounds, numPartitions=max(1, schedule.rounds))
-    return Mix(docs, store(placed), rounds.mapInArrow(schedule.slots, SLOTS), block_words)
+    # Spark would take the slots for as few as the rounds that they come from, and broadcast them.
+    slots = rounds.mapInArrow(schedule.slots, SLOTS).hint("shuffle_hash")
+    return Mix(docs, store(placed), slots, block_words)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from starsift.llm.mix_schedule import Schedule, permute
 from starsift.llm.mixing import capped_targets, plan_mix
-from tests.compare import assert_same_rows, frame, rows
+from tests.compare import assert_same_rows, executed_plan, frame, rows
 from tests.llm.corpora import documents, prose, words_of
 
 SETTINGS = {"weights": (5, 2, 1), "budget": 1.5, "block_words": 16, "shard_blocks": 10}
@@ -93,6 +93,10 @@ def test_blocks_and_documents_hold_exactly_the_words_that_were_taken(mix):
     assert max(map(len, blocks)) == 16 and sum(len(block) < 16 for block in blocks) <= 2 * 5
 
 
+def test_the_slots_grow_with_the_corpus_and_are_never_broadcast(mix):
+    assert "Broadcast" not in executed_plan(mix.pieces())
+
+
 def test_the_seed_and_not_the_partitioning_decides_the_mix(spark, mix, records):
     turned = documents(spark, records[::-1], partitions=5)
     assert_same_rows(plan_mix(turned, **SETTINGS).blocks(), mix.blocks())
