@@ -6,6 +6,7 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
 
@@ -105,15 +106,21 @@ def task_count(spark: SparkSession, text_bytes: int) -> int:
     return min(math.ceil(wanted), MOST_TASKS)
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder, and have Spark free the shuffle files behind them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each job as it ends, and not at some later time."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder, after which no shuffle file behind them is needed."""
+    with freeing_shuffles(rows.sparkSession):
+        return materialize(rows)
 
 
 def row_key(*names: str) -> Column:

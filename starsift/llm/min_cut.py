@@ -2,6 +2,7 @@
 
 from collections import deque
 from collections.abc import Iterable, Sequence
+from itertools import pairwise
 
 
 class _Network:
@@ -42,7 +43,7 @@ class _Network:
 
     def _augment(self, path: list[int]) -> None:
         """Fill a path, and shorten it to the part before its first full edge."""
-        steps = list(zip(path, path[1:], strict=False))
+        steps = list(pairwise(path))
         room = [self.capacity[a][b] for a, b in steps]
         flow = min(self.excess[path[0]], -self.excess[path[-1]], *room)
         self.excess[path[0]] -= flow

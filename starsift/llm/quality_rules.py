@@ -55,7 +55,7 @@ def _estimates_by_origin(measured: DataFrame, rules: QualityRules) -> DataFrame:
     judges = store(choices.groupBy("lang", "source").agg(F.min("group").alias("group")))
     needed = lookup(members, judges.select("group").distinct(), ["group"], "left_semi")
     estimates = robust_estimates(needed.select("group", "features"), _DIMENSIONS, rules.support)
-    return lookup(judges, estimates, ["group"]).drop("group")
+    return store(lookup(judges, estimates, ["group"]).drop("group"))
 
 
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:

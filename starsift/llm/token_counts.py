@@ -8,6 +8,7 @@ import heapq
 import json
 import re
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ def count_merged(word: str, ranks: dict[tuple[str, str], int]) -> int:
     end = len(word)
     following, preceding = list(range(1, end + 2)), list(range(-1, end))
     rank_of = ranks.get
-    pairs = map(rank_of, zip(word, word[1:], strict=False))
+    pairs = map(rank_of, pairwise(word))
     heap = [(rank, left) for left, rank in enumerate(pairs) if rank is not None]
     heapq.heapify(heap)
     merges = 0

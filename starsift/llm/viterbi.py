@@ -12,9 +12,11 @@ leaves those two. So a step that fails this test scores minus infinity, and one
 
 from collections.abc import Mapping
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from starsift.llm.arrays import group_equal, offsets_of, scramble, to_lists
 from starsift.llm.words import NAME_BASE
@@ -24,6 +26,10 @@ _UNKNOWN_PENALTY = 10
 
 _BATCH_CHARS = 2**17
 _REMEMBERED_PAIRS = 2**21 - 9
+_NO_END = -1
+
+# The stride is a multiple of most short periods, so windows over a repeated pattern stay in step.
+_STRIDE, _OVERLAP = 1680, 120
 
 
 def _character_hashes(text: str) -> np.ndarray:
@@ -80,7 +86,7 @@ class MergeOrder:
     def _replay(self, number: int, symbols: list[str], ids: Mapping, priorities: Mapping) -> None:
         for step in range(len(symbols)):
             self._first[number, step], self._last[number, step] = ids[symbols[0]], ids[symbols[-1]]
-            merges = [a + b for a, b in zip(symbols, symbols[1:], strict=False)]
+            merges = [a + b for a, b in pairwise(symbols)]
             best = max(filter(ids.__contains__, merges), key=priorities.get, default=None)
             if best is None:
                 break
@@ -156,9 +162,13 @@ class Segmenter:
 
     def _equally_long(self, words: list[str]) -> pa.ListArray:
         text = "".join(words)
-        last = self._forward(_character_hashes(text).reshape(len(words), -1))
-        ends = self._backward(last)
-        ids, offsets = last[:, 1:][ends], offsets_of(ends.sum(axis=1))
+        characters = _character_hashes(text).reshape(len(words), -1)
+        if self._merges and len(words[0]) > 2 * _STRIDE:
+            marks = np.array(list(map(self._search_in_windows, characters)))
+        else:
+            marks = self._search(characters)
+        ends = marks != _NO_END
+        ids, offsets = marks[ends], offsets_of(ends.sum(axis=1))
         is_unknown = ids == self._unknown
         if self._byte_ids is None or not is_unknown.any():
             return to_lists(ids, offsets)
@@ -169,6 +179,37 @@ class Segmenter:
         ids[ids == self._unknown] = self._byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
         return to_lists(ids, offsets_of(widths)[offsets])
 
+    def _search(self, characters: np.ndarray) -> np.ndarray:
+        """For every character of equally long words, the piece that ends there on the best path."""
+        return self._backward(self._forward(characters))
+
+    def _search_in_windows(self, word: np.ndarray) -> np.ndarray:
+        """Search one very long word as overlapping windows, which can advance together.
+
+        Where a window and the path so far have a piece in common, they join with all neighbours
+        still allowed, which makes the whole the BPE result. If one does not, the next windows
+        start afresh at the end of a piece, and failing that too, the word is searched as one.
+        """
+        path = np.full(len(word), _NO_END, np.int32)
+        reached = width = _STRIDE + _OVERLAP
+        path[:width] = self._search(word[None, :width])[0]
+        while (before := reached) < len(word):
+            start = reached - _OVERLAP
+            while path[start - 1] == _NO_END:
+                start -= 1
+            windows = sliding_window_view(word[start:], min(width, len(word) - start))
+            for marks in self._search(windows[:_BATCH_CHARS:_STRIDE]):
+                known = path[start:reached]
+                common = np.flatnonzero((known == marks[: len(known)]) & (known != _NO_END))
+                if not len(common):
+                    break
+                reached = start + len(marks)
+                path[start + common[0] : reached] = marks[common[0] :]
+                start += _STRIDE
+            if reached == before:
+                return self._search(word[None])[0]
+        return path
+
     def _forward(self, characters: np.ndarray) -> np.ndarray:
         """The last piece of the best path to every position of every word."""
         count, length = characters.shape
@@ -199,11 +240,11 @@ class Segmenter:
         totals[steps[0][~allowed], steps[1][~allowed]] = -np.inf
 
     def _backward(self, last: np.ndarray) -> np.ndarray:
-        """Follow the backpointers, and mark the characters at which a piece ends."""
-        ends = np.zeros(last.shape, bool)
+        """Follow the backpointers, and keep only the pieces that they lead through."""
+        marks = np.full_like(last, _NO_END)
         words, places = np.arange(len(last)), np.full(len(last), last.shape[1] - 1)
         while len(words):
-            ends[words, places] = True
-            places = places - self._index.lengths[last[words, places]]
+            pieces = marks[words, places] = last[words, places]
+            places = places - self._index.lengths[pieces]
             words, places = words[places > 0], places[places > 0]
-        return ends[:, 1:]
+        return marks[:, 1:]
