@@ -9,13 +9,14 @@ The operators say how they treat nulls, ties and repeated rows.
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.llm.jaccard_join import drop_near_duplicates
-from starsift.llm.jobs import store
+from starsift.llm.jobs import freeing_shuffles
 from starsift.llm.quality_rules import drop_low_quality
 from starsift.llm.queries import PIECE_MODEL, standard_mix
 from starsift.llm.segments import tokenizer_path
 from starsift.llm.sentence_pieces import encode_pieces
 from starsift.llm.substring_dedup import remove_repeated_passages
 from starsift.sources.tables import read_table
+from starsift.storage.scratch import Scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +54,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    """Apply all stages to the ``documents`` of a data folder. Only the last result is kept."""
+    docs, results = read_table(spark, sf_dir, "documents"), Scratch(spark)
+    with freeing_shuffles(spark):
+        for _, stage in STAGES:
+            docs = results.supersede(stage(spark, docs, sf_dir))
     return docs
