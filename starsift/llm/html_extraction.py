@@ -29,6 +29,8 @@ _AFTERWORD = re.compile(
     r"( \(\d+\))?:?|leave a (comment|reply)|related (articles|posts|stories)",
     re.IGNORECASE,
 )
+# Prose beside the headline counts this many times in the search for the core.
+_UNDER_HEADLINE = 8
 _FULL_BLOCK_CHARS = 400
 _FARTHEST_STEPS = 8
 _CAPACITY_UNIT = 100
@@ -108,22 +110,25 @@ def _furniture(page: Page) -> list[bool]:
 
 def _core(page: Page, eligible: list[bool]) -> list[bool]:
     """Which elements lie in the one whose paragraphs have most of the eligible prose."""
+    titled = {element.parent for element in page.elements if element.tag == "h1"}
     credit = [0.0] * len(page.elements)
     for block in page.blocks:
         if eligible[block.element]:
             holder = block.element
             if page.elements[holder].tag not in ("article", "div", "main", "section", "td"):
                 holder = page.elements[holder].parent
-            credit[holder] += _prose(block)
+            credit[holder] += _prose(block) * (_UNDER_HEADLINE if holder in titled else 1)
             credit[page.elements[holder].parent] += _prose(block) / 2
     best = max(credit)
     return _inherited(page, [value == best > 0 for value in credit])
 
 
-def _is_article_headline(page: Page, number: int, clean_article: list[bool]) -> bool:
-    """Whether an element is the headline in the header of the article itself."""
+def _is_article_headline(page: Page, number: int, article: list[bool], core: list[bool]) -> bool:
+    """Whether an element is the headline in the header of the article, and not of the page."""
     element = page.elements[number]
-    return element.tag == "h1" and clean_article[page.elements[element.parent].parent]
+    around = page.elements[element.parent].parent
+    is_page = page.elements[around].tag in ("", "body")
+    return element.tag == "h1" and (article[around] or (core[around] and not is_page))
 
 
 def _element_odds(page: Page, model: BlockModel) -> list[float]:
@@ -138,7 +143,7 @@ def _element_odds(page: Page, model: BlockModel) -> list[float]:
         model.bias
         + model.heading * (element.tag in _HEADINGS)
         + model.headline * (element.tag == "h1")
-        + model.in_furniture * (furniture[i] and not _is_article_headline(page, i, article))
+        + model.in_furniture * (furniture[i] and not _is_article_headline(page, i, article, core))
         + (model.in_article if marked[i] else model.beside_article * has_article)
         + model.in_content * content[i]
         + model.in_core * core[i]

@@ -9,18 +9,18 @@ The plan is made from word counts alone. Texts are shuffled only when they are a
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import cycle
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starsift.errors import StarsiftError
-from starsift.llm.arrays import offsets_of, to_lists
 from starsift.llm.jobs import keyed, one_per_key, over_texts, row_key, store, with_text
 from starsift.llm.mix_schedule import SLOTS, Schedule
 from starsift.llm.words import count_words, excerpts
@@ -60,7 +60,7 @@ def _lay_end_to_end(sized: DataFrame, row_count: int, seed: int) -> DataFrame:
     rows = rows.withColumn("range", F.shiftright("rank", 64 - bits))
     before = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    def words_before(window: Window) -> Column:
+    def words_before(window: WindowSpec) -> Column:
         return F.sum("size").over(window) - F.col("size")
 
     totals = rows.groupBy("stream", "range").agg(F.sum("size").alias("size"))
@@ -73,23 +73,18 @@ def _lay_end_to_end(sized: DataFrame, row_count: int, seed: int) -> DataFrame:
     )
 
 
-def _cut_pieces(texts: pa.Array, pieces: pa.Array) -> pa.Array:
-    cut = [
-        excerpts(text, [(piece["start"], piece["end"]) for piece in wanted])
-        for text, wanted in zip(texts.to_pylist(), pieces.to_pylist(), strict=True)
-    ]
-    flat = pa.array([part for parts in cut for part in parts], pa.string())
-    return to_lists(pc.ascii_rtrim_whitespace(flat), offsets_of(list(map(len, cut))))
+def _cut(texts: pa.Array, pieces: pa.Array) -> Iterator[list[str]]:
+    for text, wanted in zip(texts.to_pylist(), pieces, strict=True):
+        yield excerpts(text, list(map(itemgetter("start", "end"), wanted.as_py()))) if text else []
 
 
-def _join_pieces(texts: pa.Array, pieces: pa.Array) -> pa.Array:
-    joined = [
-        "".join(excerpts(text, [(piece["start"], piece["end"]) for piece in wanted]))
-        if text
-        else ""
-        for text, wanted in zip(texts.to_pylist(), pieces.to_pylist(), strict=True)
-    ]
-    return pc.ascii_rtrim_whitespace(pa.array(joined, pa.string()))
+def _each_piece(texts: pa.Array, pieces: pa.Array) -> pa.Array:
+    lists = pa.array(_cut(texts, pieces), pa.list_(pa.string()))
+    return pa.ListArray.from_arrays(lists.offsets, pc.ascii_rtrim_whitespace(lists.values))
+
+
+def _joined_pieces(texts: pa.Array, pieces: pa.Array) -> pa.Array:
+    return pc.ascii_rtrim_whitespace(pa.array(map("".join, _cut(texts, pieces)), pa.string()))
 
 
 @dataclass(frozen=True)
@@ -136,7 +131,7 @@ class Mix:
             (F.sum(F.col("end") - F.col("start")) < F.col("size")).alias("is_cut"),
         )
         to_cut = F.when(F.col("is_cut"), F.col("doc.text"))
-        cut = over_texts(self.docs.sparkSession, _join_pieces, "string", to_cut, F.col("pieces"))
+        cut = over_texts(self.docs.sparkSession, _joined_pieces, "string", to_cut, F.col("pieces"))
         text = F.when(F.col("is_cut"), cut).otherwise(F.col("doc.text"))
         return with_text(self._with_documents(uses).withColumn("text", text), F.col("text"))
 
@@ -148,7 +143,7 @@ class Mix:
         piece = F.struct("shard", "slot", "offset", "start", "end")
         wanted = self.pieces().groupBy("row", "key").agg(F.collect_list(piece).alias("pieces"))
         spark = self.docs.sparkSession
-        texts = over_texts(spark, _cut_pieces, "array<string>", "doc.text", F.col("pieces"))
+        texts = over_texts(spark, _each_piece, "array<string>", "doc.text", F.col("pieces"))
         rows = self._with_documents(wanted).withColumn("texts", texts)
         parts = rows.select("doc.doc_id", "doc.source", F.inline(F.arrays_zip("pieces", "texts")))
         ordered = F.sort_array(F.collect_list(F.struct("pieces.offset", "doc_id", "texts")))

@@ -40,6 +40,8 @@ LAYOUTS = {
     "line breaks": f"<div>{LINKS}</div><div>{HEADLINE}{FIRST}<br>{SHORT}<BR/><br>{LAST}</div>",
     "long comments": f"<div>{BODY}</div><section id=comments><h2>Replies</h2>{CHATTER}</section>",
     "nameless comments": f"<div>{BODY}</div><div><h3>6 comments</h3>{CHATTER}</div>",
+    "bare comments": f"<div>{BODY}</div><div>{CHATTER}</div>",
+    "titled post": f"<div><div class=entry-header>{HEADLINE}</div>{PARAGRAPHS}</div>{LINKS}",
     "comments as articles": f"<article>{BODY}</article><article class=comment>{CHATTER}</article>",
     "teasers": f"<div>{BODY}</div><aside><article>{ASIDE}</article></aside>",
     "clutter inside": f"""<article><header>{HEADLINE}<p>By someone</p></header><p>{FIRST}
