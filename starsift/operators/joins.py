@@ -14,8 +14,8 @@ BROADCAST_BYTES = 128 * 2**20
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_TASK = 500_000
 
-# Bounds the list of hot keys. A key beyond it has under 1/10,000 of the rows and is not spread.
-_MOST_HOT_KEYS = 10_000
+# A longer list of hot keys is stored, and joined like any other table.
+_MOST_BROADCAST_KEYS = 10_000
 
 # What a hash table spends on each row and on each cell, besides the bytes of strings.
 _ROW_OVERHEAD, _CELL_OVERHEAD = 32, 16
@@ -42,14 +42,13 @@ def measured_bytes(table: DataFrame) -> int:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: float) -> DataFrame:
-    """The largest of the keys that need several tasks, with their number of ``_tasks``."""
-    return (
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("_tasks"))
-        .where(F.col("_tasks") > 1)
-        .orderBy(F.desc("_tasks"), *keys)
-        .limit(_MOST_HOT_KEYS)
-    )
+    """All keys that need several tasks, with their number of ``_tasks``, ready to be joined."""
+    tasks = F.ceil(F.count("*") / rows_per_task).cast("int").alias("_tasks")
+    hot = rows.groupBy(*keys).agg(tasks).where(F.col("_tasks") > 1)
+    first = hot.limit(_MOST_BROADCAST_KEYS + 1).toArrow()
+    if first.num_rows > _MOST_BROADCAST_KEYS:
+        return materialize(hot)
+    return F.broadcast(rows.sparkSession.createDataFrame(first))
 
 
 def salted_lookup(
@@ -70,7 +69,7 @@ def salted_lookup(
     if measured_bytes(table) <= broadcast_bytes:
         return lookup(rows, F.broadcast(table), keys)
 
-    hot = F.broadcast(hot_keys(rows, keys, rows_per_task))
+    hot = hot_keys(rows, keys, rows_per_task)
     tasks = F.coalesce("_tasks", F.lit(1))
     # Unlike a random number, the input partition is the same when a lost task is redone.
     placed = rows.withColumn("_salt", F.spark_partition_id())

@@ -51,14 +51,13 @@ class SlicedWindow:
         Their borders come from a sample, so the rows are stored to fix them for all later steps.
         """
         rows = materialize(rows)
-        found = self._hot_keys(rows).toArrow()
+        hot = self._hot_keys(rows)
         ordinary = rows.withColumn(SLICE, F.lit(0))
-        if found.num_rows == 0:
+        if hot.isEmpty():
             return ordinary
 
-        hot = F.broadcast(rows.sparkSession.createDataFrame(found))
         # Half-size slices leave room for the ordinary keys that share a task with them.
-        slices = min(max(2 * sum(found["_tasks"].to_pylist()), _FEWEST_SLICES), _MOST_SLICES)
+        slices = min(max(2 * hot.agg(F.sum("_tasks")).first()[0], _FEWEST_SLICES), _MOST_SLICES)
         sliced = materialize(
             lookup(rows, hot, self.keys, "left_semi")
             .withColumn("_tie_break", F.monotonically_increasing_id())

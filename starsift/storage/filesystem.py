@@ -105,12 +105,6 @@ def has_entries(spark: SparkSession, folder: str, extension: str = "") -> bool:
     return count_entries(spark, folder, extension) > 0
 
 
-def is_empty(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder is missing or holds nothing at all, not even hidden files."""
-    filesystem, location = locate(spark, folder)
-    return not (filesystem.exists(location) and len(filesystem.listStatus(location)))
-
-
 def list_folder(spark: SparkSession, folder: str, extension: str = "") -> list[Entry]:
     """The entries that Spark would read, by name. A file lists itself, a missing path nothing.
 

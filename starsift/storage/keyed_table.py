@@ -85,7 +85,14 @@ class KeyedTable:
         return [part for (part,) in rows.select(self.part).distinct().collect()]
 
     def read(self, parts: Sequence[int] | None = None) -> DataFrame:
-        """The current rows. Only the changes are ranked; the snapshot is filtered by their keys."""
+        """The current rows of all or some parts.
+
+        Only the changes are ranked, and only the parts that have any are filtered by their keys.
+        """
+        if parts is None:
+            changed = self.parts_of(self._recent_changes())
+            others = sorted(self._snapshot()[1].keys() - set(changed))
+            return self._snapshot_rows(others).drop(_VERSION).unionByName(self.read(changed))
         snapshot, changes = self._layers(parts)
         unchanged = lookup(snapshot, changes.select(*self.key), self.key, "left_anti")
         return unchanged.drop(_VERSION).unionByName(self._newest(changes))
@@ -104,15 +111,9 @@ class KeyedTable:
         stored = union_by_name(self._layers(parts)).where(condition)
         return self._newest(lookup(stored, wanted.distinct(), wanted.columns, "left_semi"))
 
-    def read_by_part(self) -> DataFrame:
-        """Like :meth:`read`, but parts without changes stay out of the join. Runs a job."""
-        changed = self.parts_of(self._layers(None)[1])
-        others = sorted(self._snapshot()[1].keys() - set(changed))
-        return self._layers(others)[0].drop(_VERSION).unionByName(self.read(changed))
-
     def _compact(self, version: int) -> None:
         copies = self._snapshot()[1]
-        if parts := self.parts_of(self._layers(None)[1]):
+        if parts := self.parts_of(self._recent_changes()):
             copies |= {part: 1 - copies.get(part, 1) for part in parts}
             is_second = F.col(_PART).isin([part for part in parts if copies[part]])
             rows = self._with_part(self.read(parts)).withColumn(_COPY, is_second.cast("int"))
@@ -136,17 +137,23 @@ class KeyedTable:
 
     def _layers(self, parts: Sequence[int] | None) -> tuple[DataFrame, DataFrame]:
         """The last snapshot and the changes since, each row with its version."""
-        base, copies = self._snapshot()
-        changes = self._changes(range((base or 0) + 1, self.version() + 1))
+        changes = self._recent_changes()
         if parts is not None:
             changes = changes.where(F.col(_PART).isin(list(parts)))
-            copies = {part: copies[part] for part in parts if part in copies}
+        return self._snapshot_rows(parts), changes.drop(_PART)
+
+    def _recent_changes(self) -> DataFrame:
+        return self._changes(range((self._snapshot()[0] or 0) + 1, self.version() + 1))
+
+    def _snapshot_rows(self, parts: Sequence[int] | None) -> DataFrame:
+        base, copies = self._snapshot()
         folders = [
             self._folder("snapshots", f"{_COPY}={copy}", f"{_PART}={part}")
             for part, copy in copies.items()
+            if parts is None or part in parts
         ]
-        snapshot = self._scan("snapshots", folders, _COPY).withColumn(_VERSION, F.lit(base or 0))
-        return snapshot.drop(_COPY, _PART), changes.drop(_PART)
+        rows = self._scan("snapshots", folders, _COPY).drop(_COPY, _PART)
+        return rows.withColumn(_VERSION, F.lit(base or 0))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self.key, [F.desc(_VERSION)]).drop(_VERSION)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators import joins, windows
 from starsift.operators.deliveries import version_history
-from starsift.operators.sliced_window import SlicedWindow
+from starsift.operators.sliced_window import SLICE, SlicedWindow
 from starsift.queries.feed import REVIEW_VERSION_HISTORY_SQL
 from starsift.sources.tables import from_rows, read_feed
 from tests.compare import assert_matches_sql, assert_rows, executed_plan, rows
@@ -112,6 +112,13 @@ def test_totals_before_spread_rows_that_all_share_one_key_and_time(shuffling):
     assert largest_share(window.totals_before(window.slice(table), {"total": F.lit(1)})) < 0.3
 
 
+def test_hot_keys_are_all_sliced_when_they_are_too_many_to_broadcast(shuffling, monkeypatch):
+    monkeypatch.setattr(joins, "_MOST_BROADCAST_KEYS", 2)
+    table = shuffling.range(2000).selectExpr("id AS time", "id % 4 AS key")
+    sliced = SlicedWindow(["key"], ["time"], rows_per_task=100).slice(table)
+    assert max(rows(sliced.groupBy("key", SLICE).count(), "count")) <= (100,)
+
+
 @pytest.mark.parametrize("rows_per_task", [10, 100, 100_000])
 def test_neighbours_are_found_across_slices_but_not_across_keys(spark, rows_per_task):
     data = skewed_rows()

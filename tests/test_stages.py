@@ -16,7 +16,7 @@ from starsift.plans.statistics import run_statistics
 from starsift.queries.stages import FINDING_VALUES_SQL, findings_report
 from starsift.sinks import exports
 from starsift.sinks.tables import write_table
-from starsift.sources.results import read_export
+from starsift.sources.results import find_results, read_export
 from tests.builders import clean, json_line, millis, raw, read_json, review, write_lines
 from tests.compare import assert_matches_sql, assert_rows, rows
 
@@ -118,7 +118,8 @@ def test_a_rerun_with_less_input_leaves_no_older_output(spark, layout, tmp_path)
         run_statistics(spark, layout)
         run_analysis(spark, layout, metadata_path)
         run_findings(spark, layout)
-        return {path.parent.name for path in Path(layout.root).rglob("part-*")}
+        files = Path(layout.root).rglob("part-*")
+        return {file.parent.name for file in files if not file.read_bytes().startswith(b"skipped")}
 
     write_lines(tmp_path / "product_metadata.csv", "asin,title,brand,category,price", "A,,,,")
     reviews = clean(spark, review())
@@ -215,4 +216,4 @@ def test_findings_use_what_they_can_of_results_from_other_tools(spark, layout):
     for expected in (str(preferred), "is missing", "has no header", "missing column(s) rating"):
         assert expected in text
     assert "customer_types.csv has no numeric values" in text
-    assert not list(Path(layout.findings, "customer_types").iterdir())
+    assert find_results(spark, [layout.findings], "customer_types") == []

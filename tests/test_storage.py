@@ -112,7 +112,7 @@ def test_a_one_row_delivery_neither_reads_nor_writes_other_periods(spark, tmp_pa
 
     assert other.read_bytes() == b"no table"
     other.write_bytes(content)
-    assert rows(table.read_by_part(), "asin", "helpful_vote") == [("A", 3), ("old", 0)]
+    assert rows(table.read(), "asin", "helpful_vote") == [("A", 3), ("old", 0)]
     assert len(list(tmp_path.glob("snapshots/copy=*/part=*"))) == 3
 
 

@@ -8,7 +8,7 @@ import pytest
 from starsift.errors import StarsiftError
 from starsift.plans.erasure import ErasureReport, erase_authors, product_table
 from starsift.plans.layout import OutputLayout
-from starsift.sinks.tables import write_nothing, write_reviews
+from starsift.sinks.tables import write_reviews
 from starsift.sources.tables import from_rows
 from starsift.storage.year_table import YearTable
 from tests.builders import clean, millis, review
@@ -40,7 +40,8 @@ def stop_with_a_year_lost(patch) -> None:
     """As if the run had died after old files were gone and before the new ones were in place."""
 
     def die(table: YearTable, _reviews) -> None:
-        write_nothing(table.spark, f"{table.path}/review_year=2020")
+        for file in Path(table.path).glob("review_year=2020/*.parquet"):
+            file.unlink()
         raise InterruptedError
 
     patch.setattr(YearTable, "replace", die)
@@ -56,8 +57,9 @@ def test_a_stopped_erasure_is_finished_and_leaves_no_trace(spark, layout, monkey
 
     assert erase_authors(requests, layout)[0] == ErasureReport(2, 2, 0)
     assert rows(product_table(spark, layout).read()) == [("A", 2, 4.5, 0.0), ("B", 0, None, None)]
-    files = map(pyarrow.parquet.ParquetFile, sorted(Path(layout.clean_reviews).rglob("*.parquet")))
-    assert [file.read()["user_id"].to_pylist() for file in files] == [[None], ["Leaving"]]
+    assert rows(YearTable(spark, layout.clean_reviews).read(), "user_id") == [(None,), ("Leaving",)]
+    for path in Path(layout.clean_reviews).rglob("*.parquet"):
+        assert "leaving" not in pyarrow.parquet.ParquetFile(path).read()["user_id"].to_pylist()
     assert data_files(layout, 2021) == untouched
 
 
