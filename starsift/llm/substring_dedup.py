@@ -144,7 +144,8 @@ def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.StructArray:
 
 def _with_cuts(docs: DataFrame, window: int) -> DataFrame:
     rows = docs.select("doc_id", F.struct("*").alias("doc"))
-    rows = rows.join(repeated_spans(docs, window), "doc_id", "left")
+    # The spans grow with the corpus, so they are never broadcast. Hashing them saves sorting texts.
+    rows = rows.join(repeated_spans(docs, window).hint("shuffle_hash"), "doc_id", "left")
     result_type = "n_words long, n_removed long, rest string"
     cut = over_texts(docs.sparkSession, _cut_spans, result_type, "doc.text", F.col("spans"))
     # A generator keeps later filters from evaluating the function a second time.
