@@ -8,20 +8,19 @@ start in that sequence. The index is written last, so a stopped write cannot be
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import batched
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from starsift.errors import MissingInputError
 from starsift.llm.arrays import from_lists, offsets_of, to_lists
 from starsift.llm.jobs import corpus_bytes, ship_library, slices, task_count, whole_text
-from starsift.llm.segments import SegmentEncoder, read_tokenizer, word_end_cuts
+from starsift.llm.segments import read_tokenizer
+from starsift.llm.text_encoder import TextEncoder
 from starsift.llm.wavelet import BitPlane, WaveletMatrix
 from starsift.sources.tables import read_parquet
 from starsift.storage import filesystem
@@ -40,46 +39,6 @@ _FILE_OPTIONS = {
     "parquet.column.statistics.enabled#planes.list.element": "false",
 }
 
-# Shows whether a tokenizer gives the same ids for a text as for its words one by one.
-_PROBE = "One two,  three.\nFour's (five) 6 7!\n\n\tÉé ño: end? x.\n\ny ...  z"
-_STRINGS_PER_CALL = 256
-
-
-class TextEncoder:
-    """A ``tokenizers`` JSON file, applied to each distinct word once if it splits at words."""
-
-    def __init__(self, content: bytes):
-        self._content = content
-
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text, without added special tokens."""
-        return self._by_segment(texts)
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_buffer(self._content)
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
-        return tokenizer
-
-    @cached_property
-    def _by_segment(self) -> SegmentEncoder:
-        specials = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        cuts = word_end_cuts(specials)
-        encoder = SegmentEncoder(cuts, self._encode)
-        probe = [" ".join([_PROBE, *specials, _PROBE])]
-        if encoder(pa.array(probe)) == self._encode(probe):
-            return encoder
-        return SegmentEncoder(np.zeros_like(cuts), self._encode)
-
-    def _encode(self, strings: list[str]) -> pa.ListArray:
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        parts = [
-            pa.array([encoding.ids for encoding in encode(some)], pa.list_(pa.int32()))
-            for some in batched(strings, _STRINGS_PER_CALL)
-        ]
-        return pa.concat_arrays(parts)
-
 
 def _documents(
     encoder: TextEncoder, end_id: int, batches: Iterator[pa.RecordBatch]
