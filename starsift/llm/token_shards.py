@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.errors import MissingInputError
@@ -31,7 +31,7 @@ _SHARDS = """
     part int, tokens_before long, n_tokens long, doc_ids array<long>, doc_ends array<long>,
     planes array<binary>
 """
-_INDEX = "part int, part_start long"
+_INDEX = "part int, part_start long, part_end long"
 _FILE_OPTIONS = {
     "compression": "zstd",
     "maxRecordsPerFile": "1",
@@ -139,9 +139,12 @@ class TokenShards:
             places = np.arange(*bounds)
             return shard.locate(places) | {"token_id": shard.tokens.access(places)}
 
-        overlaps = f"start < {int(end)} AND start + n_tokens > {int(start)}"
+        parts = self._index().where((F.col("part_start") < end) & (F.col("part_end") > start))
+        # The bounds on the part reach the scan, which skips all other files by their footers.
+        nearby = F.col("part").between(*parts.agg(F.min("part"), F.max("part")).first())
+        overlaps = (F.col("start") < end) & (F.col("start") + F.col("n_tokens") > start)
         schema = "position long, doc_id long, offset long, token_id long"
-        return self._each(access, schema, overlaps)
+        return self._each(access, schema, nearby & overlaps)
 
     def counts(self, token_ids: Sequence[int]) -> DataFrame:
         """The ``count`` of each ``token_id`` in the corpus, by rank alone."""
@@ -162,18 +165,21 @@ class TokenShards:
 
         return self._each(find, "position long, doc_id long, offset long")
 
+    def _index(self) -> DataFrame:
+        """One row per writing task, of which there are ``MOST_TASKS`` at most."""
+        folder = filesystem.join(self.folder, "index")
+        if not filesystem.is_complete(self.spark, folder):
+            raise MissingInputError(f"There are no complete token shards at {self.folder}")
+        return read_parquet(self.spark, folder, _INDEX)
+
     def _each(
-        self, function: Callable[[_Shard], dict], schema: str, condition: str = "true"
+        self, function: Callable[[_Shard], dict], schema: str, wanted: Column | str = "true"
     ) -> DataFrame:
-        index_folder = filesystem.join(self.folder, "index")
-        if not filesystem.is_complete(self.spark, index_folder):
-            raise MissingInputError(f"There are no complete token shards at {self.folder}")
         ship_library(self.spark)
-        # The index has one row per writing task, and their number is bounded.
-        index = F.broadcast(read_parquet(self.spark, index_folder, _INDEX))
+        index = F.broadcast(self._index())
         shards = read_parquet(self.spark, filesystem.join(self.folder, "shards"), _SHARDS)
         start = F.col("part_start") + F.col("tokens_before")
-        shards = shards.join(index, "part").withColumn("start", start).where(condition)
+        shards = shards.join(index, "part").withColumn("start", start).where(wanted)
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -208,7 +214,7 @@ def write_token_shards(
 
     parts = read_parquet(spark, shard_folder, _SHARDS).groupBy("part")
     parts = parts.agg(F.sum("n_tokens").alias("size"))
-    part_start = F.sum("size").over(Window.orderBy("part")) - F.col("size")
-    index = parts.select("part", part_start.alias("part_start"))
+    end = F.sum("size").over(Window.orderBy("part"))
+    index = parts.select("part", (end - F.col("size")).alias("part_start"), end.alias("part_end"))
     index.write.options(**filesystem.MARK_SUCCESS).parquet(filesystem.join(folder, "index"))
     return TokenShards(spark, folder)
