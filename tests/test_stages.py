@@ -91,6 +91,10 @@ def test_the_analysis_falls_back_on_the_summary(spark, landing, layout):
     assert "A sample of 2 reviews" in Path(stated.path).read_text()
     assert all("sample of 2" in sentence for (sentence,) in rows(stated.findings, "sentence"))
 
+    exports.export_results(spark, layout.statistics, {})
+    with pytest.raises(MissingInputError):
+        run_analysis(spark, layout)
+
 
 def test_clean_files_of_another_tool_are_analyzed_and_profiled(spark, layout):
     write_lines(

@@ -9,6 +9,7 @@ from starsift.errors import StarsiftError
 from starsift.plans.erasure import ErasureReport, erase_authors, product_table
 from starsift.plans.layout import OutputLayout
 from starsift.sinks.tables import write_reviews
+from starsift.sources.stored_reviews import read_clean_table
 from starsift.sources.tables import from_rows
 from starsift.storage.year_table import YearTable
 from tests.builders import clean, millis, review
@@ -77,6 +78,8 @@ def test_a_stopped_compaction_is_finished_and_then_rests(spark, layout, monkeypa
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_with_a_year_lost(patch)
         table.compact()
+    with pytest.raises(StarsiftError, match="was stopped"):
+        read_clean_table(spark, layout.clean_reviews)
 
     table.compact()
     compacted = data_files(layout)
