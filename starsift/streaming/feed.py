@@ -51,7 +51,7 @@ class FeedJob(ABC):
     def start(self, deliveries: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start on a stream of deliveries; see :func:`start_query` for ``interval``."""
         writer = self.prepare(deliveries).writeStream.foreachBatch(self.store)
-        return start_query(self.spark, writer, self.path("checkpoint"), interval)
+        return start_query(writer, self.path("checkpoint"), interval)
 
     def catch_up(self, inbox: str, files_per_trigger: int | None = None) -> None:
         """Process what has arrived in ``inbox`` since the last run, then stop."""

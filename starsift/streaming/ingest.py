@@ -35,7 +35,7 @@ class LandingIngest:
     def _append(self, rows: DataFrame, table: str, interval: str | None) -> StreamingQuery:
         checkpoint = filesystem.join(self.folder, "checkpoints", table)
         writer = rows.writeStream.option("path", filesystem.join(self.folder, table))
-        return start_query(self.spark, writer.format("parquet"), checkpoint, interval)
+        return start_query(writer.format("parquet"), checkpoint, interval)
 
     def catch_up(self, landing: str, files_per_trigger: int | None = None) -> None:
         """Process the files that have landed since the last run, then stop."""

@@ -1,22 +1,9 @@
 """Starting a streaming query the way that all jobs of this package do."""
 
-from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# No job here emits rows when the watermark moves, so a trigger without data has nothing to do.
-_EMPTY_TRIGGERS = "spark.sql.streaming.noDataMicroBatches.enabled"
 
-
-def start_query(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
-) -> StreamingQuery:
+def start_query(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Run every ``interval`` or, without one, until all input so far has been processed."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
-    # A query copies the session's settings as it starts, so the session gets its own back.
-    own_setting = spark.conf.get(_EMPTY_TRIGGERS)
-    spark.conf.set(_EMPTY_TRIGGERS, "false")
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(_EMPTY_TRIGGERS, own_setting)
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
