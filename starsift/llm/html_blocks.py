@@ -19,6 +19,8 @@ _NOT_PROSE = frozenset("audio button canvas datalist object select svg template
 _RAW_TEXT = "script|style|title|textarea|noscript|iframe|noembed|noframes"
 _FURNITURE = frozenset("aside dialog footer form header menu nav search".split())
 _CONTENT = frozenset(["article", "main"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_CAPTIONS = HEADINGS | {"th", "thead"}
 
 # The open elements that a start tag closes, besides a paragraph.
 _CLOSES = {
@@ -39,6 +41,11 @@ _FURNITURE_WORDS = frozenset(
     recommended related replies reply respond search share sharing side sidebar signup skip social
     sponsor sponsored subscribe toolbar topbar trending widget""".split()
 )
+# Those that are still unmistakable when written together with another word, as in "cookiebar".
+_JOINED_FURNITURE = re.compile(
+    "(advert|breadcrumb|comment(?!ar)|cookie|footer|newsletter|sidebar).*"
+    "|.*(comments|footer|menu|nav|siteheader)"
+)
 _CONTENT_WORDS = frozenset("article content entry main post prose story".split())
 # A class that starts with one of these describes a layout, as in "has-sidebar".
 _LAYOUT_WORDS = frozenset("category has no tag with without".split())
@@ -67,6 +74,7 @@ class Hints:
     article: bool
     content: bool
     link: bool
+    classes: str
 
 
 @dataclass(eq=False, slots=True)
@@ -88,27 +96,37 @@ class Block:
     link_share: float
 
 
+def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The words that name an element's part. A heading's id only spells its text, for links."""
+    if tag in ("html", "body"):
+        return set()
+    is_caption, words = tag in _CAPTIONS, set()
+    for key in ("class", "role", "itemprop") if is_caption else ("class", "id", "role", "itemprop"):
+        for name in attributes.get(key, "").split():
+            parts = [part.lower() for part in _NAME_WORD.findall(name)]
+            if _LAYOUT_WORDS.isdisjoint(parts[:-1]):
+                words.update(parts)
+    return words - {"header"} if is_caption else words
+
+
 @lru_cache(maxsize=4096)
 def _hints(tag: str, attribute_text: str) -> Hints:
     attributes = {
         name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text)
     }
-    words = set()
-    if tag not in ("html", "body"):
-        for key in ("class", "id", "role", "itemprop"):
-            for name in attributes.get(key, "").split():
-                parts = [part.lower() for part in _NAME_WORD.findall(name)]
-                if _LAYOUT_WORDS.isdisjoint(parts[:-1]):
-                    words.update(parts)
+    words = _name_words(tag, attributes)
     return Hints(
         hidden=tag in _NOT_PROSE
         or "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or bool(_HIDING_STYLE.search(attributes.get("style", ""))),
-        furniture=tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(words),
+        furniture=tag in _FURNITURE
+        or not _FURNITURE_WORDS.isdisjoint(words)
+        or any(map(_JOINED_FURNITURE.fullmatch, words)),
         article=tag in _CONTENT or attributes.get("role") in _CONTENT,
         content=not _CONTENT_WORDS.isdisjoint(words),
         link=tag == "a" and "href" in attributes,
+        classes=attributes.get("class", ""),
     )
 
 
@@ -170,7 +188,9 @@ class Page:
         if is_block:
             self.elements.append(Element(tag, hints, element, self.elements[element].depth + 1))
             element = len(self.elements) - 1
-        linked = linked or hints.link or (hints.furniture and not is_block)
+        # Within code, names such as "comment" only choose a colour.
+        in_code = self._open_counts.get("pre") or self._open_counts.get("code")
+        linked = linked or hints.link or (hints.furniture and not (is_block or in_code))
         self._open.append((tag, element, hidden or hints.hidden, linked))
         self._open_counts[tag] = self._open_counts.get(tag, 0) + 1
 

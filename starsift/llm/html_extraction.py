@@ -6,164 +6,21 @@ are tied by edges that weaken with their distance in the tree. The minimum cut k
 a lone link between two paragraphs, and drops a wordy line in the middle of a menu.
 """
 
-import math
-import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.html_blocks import Block, Page
+from starsift.llm.block_classifier import BlockModel, block_odds
+from starsift.llm.html_blocks import Page
 from starsift.llm.jobs import over_texts
 from starsift.llm.min_cut import minimum_cut
 
-_SUBHEADINGS = frozenset(["h2", "h3", "h4", "h5", "h6"])
-_HEADINGS = _SUBHEADINGS | {"h1"}
-_SENTENCE_ENDS = tuple(".!?…。！？\"”»")
-_LEGAL_NOTE = re.compile(r"©|copyright\b|we use cookies|this \w*site uses cookies", re.IGNORECASE)
-# Headings that open reader comments or teasers, in English, German, French and Spanish.
-_AFTERWORD = re.compile(
-    r"(\d+ |readers?'? |user )?(comments?|responses|replies|kommentare?|commentaires?|comentarios?)"
-    r"( \(\d+\))?:?|leave a (comment|reply)|related (articles|posts|stories)",
-    re.IGNORECASE,
-)
-# Prose beside the headline counts this many times in the search for the core.
-_UNDER_HEADLINE = 8
-_FULL_BLOCK_CHARS = 400
 _FARTHEST_STEPS = 8
 _CAPACITY_UNIT = 100
 
 
-@dataclass(frozen=True)
-class BlockModel:
-    """The weights of the block classifier and of the edges, all in log-odds."""
-
-    bias: float = -2.8
-    # From 0 for one character to 1 for a full paragraph, on a log scale.
-    length: float = 2.6
-    link_share: float = -5.4
-    ends_sentence: float = 0.4
-    legal_note: float = -1.5
-    heading: float = 1.0
-    headline: float = 1.0
-    in_furniture: float = -14.0
-    in_article: float = 3.0
-    # On a page that marks its article, for a block that is not in it.
-    beside_article: float = -4.0
-    in_content: float = 1.0
-    # Within the element that holds most of the page's prose.
-    in_core: float = 2.8
-    # Edge weights between blocks that are side by side in the tree.
-    next_block: float = 1.0
-    same_parent: float = 0.5
-
-
-def _prose(block: Block) -> float:
-    return len(block.text) * (1 - block.link_share)
-
-
-def _inherited(page: Page, own: list[bool]) -> list[bool]:
-    """Whether each element or one around it has a property."""
-    for number, element in enumerate(page.elements):
-        own[number] = own[number] or own[element.parent]
-    return own
-
-
-def _gathered(page: Page, own: list[float]) -> list[float]:
-    """The sum of a value over each element and all inside it."""
-    for number in range(len(own) - 1, 0, -1):
-        own[page.elements[number].parent] += own[number]
-    return own
-
-
-def _afterwords(page: Page) -> dict[int, int]:
-    """For each element that has a heading such as "3 comments", the first child from there on."""
-    return {
-        page.elements[block.element].parent: block.element
-        for block in reversed(page.blocks)
-        if page.elements[block.element].tag in _SUBHEADINGS and _AFTERWORD.fullmatch(block.text)
-    }
-
-
-def _furniture(page: Page) -> list[bool]:
-    """Which elements lie in a menu, advert, comment or the like.
-
-    Such a name does not count on a wrapper, which holds the headline or main element along with
-    most of the prose. Some sites put a form around everything.
-    """
-    prose = [0.0] * len(page.elements)
-    for block in page.blocks:
-        if page.elements[block.element].tag not in _HEADINGS:
-            prose[block.element] += _prose(block)
-    prose = _gathered(page, prose)
-    anchors = _gathered(page, [element.tag in ("h1", "main") for element in page.elements])
-    afterwords = _afterwords(page)
-    marked = []
-    for number, element in enumerate(page.elements):
-        is_wrapper = element.tag != "header" and anchors[number] and prose[number] > prose[0] / 2
-        is_afterword = number >= afterwords.get(element.parent, math.inf)
-        marked.append(is_afterword or (element.hints.furniture and not is_wrapper))
-    return _inherited(page, marked)
-
-
-def _core(page: Page, eligible: list[bool]) -> list[bool]:
-    """Which elements lie in the one whose paragraphs have most of the eligible prose."""
-    titled = {element.parent for element in page.elements if element.tag == "h1"}
-    credit = [0.0] * len(page.elements)
-    for block in page.blocks:
-        if eligible[block.element]:
-            holder = block.element
-            if page.elements[holder].tag not in ("article", "div", "main", "section", "td"):
-                holder = page.elements[holder].parent
-            credit[holder] += _prose(block) * (_UNDER_HEADLINE if holder in titled else 1)
-            credit[page.elements[holder].parent] += _prose(block) / 2
-    best = max(credit)
-    return _inherited(page, [value == best > 0 for value in credit])
-
-
-def _is_article_headline(page: Page, number: int, article: list[bool], core: list[bool]) -> bool:
-    """Whether an element is the headline in the header of the article, and not of the page."""
-    element = page.elements[number]
-    around = page.elements[element.parent].parent
-    is_page = page.elements[around].tag in ("", "body")
-    return element.tag == "h1" and (article[around] or (core[around] and not is_page))
-
-
-def _element_odds(page: Page, model: BlockModel) -> list[float]:
-    """What a block gains from the element that it is in."""
-    furniture = _furniture(page)
-    marked = _inherited(page, [element.hints.article for element in page.elements])
-    article = [inside and not aside for inside, aside in zip(marked, furniture, strict=True)]
-    content = _inherited(page, [element.hints.content for element in page.elements])
-    has_article = any(article[block.element] and _prose(block) for block in page.blocks)
-    core = _core(page, article if has_article else [not aside for aside in furniture])
-    return [
-        model.bias
-        + model.heading * (element.tag in _HEADINGS)
-        + model.headline * (element.tag == "h1")
-        + model.in_furniture * (furniture[i] and not _is_article_headline(page, i, article, core))
-        + (model.in_article if marked[i] else model.beside_article * has_article)
-        + model.in_content * content[i]
-        + model.in_core * core[i]
-        for i, element in enumerate(page.elements)
-    ]
-
-
-def block_odds(page: Page, model: BlockModel) -> list[float]:
-    """The classifier's log-odds that each block is content."""
-    by_element = _element_odds(page, model)
-    return [
-        by_element[block.element]
-        + model.length * min(1.0, math.log(len(block.text), _FULL_BLOCK_CHARS))
-        + model.link_share * block.link_share
-        + model.ends_sentence * block.text.endswith(_SENTENCE_ENDS)
-        + model.legal_note * bool(_LEGAL_NOTE.match(block.text))
-        for block in page.blocks
-    ]
-
-
 def _tree_distance(page: Page, a: int, b: int) -> int:
     steps = 0
     while a != b and steps < _FARTHEST_STEPS:

@@ -6,7 +6,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starsift.llm.html_extraction import BlockModel, extract_main_text, main_text
+from starsift.llm.block_classifier import BlockModel, block_features, train_block_model
+from starsift.llm.html_blocks import Page
+from starsift.llm.html_extraction import extract_main_text, main_text
 from starsift.llm.min_cut import minimum_cut
 from starsift.sources.tables import from_rows
 from tests.compare import assert_rows
@@ -28,6 +30,8 @@ BODY = HEADLINE + PARAGRAPHS
 LINKS = "<ul>" + "".join(f'<li><a href="/{i}">Section {i}</a>' for i in range(6)) + "</ul>"
 ASIDE = f"<p>{paragraph(3)}</p>"
 CHATTER = "".join(f"<div><b>reader{i}</b><p>{paragraph(10 + i, 90)}</p></div>" for i in range(6))
+REMARKS = "".join(f"<div><p>{paragraph(20 + i, 90)}</p></div>" for i in range(3))
+STORIES = "".join(f"<article><h3>Story {i}</h3><p>{paragraph(30 + i)}</article>" for i in range(3))
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{ASIDE}</header><nav>{LINKS}</nav>
@@ -54,6 +58,32 @@ LAYOUTS = {
     "scripts and comments": f"""<!DOCTYPE html><title>{ASIDE}</title><style>p > a {{}}</style>
         <script>let a = "</p><p>{FIRST}";</script><!-- {ASIDE} --><div title="a > b">{BODY}""",
     "unclosed": f"<nav>{LINKS}</nav><ARTICLE>{HEADLINE}<p><b>{FIRST}<br><p>{SHORT}</i><p>{LAST}<a ",
+    "remarks in main": f"<main><article>{BODY}</article><div>{REMARKS}</div></main>",
+    "stories in main": f"<main><article>{BODY}</article><section>{STORIES}</section></main>",
+    "nested replies": f"<article>{BODY}<section>{STORIES}</section></article>",
+    "nested body": f"""<article>{HEADLINE}<p>{FIRST}</p>
+        <article class=story-body><p>{SHORT}<p>{LAST}</article></article>""",
+    "article under a lead": f"""<main>{HEADLINE}<p>{FIRST}</p>
+        <article><p>{SHORT}<p>{LAST}</article></main>""",
+    "lesser headline": f"<main><article><h2>{TITLE}</h2>{PARAGRAPHS}</article>{REMARKS}</main>",
+    "headline before": f"<nav>{LINKS}</nav><div>{HEADLINE}<article>{PARAGRAPHS}</article></div>",
+    "site name before": f"<h1>The daily example</h1><article>{BODY}</article>",
+    "unsigned remarks": f"<div id=content><div>{BODY}</div><div>{REMARKS}</div></div>",
+    "joined names": f"""<article>{BODY}<div class=cookiebar>{ASIDE}</div>
+        <div id=sitefooter>{ASIDE}</div><div class=usercomments>{ASIDE}</div></article>""",
+    "advert label": f"""<div>{HEADLINE}<p>{FIRST}</p><div>Advertisement</div>
+        <p>{SHORT}<p>{LAST}</div>""",
+}
+
+LONG = [paragraph(40 + i, 80) for i in range(6)]
+LONG_PART = "".join(f"<p>{text}</p>" for text in LONG)
+
+UNEVEN_PARTS = {
+    "under one headline": f"<div>{HEADLINE}<p>{SHORT}<div><p>{FIRST}</div><div>{LONG_PART}</div>",
+    "of one class": f"""<div class=a>{HEADLINE}<p>{SHORT}</div><div class=a><p>{FIRST}</div>
+        <div class=b>Buy now and save</div><div class=a>{LONG_PART}</div>""",
+    "sections": f"""{HEADLINE}<section><p>{SHORT}<p>{FIRST}</section>
+        <section>{LONG_PART}</section>""",
 }
 
 
@@ -62,6 +92,21 @@ def test_only_the_article_is_left(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize("layout", UNEVEN_PARTS)
+def test_short_parts_of_an_article_stay_beside_a_long_one(layout):
+    markup = f"<div>{LINKS}</div>{UNEVEN_PARTS[layout]}"
+    assert main_text(markup).split("\n") == [TITLE, SHORT, FIRST, *LONG]
+
+
+def test_anchors_table_heads_and_highlighted_code_are_no_furniture():
+    markup = f"""<article>{HEADLINE}<h2 id=related-work class=section-header>Related work</h2>
+        <div class=commentary>{FIRST}</div><table><tr><th class=header>Year<tr><td>1999</table>
+        <pre><span class=comment># Nothing else is needed</span></pre>
+        <pre><span class=comment># End</span></pre></article>"""
+    blocks = [TITLE, "Related work", FIRST, "Year", "1999", "# Nothing else is needed", "# End"]
+    assert main_text(markup, BlockModel(link_share=-20)).split("\n") == blocks
+
+
 def test_references_are_decoded_once_and_white_space_is_folded():
     markup = f"<article><p> a &amp;lt; b\n\t&#233;&#xE9; <b>bo</b>ld 1 < 2&nbsp;&#{'9' * 5000};"
     assert main_text(markup) == "a &lt; b éé bold 1 < 2 \N{REPLACEMENT CHARACTER}"
@@ -108,3 +153,34 @@ def test_every_row_gets_a_text_however_odd_its_page(spark):
     expected = [(page_id, url, text, len(text)) for page_id, url, _, text in cases]
     assert_rows(extract_main_text(pages.withColumn("text", pages.url)), expected)
     assert extract_main_text(from_rows(spark, [], PAGES)).isEmpty()
+
+
+def reading_list(seed: int) -> tuple[str, str]:
+    """A page of a site whose articles end with wanted links and an unwanted legal line."""
+    lines = [TITLE, paragraph(seed), *(paragraph(100 * seed + i, 5) for i in range(2 + seed % 4))]
+    links = "".join(f"<li><a href=/source>{line}</a>" for line in lines[2:])
+    body = f"{HEADLINE}<p>{lines[1]}</p><ul>{links}</ul><p>© {2000 + seed} Example</p>"
+    return f"<nav>{LINKS}</nav><article>{body}</article><div>{LINKS}</div>", "\n".join(lines)
+
+
+def test_training_learns_the_habits_of_a_site_and_holds_on_its_other_pages(spark):
+    labelled = from_rows(spark, list(map(reading_list, range(40))), "html string, text string")
+    model = train_block_model(with_clashing_columns(labelled.repartition(3)))
+    held_out = list(map(reading_list, range(40, 70)))
+    assert not any(main_text(markup) == text for markup, text in held_out)
+    assert all(main_text(markup, model) == text for markup, text in held_out)
+    assert main_text(LAYOUTS["semantic"], model) == ARTICLE
+    unseen = BlockModel().in_content, BlockModel().next_block
+    assert (model.in_content, model.next_block) == pytest.approx(unseen)
+
+
+def test_training_without_a_usable_block_leaves_the_prior(spark):
+    prior = BlockModel(bias=-1)
+    odd = [(None, "text"), ("", ""), (LAYOUTS["semantic"], None), ("<p>Twice<p>Twice", "Twice")]
+    for rows in odd, []:
+        assert train_block_model(from_rows(spark, rows, "html string, text string"), prior) == prior
+
+
+def test_features_come_in_the_order_of_their_weights():
+    (features,) = block_features(Page("text"))
+    assert [*features, "next_block", "same_parent"] == list(vars(BlockModel()))
