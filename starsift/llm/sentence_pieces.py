@@ -17,10 +17,11 @@ from sentencepiece import SentencePieceProcessor
 
 from starsift.errors import StarsiftError
 from starsift.llm.arrays import from_lists, offsets_of, to_lists
-from starsift.llm.jobs import over_texts, ship_library, to_struct
+from starsift.llm.jobs import ship_library, slices, whole_text
 from starsift.llm.segments import SegmentEncoder, read_tokenizer
 from starsift.llm.viterbi import Segmenter
 
+_ENCODED = "doc_id long, token_ids array<int>, n_tokens long, round_trip boolean"
 _SPACE_MARK = "▁"
 
 # Numbers in a model file: the fields that hold the algorithm and a piece's type, and their values.
@@ -147,15 +148,21 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     """
     codec = _shared_codec(docs.sparkSession, model)
 
-    def encode(texts: pa.Array) -> pa.StructArray:
-        ids = codec.value.encode(texts)
-        n_tokens = ids.value_lengths().cast(pa.int64())
-        round_trip = pc.equal(codec.value.decode(ids), texts)
-        return to_struct(token_ids=ids, n_tokens=n_tokens, round_trip=round_trip)
-
-    result_type = "token_ids array<int>, n_tokens long, round_trip boolean"
-    encoded = over_texts(docs.sparkSession, encode, result_type)
-    return docs.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*")
+    # The ids are larger than the texts, so each slice's are handed back before the next is begun.
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+            ids = codec.value.encode(part["text"])
+            yield pa.record_batch(
+                {
+                    "doc_id": part["doc_id"],
+                    "token_ids": ids.cast(pa.list_(pa.int32())),
+                    "n_tokens": ids.value_lengths().cast(pa.int64()),
+                    "round_trip": pc.equal(codec.value.decode(ids), part["text"]),
+                }
+            )
+
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    return texts.mapInArrow(encode, _ENCODED)
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
