@@ -13,6 +13,7 @@ _AFTERWORD = re.compile(
     r"( \(\d+\))?:?|leave a (comment|reply)|related (articles|posts|stories)",
     re.IGNORECASE,
 )
+_SUBHEADINGS = HEADINGS - {"h1"}
 # Elements that hold paragraphs, as opposed to being one.
 _HOLDERS = frozenset(["article", "div", "main", "section", "td"])
 # Prose beside the headline counts this many times in the search for the core.
@@ -42,10 +43,7 @@ class Regions:
         Such a name does not count on a wrapper, which holds the headline or main element along
         with most of the prose. Some sites put a form around everything.
         """
-        prose = [0.0] * len(self._elements)
-        for block in self._paragraphs:
-            prose[block.element] += _prose(block)
-        prose = self._gathered(prose)
+        prose = self._prose_inside
         anchors = self._gathered([element.tag in ("h1", "main") for element in self._elements])
         afterwords = self._afterwords()
         marked = []
@@ -96,7 +94,8 @@ class Regions:
     @cached_property
     def core(self) -> list[bool]:
         """The element whose paragraphs have most of the prose, and the parts that continue it."""
-        titled = {self._elements[number].parent for number in self._headlines}
+        parents = (self._elements[number].parent for number in self._headlines)
+        titled = {parent for parent in parents if self._prose_inside[parent]}
         credit, holders = [0.0] * len(self._elements), set()
         for block in self._blocks:
             number = block.element
@@ -133,6 +132,14 @@ class Regions:
             and self._tag(following) not in HEADINGS
         }
 
+    @cached_property
+    def _prose_inside(self) -> list[float]:
+        """The characters within each element that are in no link or heading."""
+        prose = [0.0] * len(self._elements)
+        for block in self._paragraphs:
+            prose[block.element] += _prose(block)
+        return self._gathered(prose)
+
     def _other_parts(self, best: int, holders: set[int], titled: set[int]) -> list[int]:
         """Siblings that are styled like ``best``, or share a headline and no menu with it."""
         main = self._elements[best]
@@ -162,7 +169,7 @@ class Regions:
         return {
             self._elements[block.element].parent: block.element
             for block in reversed(self._blocks)
-            if self._tag(block) in HEADINGS - {"h1"} and _AFTERWORD.fullmatch(block.text)
+            if self._tag(block) in _SUBHEADINGS and _AFTERWORD.fullmatch(block.text)
         }
 
     def _tag(self, block: Block) -> str:

@@ -98,6 +98,12 @@ def test_short_parts_of_an_article_stay_beside_a_long_one(layout):
     assert main_text(markup).split("\n") == [TITLE, SHORT, FIRST, *LONG]
 
 
+def test_a_long_headline_on_its_own_does_not_outweigh_a_short_article():
+    headline, text = paragraph(50, 12), paragraph(51, 20)
+    markup = f"<div>{LINKS}</div><div><h1>{headline}</h1></div><div><p>{text}<p>{SHORT}</div>"
+    assert main_text(markup).split("\n") == [headline, text, SHORT]
+
+
 def test_anchors_table_heads_and_highlighted_code_are_no_furniture():
     markup = f"""<article>{HEADLINE}<h2 id=related-work class=section-header>Related work</h2>
         <div class=commentary>{FIRST}</div><table><tr><th class=header>Year<tr><td>1999</table>
