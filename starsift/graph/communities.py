@@ -14,8 +14,8 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.graph.blocks import EDGES_PER_BLOCK, BlockedGraph, lookup_in_blocks
 from starsift.operators.authors import signed
-from starsift.operators.columns import union_by_name
 from starsift.operators.joins import lookup, with_group_size
 from starsift.storage.scratch import Scratch, materialize
 
@@ -30,49 +30,56 @@ _MOVING_PERCENTS = (70, 35)
 _STAYING_BONUS = 1e-6
 
 
-def _assess(edges: DataFrame, nodes: DataFrame, total_weight: int) -> DataFrame:
-    """Add each node's ``best`` community, and the ``worth`` of its place in its present one.
-
-    The worths add up to the modularity, but for a constant.
-    """
-    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    members = lookup(nodes, volumes, ["community"], "inner")
-    neighbours = members.select(F.col("node").alias("neighbour"), "community", "volume")
-    offers = lookup(edges.where("node <> neighbour"), neighbours, ["neighbour"])
-    options = (
-        union_by_name([offers, members.withColumns({"weight": F.lit(0), "stays": F.lit(True)})])
-        .groupBy("node", "degree", "community", "volume")
-        .agg(F.sum("weight").alias("weight"), F.count("stays").alias("stays"))
+def _choose(offers: DataFrame, keys: list[str], total_weight: int) -> DataFrame:
+    """Weigh the communities that each node is offered. ``keys`` tell the nodes apart."""
+    options = offers.groupBy(*keys, "degree", "community", "volume").agg(
+        F.sum("weight").alias("weight"), F.count("own").alias("stays")
     )
 
     degree, stays = F.col("degree"), F.col("stays")
     gain = F.col("weight") - degree * ((F.col("volume") - stays * degree) / total_weight)
     tie_break = _STAYING_BONUS * (stays + F.hash("community") / 2.0**32)
-    return options.groupBy("node", "degree").agg(
+    return options.groupBy(*keys, "degree").agg(
         F.max_by("community", stays).alias("community"),
         F.max_by("community", gain + tie_break).alias("best"),
         F.sum(stays * gain / total_weight).alias("worth"),
     )
 
 
+def _assess(graph: BlockedGraph, nodes: DataFrame) -> DataFrame:
+    """Add each node's ``best`` community, and the ``worth`` of its place in its present one.
+
+    The worths add up to the modularity, but for a constant.
+    """
+    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
+    # A merge leaves the members of a community side by side, where their rows compress well.
+    members = lookup(nodes.drop("degree"), volumes.hint("merge"), ["community"], "inner")
+    offers = graph.with_neighbours(members)
+    chosen = _choose(offers.where("NOT hub"), ["block", "node"], graph.total_weight)
+    assessed = lookup_in_blocks(chosen, graph.routes, "node").drop("block")
+    if not graph.has_hubs:
+        return assessed
+    hubs = F.broadcast(_choose(offers.where("hub"), ["node"], graph.total_weight))
+    return assessed.unionByName(lookup(graph.routes.drop("block"), hubs, ["node"], "inner"))
+
+
 def _move(assessed: DataFrame, percent: int, sweep: int) -> DataFrame:
     """Let a share of the nodes, chosen by hash, go to their best community."""
     moves = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(100)) < percent
     community = F.when(moves, F.col("best")).otherwise(F.col("community"))
-    return assessed.select("node", "degree", community.alias("community"))
+    return assessed.select("node", "degree", "blocks", community.alias("community"))
 
 
-def _settle(edges: DataFrame, least_gain: float, scratch: Scratch) -> tuple[DataFrame, float]:
+def _settle(graph: BlockedGraph, least_gain: float, scratch: Scratch) -> tuple[DataFrame, float]:
     """Each node's ``community`` once sweeps stall, and the gain over one community per node."""
-    degrees = scratch.store(edges.groupBy("node").agg(F.sum("weight").alias("degree")))
-    total_weight = degrees.agg(F.sum("degree")).first()[0] or 1
-    edges = scratch.store(lookup(edges, degrees, ["node"]))
 
     def measured(nodes: DataFrame) -> tuple[DataFrame, float]:
-        assessed = scratch.store(_assess(edges, nodes, total_weight))
+        assessed = scratch.store(_assess(graph, nodes))
         return assessed, assessed.agg(F.sum("worth")).first()[0] or 0.0
 
-    kept, start = measured(degrees.withColumn("community", F.col("node")))
+    # Hubs and other nodes share one shuffle of the states only if these are read from storage.
+    alone = scratch.store(graph.nodes()) if graph.has_hubs else graph.nodes()
+    kept, start = measured(alone.withColumn("community", F.col("node")))
     reached, sweeps = start, itertools.count()
     for percent in _MOVING_PERCENTS:
         gain = least_gain
@@ -91,22 +98,30 @@ def _relabel(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return edges.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
 
 
-def modularity_communities(links: DataFrame, least_gain: float = LEAST_GAIN) -> DataFrame:
+def modularity_communities(
+    links: DataFrame, least_gain: float = LEAST_GAIN, edges_per_block: int = EDGES_PER_BLOCK
+) -> DataFrame:
     """A ``community`` for every ``node`` on the ``source``, ``target``, ``weight`` links.
 
-    Direction is ignored. Communities merge until a level adds less than ``least_gain``.
+    Direction is ignored. Communities merge until a level adds less than ``least_gain``. The result
+    is the same for any ``edges_per_block``.
     """
     if least_gain <= 0:
         raise ValueError("The least gain must be above 0, or the search could not end")
     forward = links.select("source", "target", "weight").toDF("node", "neighbour", "weight")
     with Scratch(links.sparkSession) as scratch:
+
+        def settled(edges: DataFrame) -> tuple[DataFrame, float]:
+            with BlockedGraph(edges, scratch, edges_per_block) as graph:
+                return _settle(graph, least_gain, scratch)
+
         forward = scratch.store(forward)
         edges = forward.union(forward.select("neighbour", "node", "weight"))
-        level, gain = _settle(edges, least_gain, scratch)
+        level, gain = settled(edges)
         assignment = level
         while gain >= least_gain:
             edges = scratch.store(_relabel(edges, level))
-            level, gain = _settle(edges, least_gain, scratch)
+            level, gain = settled(edges)
             members = lookup(assignment.toDF("member", "node"), level, ["node"])
             assignment = members.select(F.col("member").alias("node"), "community")
         return materialize(assignment)
