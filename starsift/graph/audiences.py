@@ -1,129 +1,107 @@
 """Related product families, by the exact overlap of the people who reviewed them.
 
-An ordinary author adds one to each pair among their few families. A prolific account would add
-too many pairs, so it is counted another way. Families that the same prolific accounts reviewed
-form a class, and what those accounts add is worked out once per pair of classes. Within a class,
-a family that shares no ordinary author with another ranks by its audience size alone. So only the
-smallest few of each class can enter a top list on the strength of prolific accounts.
+Pairs of families grow much faster than reviews, so they are never shuffled or stored. Families are
+dealt to blocks, and every two blocks form a tile. An author's families in both blocks go to that
+tile as two short lists. The tile then has all that is needed to count its pairs, and returns only
+each family's best partners.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.fingerprints import set_fingerprint
-from starsift.graph.overlaps import CROWD, candidate_pairs, common_elements
+from starsift.graph import tiles
 from starsift.operators.authors import signed
-from starsift.operators.joins import lookup, tiled_join, with_group_size
+from starsift.operators.joins import lookup
 from starsift.operators.windows import top_per_group
 from starsift.storage.scratch import materialize
 
-# The most families that an ordinary author has reviewed. Their pairs then fill half a tile at most.
-ORDINARY_FAMILIES = CROWD
+# Executors need not have this library installed.
+cloudpickle.register_pickle_by_value(tiles)
 
-_LEAST_SHARED = 2
-_CLASS_PAIR = ("class_a", "class_b")
+# The most families of one block that an ordinary author has reviewed.
+ORDINARY_FAMILIES = 256
 
+# The audiences of a block add up to about this at most, which bounds the memory of a tile.
+MEMBERS_PER_BLOCK = 4_000_000
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    return pairs.select(F.inline(F.array_distinct(ends)), "shared")
+_FEWEST_BLOCKS = 8
 
 
-def _ordinary_overlaps(members: DataFrame) -> DataFrame:
-    """For families ``a < b``, how many of the given authors, each with few families, they share."""
-    baskets = members.groupBy("user_id").agg(F.sort_array(F.collect_list("family")).alias("basket"))
-    later = F.slice("basket", F.col("place") + 2, F.array_size("basket"))
+def _numbered_families(members: DataFrame, blocks: int) -> DataFrame:
+    """The families that could be related, with their ``size``, ``block`` and ``number`` in it."""
+    by_name = Window.partitionBy("block").orderBy("family")
     return (
-        baskets.select("basket", F.posexplode("basket").alias("place", "a"))
-        .select("a", F.explode(later).alias("b"))
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("shared"))
+        members.groupBy("family")
+        .agg(F.count("*").alias("size"))
+        .where(F.col("size") >= tiles.LEAST_SHARED)
+        .withColumn("block", F.pmod(F.xxhash64("family"), F.lit(blocks)))
+        .withColumn("number", F.row_number().over(by_name) - 1)
     )
 
 
-def _with_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    for side in ("a", "b"):
-        pairs = lookup(pairs, classes.toDF(side, f"class_{side}"), [side])
-    return pairs
-
+def _tile() -> Column:
+    """The number, from 0, of the tile of ``block`` and ``other``."""
+    low, high = F.least("block", "other"), F.greatest("block", "other")
+    return (high * (high + 1) / 2 + low).cast("int").alias("tile")
 
-def _class_overlaps(pairs: DataFrame, members: DataFrame, classes: DataFrame) -> DataFrame:
-    """How many ``prolific`` accounts two classes share, wherever that can matter.
 
-    It can within a class, between classes that may share enough of them, and between classes
-    whose families already meet in ``pairs``.
-    """
-    accounts = lookup(members, classes, ["family"]).select("owner", "user_id").distinct()
-    accounts = materialize(accounts.toDF("owner", "element"))
-    met = _with_classes(pairs, classes).dropna()
-    wanted = (
-        classes.select("owner", "owner")
-        .toDF("a", "b")
-        .union(candidate_pairs(accounts, _LEAST_SHARED))
-        .union(met.select(F.least(*_CLASS_PAIR), F.greatest(*_CLASS_PAIR)))
-        .distinct()
+def _tile_strips(members: DataFrame, families: DataFrame) -> DataFrame:
+    """Per ``tile`` and author who has a pair in it, their families in its two blocks."""
+    strips = materialize(
+        lookup(members, families, ["family"], "inner")
+        .groupBy("user_id", "block")
+        .agg(F.collect_list("number").alias("low"))
     )
-    overlaps = common_elements(wanted, accounts).groupBy("a", "b").agg(F.count("*").alias("shared"))
-    return materialize(_both_ways(overlaps).toDF(*_CLASS_PAIR, "prolific"))
-
-
-def _prolific_candidates(
-    classes: DataFrame, overlaps: DataFrame, sizes: DataFrame, count: int
-) -> DataFrame:
-    """The pairs ``a``, ``b`` that could enter a list through prolific accounts alone."""
-    sized = classes.join(sizes, "family")
-    # One more than a list holds, because a family is not related to itself.
-    smallest = top_per_group(sized, ["owner"], ["size", "family"], count + 1)
-    offered = lookup(
-        overlaps.where(F.col("prolific") >= _LEAST_SHARED),
-        smallest.select(F.col("owner").alias("class_b"), F.col("family").alias("b")),
-        ["class_b"],
-        "inner",
+    others = strips.toDF("user_id", "other", "high")
+    return (
+        strips.join(others.hint("merge"), "user_id")
+        .where("block < other OR block = other AND size(low) > 1")
+        .select(_tile(), "low", "high")
     )
-    pairs = tiled_join(classes.toDF("a", "class_a"), materialize(offered), "class_a", CROWD)
-    return pairs.where("a <> b").select("a", "b")
 
 
-def _add_prolific(pairs: DataFrame, members: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
-    """Add the prolific ``members`` to the counts of ``pairs``, and the pairs only they make."""
-    classes = materialize(members.groupBy("family").agg(set_fingerprint("user_id").alias("owner")))
-    overlaps = _class_overlaps(pairs, members, classes)
-    extra = _prolific_candidates(classes, overlaps, sizes, count).withColumn("shared", F.lit(0))
-    candidates = pairs.union(extra).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
-    shared = (F.col("shared") + F.coalesce("prolific", F.lit(0))).alias("shared")
-    counted = lookup(_with_classes(candidates, classes), overlaps, _CLASS_PAIR)
-    return counted.select("a", "b", shared)
+def _tile_families(families: DataFrame, blocks: int) -> DataFrame:
+    """The families of every ``tile``, and whether they lie in its low and in its high block."""
+    block, other = F.col("block"), F.col("other")
+    sides = (block <= other).alias("low"), (block >= other).alias("high")
+    repeated = families.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return repeated.select(_tile(), "family", "size", "number", *sides)
 
 
 def co_reviewed_families(
-    reviews: DataFrame, count: int = 10, ordinary_families: int = ORDINARY_FAMILIES
+    reviews: DataFrame,
+    count: int = 10,
+    ordinary_families: int = ORDINARY_FAMILIES,
+    members_per_block: int = MEMBERS_PER_BLOCK,
 ) -> DataFrame:
     """For each family, the ``count`` others with the highest Jaccard overlap of authors.
 
     Related families share at least two authors. Every author counts, and the result is the same
-    for any ``ordinary_families``.
+    for any ``ordinary_families`` and ``members_per_block``.
     """
-    audiences = signed(reviews).select("user_id", F.col("parent_asin").alias("family")).distinct()
-    members = materialize(with_group_size(audiences, ["user_id"], "reviewed"))
-    sizes = members.groupBy("family").agg(F.count("*").alias("size"))
-    sizes = sizes.where(F.col("size") >= _LEAST_SHARED)
-    members = lookup(members, sizes, ["family"], "left_semi")
-
-    reviewed = F.col("reviewed")
-    pairs = _both_ways(_ordinary_overlaps(members.where(reviewed.between(2, ordinary_families))))
-    prolific = members.where(reviewed > ordinary_families)
-    if not prolific.isEmpty():
-        pairs = _add_prolific(materialize(pairs), prolific, sizes, count)
-
-    shared = F.col("shared")
-    pairs = pairs.where(shared >= _LEAST_SHARED)
-    for side in ("a", "b"):
-        pairs = lookup(pairs, sizes.toDF(side, f"size_{side}"), [side])
-    scored = pairs.withColumn("jaccard", shared / (F.col("size_a") + F.col("size_b") - shared))
-    return top_per_group(scored, ["a"], [F.desc("jaccard"), "b"], count).select(
+    audiences = signed(reviews).select("user_id", F.col("parent_asin").alias("family"))
+    members = materialize(audiences.dropna().distinct())
+    blocks = max(_FEWEST_BLOCKS, math.ceil(members.count() / members_per_block))
+    families = materialize(_numbered_families(members, blocks))
+
+    def by_tile(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(math.comb(blocks + 1, 2), "tile").groupBy("tile")
+
+    partners = (
+        by_tile(_tile_strips(members, families))
+        .cogroup(by_tile(_tile_families(families, blocks)))
+        .applyInArrow(
+            lambda strips, named: tiles.best_partners(strips, named, count, ordinary_families),
+            tiles.PARTNERS,
+        )
+    )
+    return top_per_group(partners, ["a"], [F.desc("jaccard"), "b"], count).select(
         F.col("a").alias("parent_asin"),
         "position",
         F.col("b").alias("related_asin"),
-        shared.alias("shared_reviewers"),
+        F.col("shared").alias("shared_reviewers"),
         "jaccard",
     )
