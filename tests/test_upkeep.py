@@ -14,6 +14,7 @@ from starsift.sources.tables import from_rows
 from starsift.storage.year_table import YearTable
 from tests.builders import clean, millis, review
 from tests.compare import rows
+from tests.shuffles import shuffled_rows
 
 
 @pytest.fixture
@@ -88,6 +89,29 @@ def test_a_stopped_compaction_is_finished_and_then_rests(spark, layout, monkeypa
     assert table.compact() == set() and data_files(layout) == compacted
 
 
+def test_files_are_merged_in_a_task_each_without_a_shuffle(spark, layout, monkeypatch):
+    table = YearTable(spark, layout.clean_reviews)
+    table.append(clean(spark, review(), review(timestamp=millis("2021-06-01"))))
+    replace, merges = YearTable.replace, []
+
+    def measured(table: YearTable, reviews) -> None:
+        merges.append((shuffled_rows(reviews), reviews.rdd.getNumPartitions()))
+        replace(table, reviews)
+
+    monkeypatch.setattr(YearTable, "replace", measured)
+    assert table.compact() == {2020, 2021}
+    assert merges == [(0, 2)]
+
+
+@pytest.mark.parametrize("count", [2, 12])
+def test_a_rewritten_year_has_the_wanted_files_of_like_size(spark, layout, count):
+    reviews = clean(spark, *[review(user_id=f"u{number}") for number in range(2400)])
+    YearTable(spark, layout.clean_reviews).rewrite(reviews, {2020: count})
+    sizes = [pyarrow.parquet.read_metadata(path).num_rows for path in data_files(layout, 2020)]
+    assert (len(sizes), sum(sizes)) == (count, 2400)
+    assert max(sizes) < 1.6 * 2400 / count
+
+
 def test_a_table_without_year_folders_is_refused(spark, tmp_path):
     write_reviews(clean(spark, review()), str(tmp_path))
     with pytest.raises(StarsiftError, match="not stored by year"):
